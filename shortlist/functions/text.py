@@ -28,7 +28,7 @@ def join_texts(separator: str, *texts: Column | str) -> Column:
 
 def clean_area(area: Column | str) -> Column:
     """A work area as one token: 'TI - A B-' becomes 'TI_A_B'."""
-    return F.btrim(F.regexp_replace(area, f"[-{WHITE_SPACE}]+", "_"), F.lit("_"))
+    return F.btrim(F.regexp_replace(area, r"[-\p{IsWhite_Space}]+", "_"), F.lit("_"))
 
 
 def word_flag(text: Column | str, word: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shortlist.domain import COMPONENTS, MISSING_NUMBER, PAIR, VECTOR_OWNERS
 from shortlist.models.onehot import fit_vocabulary, slot_counts, slot_names, with_indicators, with_slots
 from shortlist.models.pca import Axes, fit_application_axes, project
-from shortlist.operators.merge import with_vectors
+from shortlist.operators.joins import UNSALTED, HotIds
 from shortlist.operators.preparation import (
     CATEGORY_FEATURES,
     LEVEL_LADDERS,
@@ -56,20 +56,31 @@ class FeatureEncoders:
     def catalog(self) -> DataFrame:
         return feature_names(self.vocabulary, self.slots)
 
-    def transform(self, merged: DataFrame, vectors: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    def transform(
+        self, merged: DataFrame, vectors: Mapping[str, DataFrame], keep: Sequence[str] = (), hot: HotIds = UNSALTED
+    ) -> DataFrame:
         """The ids, the untouched columns in ``keep``, and ``features``.
 
         Vector tables are projected before they are joined, once per job or candidate and at a fifth of their size.
         """
         rows = prepare(merged.withColumn("_kept", F.struct(*PAIR, *keep)), self.level_orders)
         rows = with_slots(rows, self.vocabulary, CATEGORY_FEATURES)
-        rows, indicators = with_indicators(with_coordinates(rows, vectors, self.axes), self.slots)
+        rows, indicators = with_indicators(self._with_coordinates(rows, vectors, hot), self.slots)
         rows = rows.select("*", *[_as_block(f"{name}_pca") for name in VECTOR_OWNERS])
         parts = [*LEVEL_LADDERS, *indicators, *[f"{name}_pca_block" for name in VECTOR_OWNERS], *PLAIN_FEATURES]
         assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
         # The catalog names the positions; a schema that listed them all would grow with the vocabulary.
         return assembled.select("_kept.*", _sized(F.col("features"), "features", self.width))
 
+    def _with_coordinates(self, rows: DataFrame, vectors: Mapping[str, DataFrame], hot: HotIds) -> DataFrame:
+        for name, owner in VECTOR_OWNERS.items():
+            coordinates = project(name, self.axes.get(name)).alias(f"{name}_pca")
+            if name in vectors:
+                rows = hot.join(rows, vectors[name].select(owner, coordinates), owner, "left")
+            else:
+                rows = rows.select("*", coordinates)
+        return rows
+
     def save(self, folder: str) -> None:
         self.level_orders.write.parquet(f"{folder}/level_orders")
         self.vocabulary.write.parquet(f"{folder}/vocabulary")
@@ -97,17 +108,6 @@ def _as_block(coordinates: str) -> Column:
     return _sized(array_to_vector(filled), f"{coordinates}_block", COMPONENTS)
 
 
-def with_coordinates(rows: DataFrame, vectors: Mapping[str, DataFrame], axes: Mapping[str, Axes]) -> DataFrame:
-    """Add ``emb_cv_pca`` and ``emb_vaga_pca``; null where the vector is absent or unusable."""
-    for name, owner in VECTOR_OWNERS.items():
-        coordinates = project(name, axes.get(name)).alias(f"{name}_pca")
-        if name in vectors:
-            rows = with_vectors(rows, {name: vectors[name].select(owner, coordinates)})
-        else:
-            rows = rows.select("*", coordinates)
-    return rows
-
-
 def feature_width(slots: Mapping[str, int]) -> int:
     return len(LEVEL_LADDERS) + sum(slots.values()) + len(VECTOR_OWNERS) * COMPONENTS + len(PLAIN_FEATURES)
 

@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shortlist.domain import MISSING_NUMBER
 from shortlist.functions.distributions import chi_square_tail, kolmogorov_tail, normal_cdf
 from shortlist.functions.parsing import is_finite, to_number
 from shortlist.functions.text import category
@@ -41,10 +42,15 @@ def observations(rows: DataFrame, features: Sequence[str], keys: Sequence[str] =
 
 
 def vector_observations(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The counted observations of a ``features`` vector, under the names that ``catalog`` gives its positions."""
+    """The counted observations of a ``features`` vector, under the names that ``catalog`` gives its positions.
+
+    The filler for missing values doesn't count as a number, or it would swamp every mean and deviation.
+    """
     numbers = rows.select(F.posexplode(vector_to_array(F.col("features"))).alias("feature_index", "number"))
     counts = numbers.groupBy("feature_index", "number").agg(F.count("*").alias("n"))
-    return attach(counts, catalog, ["feature_index"]).selectExpr("feature", "string(number) AS value", "number", "n")
+    return attach(counts, catalog, ["feature_index"]).selectExpr(
+        "feature", "string(number) AS value", f"nullif(number, {MISSING_NUMBER}) AS number", "n"
+    )
 
 
 def counted(observed: DataFrame) -> DataFrame:

@@ -2,12 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.domain import PAIR
+from shortlist.session import task_count
+
+
+@dataclass(frozen=True)
+class HotIds:
+    """The jobs and candidates with the most applications, and over how many tasks each is spread when joined.
+
+    Adaptive execution splits a hot key by the bytes that go into a join. Applications go in narrow and come out with
+    kilobytes of text or vectors each, so by that measure a task looks small long after it has become the slowest.
+    """
+
+    ids: Mapping[str, Sequence[int]] = field(default_factory=dict)
+    salts: int = 1
+
+    @classmethod
+    def of(cls, applications: DataFrame, min_rows: int = 10_000, most: int = 1000) -> HotIds:
+        """Find, among the ``most`` frequent ids, those that would fill over a quarter of an evenly loaded task."""
+        ids = applications.unpivot([], PAIR, "column", "id")
+        counts = ids.groupingSets([["column", "id"], []], "column", "id").agg(F.count("*").alias("n"))
+        frequent = counts.where(F.col("n") >= min_rows).orderBy(F.desc("n")).take(most + 1)
+        if len(frequent) < 2:
+            return cls()
+        everything, *frequent = frequent
+        quarter = everything.n / len(PAIR) / task_count(applications.sparkSession) / 4
+        hot = [row for row in frequent if row.n > quarter and row.id is not None]
+        return cls({key: [row.id for row in hot if row.column == key] for key in PAIR}, math.ceil(4 * frequent[0].n / quarter))
+
+    def join(self, applications: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """An inner or left join to a table that is unique by ``key``, whose hot rows are copied once per salt."""
+        if not self.ids.get(key):
+            return applications.join(table, key, how)
+        salts = F.when(F.col(key).isin(*self.ids[key]), self.salts).otherwise(1)
+        salted = applications.withColumn("_salt", F.pmod(F.xxhash64(*PAIR), salts).cast("int"))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+# For joins whose rows stay narrow, where adaptive execution is enough.
+UNSALTED = HotIds()
+
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a per-key ``summary`` back to the rows, however unevenly they are spread over the keys.

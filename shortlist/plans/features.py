@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from shortlist.domain import LABEL, SPLIT, TEST, TRAIN
 from shortlist.models.encoders import FeatureEncoders
+from shortlist.operators.joins import UNSALTED, HotIds
 from shortlist.operators.merge import MERGED_COLUMNS, merge_tables, merged_jobs, with_labels, with_vectors
 from shortlist.operators.quality import missing_columns
 from shortlist.operators.splits import fit_split, of_split
@@ -19,9 +20,9 @@ from shortlist.sources.workspace import Workspace, stamp_of
 ENCODERS, MODEL_INPUT, FEATURE_NAMES, SERVING_SET = "encoders", "model_input", "feature_names", "serving_set"
 
 
-def split_applications(flat: FlatTables) -> DataFrame:
+def split_applications(flat: FlatTables, hot: HotIds = UNSALTED) -> DataFrame:
     """The merged table with each row's split."""
-    return fit_split(merged_jobs(flat)).assign(merge_tables(flat))
+    return fit_split(merged_jobs(flat)).assign(merge_tables(flat, hot))
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,16 @@ class Corpus:
     vectors: Mapping[str, DataFrame]
     level_orders: DataFrame
     stamp: str
+    hot: HotIds = UNSALTED
 
     @classmethod
     def from_tables(cls, inputs: Inputs) -> Corpus:
         flat, vectors = inputs.flat(), inputs.vectors()
         status_scores, level_orders = inputs.read("status_scores"), inputs.read("level_orders")
         stamp = stamp_of(*flat, *vectors.values(), status_scores, level_orders)
-        return cls(with_labels(merge_tables(flat), status_scores), merged_jobs(flat), vectors, level_orders, stamp)
+        hot = HotIds.of(flat.prospects)
+        labelled = with_labels(merge_tables(flat, hot), status_scores)
+        return cls(labelled, merged_jobs(flat), vectors, level_orders, stamp, hot)
 
     @cached_property
     def applications(self) -> DataFrame:
@@ -71,7 +75,7 @@ def model_input(workspace: Workspace, corpus: Corpus) -> DataFrame:
     def build() -> DataFrame:
         encoders = fitted_encoders(workspace, corpus)
         workspace.table(FEATURE_NAMES).write(encoders.catalog().orderBy("feature_index"))
-        return encoders.transform(corpus.applications, corpus.vectors, keep=[SPLIT, LABEL])
+        return encoders.transform(corpus.applications, corpus.vectors, [SPLIT, LABEL], corpus.hot)
 
     return workspace.stage(MODEL_INPUT, corpus.stamp, build, partition_by=[SPLIT])
 
@@ -85,7 +89,7 @@ def serving_set(workspace: Workspace, corpus: Corpus) -> DataFrame:
     """The raw test applications with their label and vectors, stored beside the encoders that go with them."""
 
     def build() -> DataFrame:
-        rows = with_vectors(of_split(corpus.applications, TEST).drop(SPLIT), corpus.vectors)
+        rows = with_vectors(of_split(corpus.applications, TEST).drop(SPLIT), corpus.vectors, corpus.hot)
         if lost := missing_columns(rows, MERGED_COLUMNS):
             raise ValueError(f"The serving set lacks the merged columns: {', '.join(lost)}")
         fitted_encoders(workspace, corpus)

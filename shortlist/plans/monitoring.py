@@ -14,16 +14,16 @@ from shortlist.functions.parsing import utc_date
 from shortlist.operators import drift
 from shortlist.operators.quality import missing_columns, validation_report
 from shortlist.plans.features import FEATURE_NAMES, MODEL_INPUT, read_model_input
-from shortlist.plans.serving import SCORED_INPUT
 from shortlist.session import pin
 from shortlist.sources.files import Files
-from shortlist.sources.inputs import FlatTables, Inputs
-from shortlist.sources.schemas import LOGGED_FEATURES
+from shortlist.sources.inputs import FlatTables, Inputs, small_table
+from shortlist.sources.schemas import LOGGED_FEATURES, SCHEMAS
 from shortlist.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 PRODUCTION = "production"
+SNAPSHOT = "production_snapshot"
 
 
 def logged_rows(feature_log: DataFrame, columns: Sequence[str], origin: str | None = None) -> DataFrame:
@@ -57,20 +57,24 @@ def publish_numerical_drift(workspace: Workspace, feature_log: DataFrame, profil
     return workspace.table("drift_p_values", "json").write(tests) if features else tests
 
 
-def append_snapshot(workspace: Workspace, feature_log: DataFrame) -> DataFrame:
-    """Add the production rows that the snapshot lacks, in one folder per UTC date, and return the whole snapshot.
+def read_snapshot(workspace: Workspace) -> DataFrame:
+    """The production snapshot, which every drift job takes in place of the log; no rows before the first load."""
+    path, schema = workspace.path(SNAPSHOT), f"{SCHEMAS['feature_log']}, log_date date"
+    if not Files(workspace.spark, path).exists(path):
+        return small_table(workspace.spark, [], schema)
+    return workspace.spark.read.schema(schema).parquet(path)
+
+
+def append_snapshot(workspace: Workspace, feature_log: DataFrame) -> None:
+    """Add the production rows that the snapshot lacks, in one folder per UTC date.
 
     Copies of a row share its time, so only the folders between the load's first and last date are searched for them.
     """
-    path = workspace.path("production_snapshot")
     load = feature_log.where(F.col("origin") == PRODUCTION).withColumn("log_date", utc_date("logged_at"))
-    reader = workspace.spark.read.schema(load.schema)
-    new = load.distinct()
-    if Files(workspace.spark, path).exists(path):
-        first, last = load.agg(F.min("log_date"), F.max("log_date")).first()
-        new = new.join(reader.parquet(path).where(F.col("log_date").between(first, last)), "row_id", "left_anti")
-    new.hint("rebalance", "log_date").write.mode("append").partitionBy("log_date").parquet(path)
-    return reader.parquet(path)
+    first, last = load.agg(F.min("log_date"), F.max("log_date")).first()
+    known = read_snapshot(workspace).where(F.col("log_date").between(first, last))
+    new = load.distinct().join(known, "row_id", "left_anti")
+    new.hint("rebalance", "log_date").write.mode("append").partitionBy("log_date").parquet(workspace.path(SNAPSHOT))
 
 
 def training_profile(workspace: Workspace) -> DataFrame:
@@ -82,9 +86,8 @@ def training_profile(workspace: Workspace) -> DataFrame:
     return table.write(drift.build_profile(observed), stamp=stamp)
 
 
-def model_feature_drift(workspace: Workspace, rows: DataFrame | None = None) -> DataFrame:
-    """Test the feature vectors of ``rows``, or of all input scored so far, against the training profile."""
-    rows = workspace.table(SCORED_INPUT).read() if rows is None else rows
+def model_feature_drift(workspace: Workspace, rows: DataFrame) -> DataFrame:
+    """Test every position of these rows' feature vectors against the training profile."""
     profile = training_profile(workspace)
     observed = pin(drift.vector_observations(rows, workspace.table(FEATURE_NAMES).read()))
     return drift.both_tests(observed, observed, profile)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.domain import CANDIDATE, JOB, LABEL, PAIR, SEED, SPLIT, TRAIN, VAL
-from shortlist.operators.embedding import HASHING_ENCODER, TEXT_AND_VECTOR_COLUMNS, Encoder
-from shortlist.operators.merge import MERGED_COLUMNS, matched_pairs, merge_tables, with_labels
+from shortlist.models.sentence_encoder import onnx_sentence_encoder
+from shortlist.operators.embedding import HASHING_ENCODER, TEXT_AND_VECTOR_COLUMNS, Encoder, embed_entities
+from shortlist.operators.joins import HotIds
+from shortlist.operators.merge import MERGED_COLUMNS, matched_pairs, merge_in_full, merge_tables, with_labels
 from shortlist.operators.ordering import repeatable_sample
 from shortlist.operators.pairs import sample_partners
 from shortlist.operators.splits import of_split, split_overlap, stable_split, with_job_facts, with_training_weights
@@ -26,14 +28,14 @@ def labelled_splits(inputs: Inputs) -> DataFrame:
 
 def merge_applications(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the wide table of distinct applications with their jobs and candidates."""
-    merged = merge_tables(Inputs(spark, data_dir).flat())
+    merged = merge_in_full(Inputs(spark, data_dir).flat())
     return Workspace(spark, work_dir).table("merged").write(merged).select(MERGED_COLUMNS)
 
 
 def label_applications(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the merged applications with the relevance, from 0 to 5, of the status that each has reached."""
     inputs = Inputs(spark, data_dir)
-    merged, status_scores = merge_tables(inputs.flat()), inputs.read("status_scores")
+    merged, status_scores = merge_in_full(inputs.flat()), inputs.read("status_scores")
     labelled = dataset.write_labelled(Workspace(spark, work_dir), "labelled", merged, status_scores)
     return labelled.select(*PAIR, "situacao_candidato", LABEL)
 
@@ -46,6 +48,15 @@ def embed_application_texts(
     return embedded.select(*PAIR, *TEXT_AND_VECTOR_COLUMNS)
 
 
+def embed_with_pretrained_encoder(
+    spark: SparkSession, data_dir: str, model_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Write a vector for every job text and every CV, from the ONNX sentence model in ``model_dir``."""
+    flat = Inputs(spark, data_dir).flat()
+    vectors = embed_entities(flat.vagas, flat.applicants, onnx_sentence_encoder(spark, model_dir))
+    return Workspace(spark, work_dir).table("text_vectors").write(vectors, partition_by=["entity"])
+
+
 def build_rank_ready(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, encoder: Encoder = HASHING_ENCODER
 ) -> DataFrame:
@@ -65,7 +76,8 @@ def backfill_cv_vectors(
 
 def split_by_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Split jobs exactly 80/10/10, write each split's applications to its own folder, and count them by job."""
-    applications = split_applications(Inputs(spark, data_dir).flat())
+    flat = Inputs(spark, data_dir).flat()
+    applications = split_applications(flat, HotIds.of(flat.prospects))
     written = Workspace(spark, work_dir).table("splits").write(applications, partition_by=[SPLIT])
     return written.groupBy(JOB, SPLIT).agg(F.count("*").alias("applications"))
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shortlist.domain import JOB, TRAIN
+from shortlist.domain import JOB, TEST, TRAIN
 from shortlist.functions.parsing import utc_date
 from shortlist.operators import drift
 from shortlist.plans import monitoring
+from shortlist.plans.features import Corpus, model_input, read_model_input
 from shortlist.plans.monitoring import PRODUCTION, logged_rows
+from shortlist.plans.serving import scored_input
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.schemas import LOGGED_FEATURES
 from shortlist.sources.workspace import Workspace
@@ -25,11 +27,13 @@ def build_reference_profile(spark: SparkSession, data_dir: str, work_dir: str |
     return monitoring.ensure_profile(Workspace(spark, work_dir), Inputs(spark, data_dir).read("feature_log"), rebuild)
 
 
-def drift_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def drift_monitor(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, from_snapshot: bool = False
+) -> DataFrame:
     """Test every numerical production feature against the baseline profile, and publish the p-values."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
-    profile = monitoring.baseline_profile(workspace, inputs)
-    return monitoring.publish_numerical_drift(workspace, inputs.read_or_empty("feature_log"), profile)
+    rows = monitoring.read_snapshot(workspace) if from_snapshot else inputs.read_or_empty("feature_log")
+    return monitoring.publish_numerical_drift(workspace, rows, monitoring.baseline_profile(workspace, inputs))
 
 
 def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +73,16 @@ def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.ks_two_sample_estimate(_observations_by_origin(spark, data_dir), "origin", TRAIN, PRODUCTION)
 
 
+def model_feature_drift(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, from_snapshot: bool = False
+) -> DataFrame:
+    """Test all of the ranker's own features against their training profile, in the test jobs or in what was scored."""
+    workspace = Workspace.for_models(spark, data_dir, work_dir)
+    model_input(workspace, Corpus.from_tables(Inputs(spark, data_dir)))
+    rows = scored_input(workspace) if from_snapshot else read_model_input(workspace, TEST)
+    return monitoring.model_feature_drift(workspace, rows)
+
+
 def coerce_feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the logged text features as numbers, and report for each how many values are lost."""
     return drift.coercion_report(_observations_by_origin(spark, data_dir), ["origin"])
@@ -76,8 +90,10 @@ def coerce_feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_production_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append new production rows to the dated snapshot table, and describe each of its dates."""
-    snapshot = monitoring.append_snapshot(Workspace(spark, work_dir), Inputs(spark, data_dir).read("feature_log"))
-    return snapshot.groupBy("log_date").agg(
+    workspace = Workspace(spark, work_dir)
+    monitoring.append_snapshot(workspace, Inputs(spark, data_dir).read("feature_log"))
+    days = monitoring.read_snapshot(workspace).groupBy("log_date")
+    return days.agg(
         F.count("*").alias("row_count"),
         F.count_distinct(JOB).alias("jobs"),
         F.min("logged_at").alias("first_logged"),

@@ -6,14 +6,15 @@ from shortlist.queries.applications_sql import merged_from
 WHITE_SPACE = r"\t-\r\x{85}\pZ"
 
 
-def _text(record: str, path: str) -> str:
-    pointer = "'" + "".join(f"/{key}" for key in path.split(".") if key) + "'"
+def text_at(record: str, path: str) -> str:
+    """The cleaned string at a dotted path of a JSON value."""
+    pointer = "'" + "".join(f"/{key}" for key in path.split(".")) + "'"
     trimmed = f"regexp_replace(json_extract_string({record}, {pointer}), '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g')"
     return f"CASE WHEN json_type({record}, {pointer}) = 'VARCHAR' THEN {trimmed} ELSE '' END"
 
 
 def _texts(record: str, paths: dict[str, str]) -> str:
-    return ", ".join(f"{_text(record, path)} AS {name}" for name, path in paths.items())
+    return ", ".join(f"{text_at(record, path)} AS {name}" for name, path in paths.items())
 
 
 JUDGED_FILES = r"""
@@ -25,7 +26,7 @@ FROM export_files
 
 MEMBERS = f"""
 WITH members AS (
-    SELECT file_id, kind, exported_at, member.id AS place, member.value AS record,
+    SELECT file_id, kind, exported_at, member.id AS place, member.key, member.value AS record,
            CASE WHEN regexp_full_match(member.key, '[0-9]{{1,18}}') THEN member.key::BIGINT END AS record_id,
            member.type = 'OBJECT' AS is_object
     FROM ({JUDGED_FILES}), json_each(CASE WHEN verdict = 'ok' THEN body END) member)
@@ -43,7 +44,7 @@ SELECT record_id AS codigo_candidato, {_texts("record", APPLICANT_FIELDS)} FROM
 
 INGESTED_JOBS = f"""
 SELECT record_id AS codigo_vaga, {_texts("record", JOB_FIELDS)},
-       concat_ws(' ', {", ".join(_text("record", path) for path in BENEFIT_FIELDS)}) AS beneficios_raw
+       concat_ws(' ', {", ".join(text_at("record", path) for path in BENEFIT_FIELDS)}) AS beneficios_raw
 FROM ({WINNERS}) WHERE kind = 'vagas'
 """
 
@@ -52,7 +53,7 @@ WITH entries AS (
     SELECT record_id, record, unnest(json_extract(record, '$.prospects[*]')) AS entry
     FROM ({WINNERS}) WHERE kind = 'prospects')
 SELECT record_id AS codigo_vaga,
-       nullif(regexp_extract({_text("entry", "codigo")}, '^[0-9]{{1,18}}$'), '')::BIGINT AS codigo_candidato,
+       nullif(regexp_extract({text_at("entry", "codigo")}, '^[0-9]{{1,18}}$'), '')::BIGINT AS codigo_candidato,
        {_texts("entry", ENTRY_FIELDS)}, {_texts("record", LIST_FIELDS)}
 FROM entries WHERE json_type(entry) = 'OBJECT'
 """
@@ -85,9 +86,9 @@ GROUP BY kind, path, total
 
 RECORD_HEADINGS = f"""
 SELECT kind, record_id, file_id,
-       CASE kind WHEN 'applicants' THEN {_text("record", "infos_basicas.nome")}
-                 WHEN 'vagas' THEN {_text("record", "informacoes_basicas.titulo_vaga")}
-                 ELSE {_text("record", "titulo")} END AS heading
+       CASE kind WHEN 'applicants' THEN {text_at("record", "infos_basicas.nome")}
+                 WHEN 'vagas' THEN {text_at("record", "informacoes_basicas.titulo_vaga")}
+                 ELSE {text_at("record", "titulo")} END AS heading
 FROM ({WINNERS})
 """
 

@@ -6,10 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shortlist.domain import CANDIDATE, JOB, PAIR
 from shortlist.operators import quality
+from shortlist.operators.export_audit import raw_ids
 from shortlist.operators.joins import union_all
 from shortlist.operators.merge import merge_tables, reconcile, with_labels
+from shortlist.plans.dataset import build_rank_ready
 from shortlist.plans.monitoring import validate
+from shortlist.sources.exports import export_members, read_exports
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.workspace import Workspace
 
@@ -18,6 +22,15 @@ log = logging.getLogger(__name__)
 DATE_COLUMNS = {"prospects": ("data_candidatura", "ultima_atualizacao"), "vagas": ("data_requicisao", "limite_contratacao")}
 LONG_TEXT_COLUMNS = {"applicants": ("cv",), "vagas": ("principais_atividades", "competencias")}
 
+# Each written stage after its input, with the keys that it takes over from there.
+STAGE_INPUTS = (
+    ("vagas", "merged", [JOB]),
+    ("applicants", "merged", [CANDIDATE]),
+    ("prospects", "merged", PAIR),
+    ("merged", "embedded", PAIR),
+    ("embedded", "rank_ready", PAIR),
+)
+
 
 def validate_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Run the validation suite and write its report. Failures raise afterwards if ``strict``, and warn otherwise."""
@@ -29,6 +42,24 @@ def validate_tables(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return validation.report
 
 
+def export_id_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the ids in the exports, which all arrive as text, can be read as numbers."""
+    return quality.id_report(raw_ids(export_members(read_exports(Inputs(spark, data_dir)))), ["kind", "field"], "id")
+
+
+def stage_consistency(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Compare each written stage between exports and rank-ready table with its input, building those that are missing."""
+    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
+    if not workspace.table("rank_ready").exists():
+        build_rank_ready(workspace, read_exports(inputs), inputs.read("status_scores"))
+    return union_all(
+        quality.compare_stages(workspace.table(earlier).read(), workspace.table(later).read(), keys).selectExpr(
+            f"'{earlier}' AS input", f"'{later}' AS stage", "*"
+        )
+        for earlier, later, keys in STAGE_INPUTS
+    )
+
+
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that applications refer to but that aren't stored, and the stored ids that nobody refers to."""
     return quality.orphans(Inputs(spark, data_dir).flat())

@@ -1,6 +1,7 @@
 """DuckDB statements for the results of ``quality``, over views named like the input tables."""
 
 from shortlist.queries.applications_sql import JOB_SPLITS
+from shortlist.queries.exports_sql import MEMBERS, text_at
 from shortlist.queries.vectors_sql import EMBEDDED_APPLICATIONS, fault_of
 
 VALIDATION_CHECKS = f"""
@@ -25,6 +26,17 @@ checks(check_name, observed, passed) AS (
 SELECT check_name, observed, coalesce(passed, false) AS passed FROM checks
 """
 
+EXPORT_ID_QUALITY = f"""
+WITH members AS ({MEMBERS}),
+entries AS (SELECT kind, unnest(json_extract(record, '$.prospects[*]')) AS entry FROM members WHERE kind = 'prospects'),
+written AS (
+    SELECT kind, 'key' AS field, key AS id FROM members
+    UNION ALL SELECT kind, 'codigo', {text_at("entry", "codigo")} FROM entries WHERE json_type(entry) = 'OBJECT')
+SELECT kind, field, count(*) AS ids, count(*) FILTER (id = '') AS empty,
+       count(*) FILTER (NOT regexp_full_match(id, '[0-9]{{0,18}}')) AS not_numeric, empty + not_numeric = 0 AS passed
+FROM written GROUP BY kind, field
+"""
+
 ORPHAN_KEYS = " UNION ALL ".join(
     f"""
 SELECT '{entity}' AS entity, {key} AS entity_id, 'missing' AS problem, count(*) AS prospect_rows

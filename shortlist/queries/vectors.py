@@ -5,9 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.domain import COMPONENTS, JOB, LABEL, MISSING_NUMBER, PAIR, SPLIT, TRAIN, VECTOR_OWNERS
-from shortlist.functions.vectors import cosine, is_usable
+from shortlist.domain import (
+    CANDIDATE,
+    COMPONENTS,
+    JOB,
+    LABEL,
+    MISSING_NUMBER,
+    PAIR,
+    SPLIT,
+    TRAIN,
+    VECTOR_OWNERS,
+    VECTOR_WIDTH,
+)
+from shortlist.functions.vectors import cosine, is_usable, vector_columns
 from shortlist.models.pca import NO_VARIANCE, Axes, fit_application_axes, project
+from shortlist.operators.joins import HotIds
 from shortlist.operators.merge import matched_pairs, with_vectors
 from shortlist.operators.metrics import mean_ndcg
 from shortlist.operators.splits import of_split
@@ -23,7 +35,8 @@ def _training_axes(inputs: Inputs) -> dict[str, Axes]:
 
 
 def _with_cosine(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    return with_vectors(rows, inputs.vectors()).select(*rows.columns, cosine("emb_cv", "emb_vaga").alias("cosine"))
+    embedded = with_vectors(rows, inputs.vectors(), HotIds.of(inputs.read("prospects")))
+    return embedded.select(*rows.columns, cosine("emb_cv", "emb_vaga").alias("cosine"))
 
 
 def pca_fit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -62,11 +75,16 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, table in inputs.vectors().items()
     }
-    return with_vectors(matched_pairs(inputs.flat()), reduced).selectExpr(
+    return with_vectors(matched_pairs(inputs.flat()), reduced, HotIds.of(inputs.read("prospects"))).selectExpr(
         *PAIR, "emb_cv_usable IS TRUE AS cv_usable", "emb_vaga_usable IS TRUE AS vaga_usable", "emb_cv_pca", "emb_vaga_pca"
     )
 
 
+def cv_vector_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay every CV vector out as one named column per value, for tools that take no arrays."""
+    return Inputs(spark, data_dir).read("cv_vectors").select(CANDIDATE, *vector_columns("emb_cv", VECTOR_WIDTH))
+
+
 def cv_job_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the cosine similarity between each candidate's CV vector and the job's vector."""
     inputs = Inputs(spark, data_dir)

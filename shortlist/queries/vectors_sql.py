@@ -24,6 +24,10 @@ SELECT DISTINCT codigo_vaga, codigo_candidato,
 FROM ({EMBEDDED_APPLICATIONS})
 """
 
+CV_VECTOR_COLUMNS = f"""
+SELECT codigo_candidato, {", ".join(f"emb_cv[{place + 1}] AS emb_cv_{place}" for place in range(384))} FROM cv_vectors
+"""
+
 _JOB = "split, codigo_vaga"
 
 BASELINE_NDCG = f"""

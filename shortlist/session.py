@@ -47,6 +47,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks work should be spread to keep the cluster busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 

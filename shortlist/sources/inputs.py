@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shortlist.session import apply_defaults
+from shortlist.session import apply_defaults, task_count
 from shortlist.sources.files import Files
 from shortlist.sources.schemas import SCHEMAS
 
@@ -77,5 +77,5 @@ def small_table(spark: SparkSession, lines: Iterable[tuple], schema: StructType
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly per-row work, if they come from too few files to keep them busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    spark = rows.sparkSession
+    return rows.repartition(task_count(spark)) if len(rows.inputFiles()) < spark.sparkContext.defaultParallelism else rows

@@ -69,10 +69,10 @@ class Output:
         number = int(versions[-1].partition("-")[0]) + 1 if versions else 1
         folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
         yield folder, number
-        self.files.create_text(folder + _RECEIPT, json.dumps(receipt))
+        self.files.create(folder + _RECEIPT, json.dumps(receipt).encode())
 
     def _receipt(self) -> dict[str, Any]:
-        return json.loads(self.files.read_text(self.folder() + _RECEIPT))
+        return json.loads(self.files.read(self.folder() + _RECEIPT))
 
     def _versions(self) -> list[str]:
         return [name.removesuffix(_RECEIPT) for name in self.files.names(self.path) if name.endswith(_RECEIPT)]
@@ -167,8 +167,8 @@ class Table(Output):
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    Files(spark, path).create_text(path, json.dumps(content, ensure_ascii=False, indent=1))
+    Files(spark, path).create(path, json.dumps(content, ensure_ascii=False).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    return json.loads(Files(spark, path).read_text(path))
+    return json.loads(Files(spark, path).read(path))
