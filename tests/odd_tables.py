@@ -17,8 +17,8 @@ CANDIDATES = [*range(1, 120), 2**50]
 STATUS_SCORES = {"Recusado": 0, "Inscrito": 1, "Entrevista Técnica": 2, "Aprovado": 3, "Contratado": 5}
 LADDERS = {"profissional": ["Júnior", "Pleno", "Sênior"], "academico": ["Médio", "Superior"], "ingles": ["Básico", "Fluente"]}
 
-TEXTS = [None, "", " ", "\xa0a\t", "Indefinido", "nan", "ação", "ação", "😀 dados e nuvem", "～", "x\ny z" * 9]
-AREAS = [*TEXTS, "-", "TI - SAP-", "ti_sap", "_TI - Web_", "NaN", "INDEFINIDO", "Gestão, Vendas - " * 6]
+TEXTS = [None, "", " ", "\xa0a\t", "Indefinido", "nan", "ação", "ac\u0327a\u0303o", "😀 dados e nuvem", "～", "x\ny z" * 9]
+AREAS = [*TEXTS, "-", "TI - SAP-", "ti_sap", "_TI\u2003-\u2003Web_", "NaN", "INDEFINIDO", "Gestão, Vendas - " * 6]
 LEVELS = [None, "", "pleno", " Pleno", *(level for ladder in LADDERS.values() for level in ladder)]
 STATUSES = [None, "", "APROVADO", "Aprovado ", *STATUS_SCORES, *STATUS_SCORES]
 DATES = [None, "", "00-00-0000", "01-01-0000", "29-02-2023", "29-02-1500", "2024-01-05", "5-1-2024", "01-02-2024\n"]
@@ -61,7 +61,7 @@ def _record(draw: Random, paths: list[str]) -> dict:
     for path in draw.sample(paths, len(paths) * 3 // 4):
         *sections, field = path.split(".")
         target = record.setdefault(sections[0], {}) if sections else record
-        target[field] = draw.choice([*TEXTS, "　Sim ", "5", '{"a": 1}', 5, 0.5, True, [], ["x"], {"nome": "x"}])
+        target[field] = draw.choice([*TEXTS, "\u3000Sim\u2028", "5", '{"a": 1}', 5, 0.5, True, [], ["x"], {"nome": "x"}])
     if record and draw.random() < 0.3:
         record[draw.choice(list(record))] = draw.choice([None, [], "texto", 3, {}])
     return record

@@ -8,16 +8,20 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shortlist.sources.files import Files
 from shortlist.sources.schemas import SCHEMAS
 
 
@@ -36,7 +40,9 @@ def deliver(folder: Path, **tables: list[Mapping[str, Any]] | pa.Table) -> str:
         if not isinstance(rows, pa.Table):
             rows = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
         (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(rows, folder / "draft")
+        (folder / "draft").rename(folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -68,6 +74,20 @@ def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_at_write(name: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be cut off when it has written the files of the output ``name``, but not yet its receipt."""
+    create, writes = Files.create, count()
+
+    def create_or_stop(files: Files, path: str, content: bytes) -> None:
+        if Path(path).parent.name == name and next(writes) >= after:
+            raise RuntimeError("stopped for the test")
+        create(files, path, content)
+
+    with patch.object(Files, "create", create_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution left it."""
     rows.collect()
