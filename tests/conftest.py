@@ -53,5 +53,5 @@ def small() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd(tmp_path_factory) -> str:
+def odd(spark: SparkSession, tmp_path_factory) -> str:
     return deliver(tmp_path_factory.mktemp("odd"), **odd_tables())
