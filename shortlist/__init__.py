@@ -1,3 +1 @@
 """Candidate ranking on Spark: from raw recruiting exports to monitored recommendations."""
-
-__version__ = "0.1.0"

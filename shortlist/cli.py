@@ -53,7 +53,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
     elif isinstance(default, Settings):
         explained = "JSON of the settings to change; default: %(default)s"
-        command.add_argument(flag, type=lambda text: replace(default, **json.loads(text)), default=default, help=explained)
+        command.add_argument(
+            flag, type=lambda text: replace(default, **json.loads(text)), default=default, help=explained
+        )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -65,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(query=query)
         for parameter in list(inspect.signature(query).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+        command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
 

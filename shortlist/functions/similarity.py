@@ -45,7 +45,8 @@ def fuzzy_ratio(left: Column | str, right: Column | str, unknown: Collection[str
         lefts, rights = ([text.lower() for text in side.dictionary.to_pylist()] for side in (firsts, seconds))
         codes = firsts.indices.to_numpy().astype("int64") * len(rights) + seconds.indices.to_numpy()
         pairs = pa.array(codes).dictionary_encode()
-        scores = [ratio(lefts[code // len(rights)], rights[code % len(rights)]) for code in pairs.dictionary.to_pylist()]
+        places = (divmod(code, len(rights)) for code in pairs.dictionary.to_pylist())
+        scores = [ratio(lefts[first], rights[second]) for first, second in places]
         return pa.array(scores, pa.int32()).take(pairs.indices)
 
     return ratios(left, right)

@@ -120,5 +120,7 @@ def feature_names(vocabulary: DataFrame, slots: Mapping[str, int]) -> DataFrame:
     places = [*enumerate(leading), *enumerate(trailing, len(leading) + sum(slots.values()))]
     listed = ", ".join(f"({place}, '{name}', '{block}')" for place, (name, block) in places)
     fixed = vocabulary.sparkSession.sql(f"VALUES {listed} AS fixed(feature_index, feature, block)")
-    fitted = slot_names(vocabulary).selectExpr(f"slot + {len(leading)} AS feature_index", "feature", "'categorical' AS block")
+    fitted = slot_names(vocabulary).selectExpr(
+        f"slot + {len(leading)} AS feature_index", "feature", "'categorical' AS block"
+    )
     return fixed.unionByName(fitted)

@@ -35,7 +35,8 @@ def fit_vocabulary(train: DataFrame, columns: Sequence[str], min_frequency: int
     amounts = {f"rare_{place}": F.expr(f"int(pooled AND place = {place})") for place in earlier}
     summed = running_totals(counts, [], ["place", "pooled", "category"], {"own": F.expr("int(NOT pooled)"), **amounts})
     earlier_pools = "".join(f" + int(place > {place} AND rare_{place} > 0)" for place in earlier)
-    return summed.selectExpr("column_name", "category", "n", "pooled", f"int(own - int(NOT pooled){earlier_pools}) AS slot")
+    slot = f"int(own - int(NOT pooled){earlier_pools}) AS slot"
+    return summed.selectExpr("column_name", "category", "n", "pooled", slot)
 
 
 def slot_counts(vocabulary: DataFrame, columns: Sequence[str]) -> dict[str, int]:
@@ -46,7 +47,8 @@ def slot_counts(vocabulary: DataFrame, columns: Sequence[str]) -> dict[str, int]
 
 def slot_names(vocabulary: DataFrame) -> DataFrame:
     """Each ``slot`` with its ``feature`` name."""
-    return vocabulary.selectExpr("slot", "concat(column_name, '_', IF(pooled, 'infrequent', category)) AS feature").distinct()
+    name = "concat(column_name, '_', IF(pooled, 'infrequent', category))"
+    return vocabulary.selectExpr("slot", f"{name} AS feature").distinct()
 
 
 def with_slots(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shortlist.domain import COMPONENTS, VECTOR_OWNERS, VECTOR_WIDTH
 from shortlist.functions.vectors import is_usable
+from shortlist.session import concurrently
 
 # Variances below this are rounding noise.
 NO_VARIANCE = 1e-10
@@ -29,13 +30,18 @@ _SUMMARY = "n bigint, mean array<double>, scatter array<double>"
 
 @dataclass(frozen=True, eq=False)
 class Axes:
-    """A fit on ``n`` rows: their ``mean``, all ``variances`` in descending order, and the leading unit axes as columns."""
+    """A fit on ``n`` rows: their mean, all variances in descending order, and the leading unit axes as columns."""
 
     n: int
     mean: np.ndarray
     variances: np.ndarray
     components: np.ndarray
 
+    def explained(self, component: int) -> tuple[float, float]:
+        """One component's variance, and its share of all variance."""
+        variance = self.variances[component]
+        return (variance, variance / self.variances.sum()) if variance >= NO_VARIANCE else (0.0, 0.0)
+
     def kept_share(self, count: int) -> float:
         """The share of the variance that the leading components keep."""
         return float(self.variances[:count].sum() / self.variances.sum())
@@ -93,14 +99,15 @@ def fit_application_axes(train: DataFrame, vectors: Mapping[str, DataFrame]) ->
 
     A vector is taken from its table in ``vectors``, once and weighted by its applications, or else from the rows.
     """
-    fitted = {}
-    for name, owner in VECTOR_OWNERS.items():
-        if name in vectors:
-            weighted = vectors[name].join(train.groupBy(owner).agg(F.count("*").alias("n")), owner)
-        else:
-            weighted = train.withColumn("n", F.lit(1))
-        fitted[name] = fit_axes(weighted, name)
-    return {name: axes for name, axes in fitted.items() if axes}
+
+    def fit(name: str) -> Axes | None:
+        if name not in vectors:
+            return fit_axes(train.withColumn("n", F.lit(1)), name)
+        uses = train.groupBy(VECTOR_OWNERS[name]).agg(F.count("*").alias("n"))
+        return fit_axes(vectors[name].join(uses, VECTOR_OWNERS[name]), name)
+
+    fitted = concurrently(train.sparkSession, fit, VECTOR_OWNERS)
+    return {name: axes for name, axes in zip(VECTOR_OWNERS, fitted) if axes}
 
 
 def project(vector: str, axes: Axes | None) -> Column:

@@ -12,12 +12,17 @@ Scales = Mapping[str, Mapping[str, float | None]]
 
 def fit_scales(train: DataFrame, columns: Sequence[str]) -> Scales:
     """Each column's ``mean`` and population deviation ``std``; both null without rows."""
-    figures = train.selectExpr(*[f"struct(avg({name}) AS mean, stddev_pop({name}) AS std) AS {name}" for name in columns])
+    figures = train.selectExpr(
+        *[f"struct(avg({name}) AS mean, stddev_pop({name}) AS std) AS {name}" for name in columns]
+    )
     return figures.first().asDict(recursive=True)
 
 
 def standardise(rows: DataFrame, scales: Scales) -> DataFrame:
     """Subtract the mean and divide by the deviation. A column that was constant in training is only centred."""
     return rows.withColumns(
-        {name: (F.col(name) - F.lit(scale["mean"]).cast("double")) / (scale["std"] or 1.0) for name, scale in scales.items()}
+        {
+            name: (F.col(name) - F.lit(scale["mean"]).cast("double")) / (scale["std"] or 1.0)
+            for name, scale in scales.items()
+        }
     )

@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 from shortlist.operators.embedding import BATCH_SIZE, Encoder, model_encoder
 
 
-def onnx_sentence_encoder(spark: SparkSession, model_dir: str, batch_size: int = BATCH_SIZE, window: int = 256) -> Encoder:
+def onnx_sentence_encoder(
+    spark: SparkSession, model_dir: str, batch_size: int = BATCH_SIZE, window: int = 256
+) -> Encoder:
     """An encoder from a shared folder with a ``tokenizer.json`` and a ``model.onnx`` that gives one vector per token.
 
     A text longer than the model's ``window`` of tokens is read in several pieces, so the end of a long CV counts like

@@ -158,7 +158,7 @@ def chi_square_against_profile(observed: DataFrame, profile: DataFrame, keys: Se
     cell = "struct(coalesce(counts[place], 0) AS seen, share.proportion * total AS due)"
     tables = (
         tallies.join(listed, "feature")
-        .selectExpr(*tested, "n_matched", "size(shares) - 1 AS dof", f"transform(shares, (share, place) -> {cell}) AS cells")
+        .selectExpr("*", "size(shares) - 1 AS dof", f"transform(shares, (share, place) -> {cell}) AS cells")
         .withColumn("part", F.expr("n_matched / aggregate(cells, 0D, (so_far, cell) -> so_far + cell.seen + cell.due)"))
     )
     # Both cells of a row lie equally far from what the margins expect, so the row contributes a single term.

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from shortlist.domain import PAIR
 from shortlist.session import task_count
 
+# Salts land on tasks by hash, so they come out even only if there are several for each share of the work.
+_SALTS_PER_QUARTER = 4
+
 
 @dataclass(frozen=True)
 class HotIds:
@@ -36,7 +39,8 @@ class HotIds:
         everything, *frequent = frequent
         quarter = everything.n / len(PAIR) / task_count(applications.sparkSession) / 4
         hot = [row for row in frequent if row.n > quarter and row.id is not None]
-        return cls({key: [row.id for row in hot if row.column == key] for key in PAIR}, math.ceil(4 * frequent[0].n / quarter))
+        salts = math.ceil(_SALTS_PER_QUARTER * frequent[0].n / quarter)
+        return cls({key: [row.id for row in hot if row.column == key] for key in PAIR}, salts)
 
     def join(self, applications: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """An inner or left join to a table that is unique by ``key``, whose hot rows are copied once per salt."""

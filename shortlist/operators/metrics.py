@@ -51,7 +51,9 @@ def ndcg(items: DataFrame, keys: Sequence[str], cutoffs: Sequence[int] = (TOP_N,
         for k in cutoffs
         for name, which in (("dcg", "NOT ideal"), ("ideal_dcg", "ideal"))
     ]
-    ratios = [f"IF(valid, least(coalesce(try_divide(dcg_{k}, ideal_dcg_{k}), 0), 1D), NULL) AS ndcg_{k}" for k in cutoffs]
+    ratios = [
+        f"IF(valid, least(coalesce(try_divide(dcg_{k}, ideal_dcg_{k}), 0), 1D), NULL) AS ndcg_{k}" for k in cutoffs
+    ]
     return leading.groupBy(*keys).agg(F.expr("count_if(ideal) > 1 AS valid"), *sums).selectExpr("*", *ratios)
 
 
@@ -72,7 +74,7 @@ def precision_recall(items: DataFrame, keys: Sequence[str], threshold: float = R
 
 
 def average_precision(items: DataFrame, keys: Sequence[str], threshold: float = RELEVANCE_THRESHOLD) -> DataFrame:
-    """One row per group with a relevant item: ``relevant_items``, and their mean precision over the whole list."""
+    """One row per group with relevant items: their count, their mean precision, and whether labels differ."""
     return (
         precision_recall(items, keys, threshold)
         .groupBy(*keys)
@@ -99,7 +101,7 @@ def group_facts(items: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def average_precision_at(items: DataFrame, keys: Sequence[str], tiebreak: str, cutoffs: Sequence[int]) -> DataFrame:
-    """One row per valid group with ``map_<k>``: the precisions at its relevant places up to k, over those it could fill."""
+    """One row per valid group. ``map_<k>`` sums the precision at its hits up to k, over the hits it could have."""
     order = [F.desc("score"), tiebreak]
     leading = top_n(items, keys, order, max(cutoffs)).withColumn(
         "hits", F.count_if(F.col("label") > 0).over(Window.partitionBy(*keys).orderBy(*order))
@@ -115,7 +117,7 @@ def average_precision_at(items: DataFrame, keys: Sequence[str], tiebreak: str, c
 def evaluate(
     items: DataFrame, by: Sequence[str], group: str, k: int = TOP_N, threshold: float = RELEVANCE_THRESHOLD
 ) -> DataFrame:
-    """For each value of ``by``: the plain means of NDCG@k and average precision over valid groups, 0 if there are none."""
+    """For each value of ``by``: mean NDCG@k and mean average precision over valid groups, 0 if there are none."""
     keys = [*by, group]
     items = pin(items.select(*keys, "label", "score"))
     per_group = ndcg(items, keys, [k]).join(average_precision(items, keys, threshold), keys, "left")
@@ -132,7 +134,7 @@ def evaluate(
 def metrics_at_cutoffs(
     items: DataFrame, by: Sequence[str], group: str, tiebreak: str, cutoffs: Sequence[int] = (3, 5, 10)
 ) -> DataFrame:
-    """For each value of ``by`` with a valid group, and each list length: mean NDCG and mean cut-off average precision."""
+    """For each value of ``by`` with a valid group, and each list length: mean NDCG and mean average precision."""
     keys = [*by, group]
     items = pin(items)
     per_group = ndcg(items, keys, cutoffs).join(average_precision_at(items, keys, tiebreak, cutoffs), keys)
@@ -180,6 +182,8 @@ def group_report(items: DataFrame, keys: Sequence[str]) -> DataFrame:
 def report_summary(report: DataFrame, by: Sequence[str]) -> DataFrame:
     """Mean and spread of a group report's metrics, their correlation, and the share of badly ranked groups."""
     varies = " AND ".join(f"max({metric}) - min({metric}) > 1e-12" for metric in ("ndcg_5", "map_score"))
+    # Spark's corr would raise on a constant metric before the check for one is reached.
+    pearson = "covar_samp(ndcg_5, map_score) / stddev(ndcg_5) / stddev(map_score)"
     poor = f"count_if(round(ndcg_5, 9) < {POOR_NDCG})"
     return report.groupBy(*by).agg(
         F.expr("count(*) AS jobs"),
@@ -190,19 +194,21 @@ def report_summary(report: DataFrame, by: Sequence[str]) -> DataFrame:
         F.expr(f"{poor} AS poor_jobs"),
         F.expr(f"{poor} / count(*) AS poor_share"),
         F.expr("avg(group_size) AS mean_group_size"),
-        F.expr(f"IF({varies}, covar_samp(ndcg_5, map_score) / stddev(ndcg_5) / stddev(map_score), NULL) AS correlation"),
+        F.expr(f"IF({varies}, {pearson}, NULL) AS correlation"),
     )
 
 
 def generalisation(diff: Column) -> Column:
     """The verdict on validation NDCG minus test NDCG."""
     return (
-        F.when(F.abs(diff) < GENERALISATION_GAP, "good").when(diff > GENERALISATION_GAP, "overfit").otherwise("test_better")
+        F.when(F.abs(diff) < GENERALISATION_GAP, "good")
+        .when(diff > GENERALISATION_GAP, "overfit")
+        .otherwise("test_better")
     )
 
 
 def with_both_ranks(items: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
-    """Add each item's place by score (``score_rank``), its place in the best order (``ideal_rank``), and ``group_size``."""
+    """Add ``group_size`` and each item's place by score (``score_rank``) and by label (``ideal_rank``)."""
     by_score = positions(items, keys, [F.desc("score"), item], "score_rank").drop("score_rank_total")
     by_label = positions(by_score, keys, [F.desc("label"), F.desc("score"), item], "ideal_rank")
     return by_label.withColumnRenamed("ideal_rank_total", "group_size")

@@ -74,7 +74,7 @@ def sample_partners(
 
 
 def with_best_gain(items: DataFrame, keys: Sequence[str], k: int = TOP_N) -> DataFrame:
-    """The items of groups with differing labels, each with ``best_gain``: its group's top DCG@k under gain 2^label - 1."""
+    """The items of groups whose labels differ, with ``best_gain``: the group's top DCG@k under gain 2^label - 1."""
     per_label = items.groupBy(*keys, "label").agg(F.count("*").alias("n"))
     best = (
         per_label.withColumn("through", F.sum("n").over(Window.partitionBy(*keys).orderBy(F.desc("label"))))

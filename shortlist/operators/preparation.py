@@ -28,7 +28,7 @@ def fill_missing(rows: DataFrame) -> DataFrame:
 
 
 def with_clean_areas(merged: DataFrame) -> DataFrame:
-    """Clean the candidate's area in place, add the job's cleaned area, and score the former against the job's raw one."""
+    """Clean the candidate's area in place and score it against the job's raw area; add the job's cleaned area."""
     cleaned = merged.withColumns(
         {
             "candidato_area_atuacao": clean_area("candidato_area_atuacao"),

@@ -43,7 +43,8 @@ class JobSplit:
         def up_to(last: tuple[str, int]) -> Column:
             return ticket <= F.struct(F.lit(last[0]).alias("digest"), F.lit(last[1]).cast("bigint").alias("id"))
 
-        return rows.withColumn(SPLIT, F.when(up_to(self.last_test), TEST).when(up_to(self.last_val), VAL).otherwise(TRAIN))
+        split = F.when(up_to(self.last_test), TEST).when(up_to(self.last_val), VAL).otherwise(TRAIN)
+        return rows.withColumn(SPLIT, split)
 
 
 def fit_split(jobs: DataFrame, test_share: float = 0.1, val_share: float = 0.1, seed: int = SEED) -> JobSplit:

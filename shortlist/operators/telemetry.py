@@ -44,7 +44,12 @@ def clock_window(time: str, seconds: int, slide: int | None = None) -> Column:
 
 
 def window_rates(
-    events: DataFrame, time: str, seconds: int, slide: int | None = None, keys: Sequence[str] = (), name: str = "requests"
+    events: DataFrame,
+    time: str,
+    seconds: int,
+    slide: int | None = None,
+    keys: Sequence[str] = (),
+    name: str = "requests",
 ) -> DataFrame:
     """Count events, in all and per second, in clock-aligned windows. Takes a batch or a stream."""
     counts = events.groupBy(clock_window(time, seconds, slide), *keys).agg(F.count("*").alias(name))
@@ -73,7 +78,8 @@ def _bucket_quantile(percent: int) -> str:
 
 def bucket_latencies(requests: DataFrame, keys: Sequence[str], seconds: int = FIVE_MINUTES) -> DataFrame:
     """The latency histogram of each window, and the percentiles that a dashboard would read from it."""
-    histograms = timed_requests(requests).groupBy(clock_window("requested_at", seconds), *keys).agg(_cumulative_counts())
+    window = clock_window("requested_at", seconds)
+    histograms = timed_requests(requests).groupBy(window, *keys).agg(_cumulative_counts())
     return histograms.selectExpr(
         "window.start AS window_start",
         *keys,

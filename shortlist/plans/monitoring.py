@@ -50,7 +50,8 @@ def baseline_profile(workspace: Workspace, inputs: Inputs) -> DataFrame:
 def publish_numerical_drift(workspace: Workspace, feature_log: DataFrame, profile: DataFrame) -> DataFrame:
     """Test the numerical production features and publish their p-values. Missing input gives a warning and no rows."""
     features = drift.profiled_features(profile, LOGGED_FEATURES)[drift.NUMERICAL]
-    tests = drift.ks_against_profile(drift.observations(logged_rows(feature_log, features, PRODUCTION), features), profile)
+    observed = drift.observations(logged_rows(feature_log, features, PRODUCTION), features)
+    tests = drift.ks_against_profile(observed, profile)
     if feature_log.where(F.col("origin") == PRODUCTION).isEmpty():
         log.warning("There is no production data yet; skipping the drift check.")
         return tests

@@ -62,8 +62,11 @@ def build_rank_ready(
 ) -> DataFrame:
     """Go from raw exports to the labelled, embedded table, in stages that survive a stop."""
     inputs = Inputs(spark, data_dir)
-    table = dataset.build_rank_ready(Workspace(spark, work_dir), read_exports(inputs), inputs.read("status_scores"), encoder)
-    return table.select(*PAIR, "nome_candidato", "cliente", "vaga_sap", "situacao_candidato", *TEXT_AND_VECTOR_COLUMNS, LABEL)
+    files, status_scores = read_exports(inputs), inputs.read("status_scores")
+    table = dataset.build_rank_ready(Workspace(spark, work_dir), files, status_scores, encoder)
+    return table.select(
+        *PAIR, "nome_candidato", "cliente", "vaga_sap", "situacao_candidato", *TEXT_AND_VECTOR_COLUMNS, LABEL
+    )
 
 
 def backfill_cv_vectors(
@@ -71,7 +74,8 @@ def backfill_cv_vectors(
 ) -> DataFrame:
     """Encode only the CVs that lack a usable vector, and keep all other vectors as they are."""
     inputs = Inputs(spark, data_dir)
-    return dataset.backfill_cv_vectors(Workspace(spark, work_dir), inputs.read("applicants"), inputs.read("cv_vectors"), encoder)
+    applicants, vectors = inputs.read("applicants"), inputs.read("cv_vectors")
+    return dataset.backfill_cv_vectors(Workspace(spark, work_dir), applicants, vectors, encoder)
 
 
 def split_by_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -73,7 +73,8 @@ GROUP BY ALL
 
 LABEL_DISTRIBUTION = f"""
 WITH applications AS ({APPLICATIONS}),
-spans AS (SELECT split, min(target_rank) AS lo, max(target_rank) AS hi, count(*) AS total FROM applications GROUP BY ALL),
+spans AS (
+    SELECT split, min(target_rank) AS lo, max(target_rank) AS hi, count(*) AS total FROM applications GROUP BY ALL),
 scale AS (SELECT split, total, unnest(generate_series(lo, hi))::INT AS target_rank FROM spans)
 SELECT split, target_rank, count(codigo_vaga) AS n, n / total AS proportion
 FROM scale LEFT JOIN applications USING (split, target_rank)
@@ -82,8 +83,10 @@ GROUP BY split, target_rank, total
 
 TRAINING_WEIGHTS = f"""
 SELECT codigo_vaga, codigo_candidato, target_rank,
-       count(*) OVER () / (count(DISTINCT codigo_vaga) OVER () * count(*) OVER (PARTITION BY codigo_vaga)) AS group_weight,
-       count(*) OVER () / (count(DISTINCT target_rank) OVER () * count(*) OVER (PARTITION BY target_rank)) AS class_weight
+       count(*) OVER () / (count(DISTINCT codigo_vaga) OVER () * count(*) OVER (PARTITION BY codigo_vaga))
+           AS group_weight,
+       count(*) OVER () / (count(DISTINCT target_rank) OVER () * count(*) OVER (PARTITION BY target_rank))
+           AS class_weight
 FROM ({APPLICATIONS}) WHERE split = 'train'
 """
 

@@ -22,7 +22,9 @@ def _observations_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.observations(rows, LOGGED_FEATURES, ["origin"])
 
 
-def build_reference_profile(spark: SparkSession, data_dir: str, work_dir: str | None = None, rebuild: bool = False) -> DataFrame:
+def build_reference_profile(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, rebuild: bool = False
+) -> DataFrame:
     """Profile every logged training feature as the baseline for drift checks, keeping a profile that exists."""
     return monitoring.ensure_profile(Workspace(spark, work_dir), Inputs(spark, data_dir).read("feature_log"), rebuild)
 

@@ -59,13 +59,15 @@ margins AS (
     SELECT *, (sum(seen) OVER test)::BIGINT AS n, sum(due) OVER test AS all_due, (count(*) OVER test - 1)::INT AS dof
     FROM lines WINDOW test AS (PARTITION BY {part}, feature) QUALIFY n > 0 AND dof > 0),
 cells AS (
-    SELECT *, unnest([seen, due]) AS cell, (seen + due) * unnest([n, all_due]) / (n + all_due) AS expected FROM margins),
+    SELECT *, unnest([seen, due]) AS cell, (seen + due) * unnest([n, all_due]) / (n + all_due) AS expected
+    FROM margins),
 sums AS (
     SELECT {part}, feature, n, dof,
            sum(pow(greatest(abs(cell - expected) - if(dof = 1, 0.5, 0), 0), 2) / expected) AS statistic
     FROM cells GROUP BY ALL),
 tests AS (
-    SELECT *, 'chi2' AS test_type, greatest(1e-9, 1 - {_lower_gamma("(dof / 2)", "(statistic / 2)")}) AS p_value FROM sums)
+    SELECT *, 'chi2' AS test_type, greatest(1e-9, 1 - {_lower_gamma("(dof / 2)", "(statistic / 2)")}) AS p_value
+    FROM sums)
 SELECT *, {_STATUS} FROM tests
 """
 
@@ -121,7 +123,8 @@ gaps AS (
     SELECT feature, n_train, n_production, max(abs(gap)) AS ks_statistic
     FROM steps WHERE n_train > 0 AND n_production > 0 GROUP BY ALL),
 tests AS (
-    SELECT *, {_kolmogorov("ks_statistic * sqrt(n_train * n_production / (n_train + n_production))")} AS p_value FROM gaps)
+    SELECT *, {_kolmogorov("ks_statistic * sqrt(n_train * n_production / (n_train + n_production))")} AS p_value
+    FROM gaps)
 SELECT *, {_STATUS} FROM tests
 """
 

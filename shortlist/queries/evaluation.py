@@ -28,7 +28,9 @@ def _rounded_ndcg(items: DataFrame) -> DataFrame:
     return judged.withColumn("ndcg_5", F.round("ndcg_5", 9))
 
 
-def evaluate_ranker(spark: SparkSession, data_dir: str, work_dir: str | None = None, dataset: str | None = None) -> DataFrame:
+def evaluate_ranker(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, dataset: str | None = None
+) -> DataFrame:
     """Write each model's mean NDCG@5 and mean average precision, for 'validation', for 'test', or for both."""
     return write_evaluation(Workspace(spark, work_dir), _items(spark, data_dir), [dataset] if dataset else None)
 

@@ -45,7 +45,8 @@ FROM whiskers JOIN sample USING ({keys}) GROUP BY ALL
 
 def _histogram(values: str, keys: str, bins: int, divided_by: str) -> str:
     return f"""
-WITH spanned AS (SELECT *, min(x) OVER part AS lo, max(x) OVER part AS hi FROM ({values}) WINDOW part AS (PARTITION BY {keys})),
+WITH spanned AS (
+    SELECT *, min(x) OVER part AS lo, max(x) OVER part AS hi FROM ({values}) WINDOW part AS (PARTITION BY {keys})),
 binned AS (
     SELECT {keys}, x, if(lo = hi, 0, least({bins - 1}, floor({bins} * (x - lo) {divided_by} (hi - lo))))::INT AS bin
     FROM spanned),
@@ -169,7 +170,9 @@ SELECT {_RUN}, bin, round(bin_low, 9) AS bin_low, round(bin_high, 9) AS bin_high
 FROM ({_histogram(f"SELECT {_RUN}, score AS x FROM ({ITEMS})", _RUN, 50, "/")})
 """
 
-NDCG_BOXES = _box_plot(f"SELECT {_RUN}, max_relevance, round(ndcg_5, 9) AS x FROM ({JOB_REPORT})", f"{_RUN}, max_relevance")
+NDCG_BOXES = _box_plot(
+    f"SELECT {_RUN}, max_relevance, round(ndcg_5, 9) AS x FROM ({JOB_REPORT})", f"{_RUN}, max_relevance"
+)
 
 SCORE_BOXES = _box_plot(f"SELECT {_RUN}, label, score AS x FROM ({ITEMS})", f"{_RUN}, label")
 

@@ -10,7 +10,15 @@ from shortlist.operators.export_audit import field_audit
 from shortlist.operators.flatten import heading
 from shortlist.operators.merge import MERGED_COLUMNS
 from shortlist.plans import loading
-from shortlist.sources.exports import APPLICANTS, PROSPECTS, VAGAS, export_members, latest_records, of_kind, read_exports
+from shortlist.sources.exports import (
+    APPLICANTS,
+    PROSPECTS,
+    VAGAS,
+    export_members,
+    latest_records,
+    of_kind,
+    read_exports,
+)
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.workspace import Workspace
 
@@ -70,4 +78,5 @@ def replace_prospect_lists(spark: SparkSession, data_dir: str, work_dir: str | N
 def refresh_merged_applications(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring the merged table up to date with the exports, merging again only what they touch."""
     inputs = Inputs(spark, data_dir)
-    return loading.refresh_merged(Workspace(spark, work_dir), inputs.flat(), read_exports(inputs)).select(MERGED_COLUMNS)
+    merged = loading.refresh_merged(Workspace(spark, work_dir), inputs.flat(), read_exports(inputs))
+    return merged.select(MERGED_COLUMNS)

@@ -9,7 +9,8 @@ WHITE_SPACE = r"\t-\r\x{85}\pZ"
 def text_at(record: str, path: str) -> str:
     """The cleaned string at a dotted path of a JSON value."""
     pointer = "'" + "".join(f"/{key}" for key in path.split(".")) + "'"
-    trimmed = f"regexp_replace(json_extract_string({record}, {pointer}), '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g')"
+    padding = f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
+    trimmed = f"regexp_replace(json_extract_string({record}, {pointer}), '{padding}', '', 'g')"
     return f"CASE WHEN json_type({record}, {pointer}) = 'VARCHAR' THEN {trimmed} ELSE '' END"
 
 

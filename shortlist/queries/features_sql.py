@@ -17,7 +17,8 @@ def _cleaned(area: str) -> str:
 
 def _code(column: str) -> str:
     ladder = column.split("_")[1]
-    return f"coalesce((SELECT ordinal FROM level_orders WHERE nivel = a.{column} AND ladder = '{ladder}'), -1) AS {column}"
+    ordinal = f"SELECT ordinal FROM level_orders WHERE nivel = a.{column} AND ladder = '{ladder}'"
+    return f"coalesce(({ordinal}), -1) AS {column}"
 
 
 FILLED_APPLICATIONS = f"""

@@ -19,7 +19,10 @@ from shortlist.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-DATE_COLUMNS = {"prospects": ("data_candidatura", "ultima_atualizacao"), "vagas": ("data_requicisao", "limite_contratacao")}
+DATE_COLUMNS = {
+    "prospects": ("data_candidatura", "ultima_atualizacao"),
+    "vagas": ("data_requicisao", "limite_contratacao"),
+}
 LONG_TEXT_COLUMNS = {"applicants": ("cv",), "vagas": ("principais_atividades", "competencias")}
 
 # Each written stage after its input, with the keys that it takes over from there.
@@ -48,7 +51,7 @@ def export_id_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_consistency(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Compare each written stage between exports and rank-ready table with its input, building those that are missing."""
+    """Compare each written stage up to the rank-ready table with its input, building them first if need be."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
     if not workspace.table("rank_ready").exists():
         build_rank_ready(workspace, read_exports(inputs), inputs.read("status_scores"))
@@ -88,7 +91,9 @@ def date_quality(spark: SparkSession, data_dir: str, current_year: int = 2025) -
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the long texts that feed the encoder hold real content."""
     inputs = Inputs(spark, data_dir)
-    return union_all(quality.text_report(inputs.read(name), name, columns) for name, columns in LONG_TEXT_COLUMNS.items())
+    return union_all(
+        quality.text_report(inputs.read(name), name, columns) for name, columns in LONG_TEXT_COLUMNS.items()
+    )
 
 
 def vector_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ checks(check_name, observed, passed) AS (
     UNION ALL SELECT 'prospect_rows', count(*) AS x, x > 1000 FROM prospects
     UNION ALL SELECT 'merged_rows', count(*) AS x, x > 1000 FROM merged
     UNION ALL SELECT 'null_candidate_ids', count(*) - count(codigo_candidato) AS x, x = 0 FROM prospects
-    UNION ALL SELECT 'repeated_pairs', count(*) - count(DISTINCT (codigo_vaga, codigo_candidato)) AS x, x = 0 FROM merged
+    UNION ALL SELECT 'repeated_pairs', count(*) - count(DISTINCT (codigo_vaga, codigo_candidato)) AS x,
+                     x = 0 FROM merged
     UNION ALL SELECT 'missing_candidate_ratio', avg((id NOT IN (SELECT codigo_candidato FROM applicants))::INT) AS x,
                      x < 0.5 FROM (SELECT DISTINCT codigo_candidato AS id FROM prospects) WHERE id IS NOT NULL
     UNION ALL SELECT 'missing_job_ratio', avg((id NOT IN (SELECT codigo_vaga FROM vagas))::INT) AS x,
@@ -83,7 +84,8 @@ FROM (SELECT CASE WHEN regexp_full_match({column}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{
 
 TEXT_QUALITY = " UNION ALL ".join(
     f"""
-SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count(*) FILTER (size = 0) AS empty_count,
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+       count(*) FILTER (size = 0) AS empty_count,
        avg(size) AS mean_length, max(size)::INT AS max_length, avg((size > 10)::INT) AS content_ratio,
        coalesce(mean_length > 10 AND content_ratio > 0.3, false) AS passed
 FROM (SELECT length(coalesce({column}, '')) AS size FROM {table})
@@ -111,6 +113,7 @@ WITH judged AS (
 SELECT codigo_vaga, job_known, count(*) AS prospect_rows, count(*) FILTER (fate = 'no_job') AS no_job,
        count(*) FILTER (fate = 'no_candidate_id') AS no_candidate_id,
        count(*) FILTER (fate = 'no_candidate') AS no_candidate,
-       count(*) FILTER (fate = 'matched') - coalesce(applications, 0) AS repeats, coalesce(applications, 0) AS merged_rows
+       count(*) FILTER (fate = 'matched') - coalesce(applications, 0) AS repeats,
+       coalesce(applications, 0) AS merged_rows
 FROM judged LEFT JOIN ({JOB_SPLITS}) USING (codigo_vaga) GROUP BY codigo_vaga, job_known, applications
 """

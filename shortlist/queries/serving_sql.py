@@ -30,7 +30,8 @@ WITH requests AS (
     SELECT DISTINCT request_id, vaga_id, coalesce(top_n, 5) AS top_n FROM api_requests
     WHERE http_method = 'GET' AND endpoint IN ('/v1/recommend_ranked', '/v1/predict') AND vaga_id IS NOT NULL)
 SELECT request_id, vaga_id, top_n,
-       coalesce(list(struct_pack(codigo_candidato, score, rank) ORDER BY rank) FILTER (rank IS NOT NULL), []) AS candidatos
+       coalesce(list(struct_pack(codigo_candidato, score, rank) ORDER BY rank) FILTER (rank IS NOT NULL), [])
+           AS candidatos
 FROM requests LEFT JOIN ({RANKED_CANDIDATES}) ON model_type = 'listwise' AND codigo_vaga = vaga_id AND rank <= top_n
 GROUP BY request_id, vaga_id, top_n
 """

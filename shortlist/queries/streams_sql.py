@@ -32,7 +32,8 @@ FROM (SELECT {window_of("scored_at", 300)} AS window_start, model_type, count(DI
 LOADED_RECORDS = f"""
 SELECT kind, record_id, file_id, exported_at, if(kind = 'prospects', coalesce(entries, 0), 1) AS flat_rows
 FROM ({WINNERS})
-LEFT JOIN (SELECT codigo_vaga AS record_id, count(*) AS entries FROM ({INGESTED_PROSPECTS}) GROUP BY ALL) USING (record_id)
+LEFT JOIN (SELECT codigo_vaga AS record_id, count(*) AS entries FROM ({INGESTED_PROSPECTS}) GROUP BY ALL)
+    USING (record_id)
 """
 
 TOP_CANDIDATES = f"SELECT * FROM ({RANKED_CANDIDATES}) WHERE rank <= 5"

@@ -18,7 +18,7 @@ from shortlist.domain import (
     VECTOR_WIDTH,
 )
 from shortlist.functions.vectors import cosine, is_usable, vector_columns
-from shortlist.models.pca import NO_VARIANCE, Axes, fit_application_axes, project
+from shortlist.models.pca import Axes, fit_application_axes, project
 from shortlist.operators.joins import HotIds
 from shortlist.operators.merge import matched_pairs, with_vectors
 from shortlist.operators.metrics import mean_ndcg
@@ -44,9 +44,9 @@ def pca_fit(spark: SparkSession, data_dir: str, work_dir: str | None = None) ->
     fitted = _training_axes(Inputs(spark, data_dir))
     Workspace(spark, work_dir).document("principal_axes").write({name: axes.to_json() for name, axes in fitted.items()})
     lines = [
-        (name, component, axes.n, *((variance, variance / axes.variances.sum()) if variance >= NO_VARIANCE else (0.0, 0.0)))
+        (name, component, axes.n, *axes.explained(component))
         for name, axes in fitted.items()
-        for component, variance in enumerate(axes.variances[:COMPONENTS])
+        for component in range(COMPONENTS)
     ]
     return small_table(
         spark, lines, "vector_name string, component int, n bigint, explained_variance double, explained_ratio double"
@@ -71,12 +71,18 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     axes = _training_axes(inputs)
     reduced = {
         name: table.select(
-            VECTOR_OWNERS[name], is_usable(name).alias(f"{name}_usable"), project(name, axes.get(name)).alias(f"{name}_pca")
+            VECTOR_OWNERS[name],
+            is_usable(name).alias(f"{name}_usable"),
+            project(name, axes.get(name)).alias(f"{name}_pca"),
         )
         for name, table in inputs.vectors().items()
     }
     return with_vectors(matched_pairs(inputs.flat()), reduced, HotIds.of(inputs.read("prospects"))).selectExpr(
-        *PAIR, "emb_cv_usable IS TRUE AS cv_usable", "emb_vaga_usable IS TRUE AS vaga_usable", "emb_cv_pca", "emb_vaga_pca"
+        *PAIR,
+        "emb_cv_usable IS TRUE AS cv_usable",
+        "emb_vaga_usable IS TRUE AS vaga_usable",
+        "emb_cv_pca",
+        "emb_vaga_pca",
     )
 
 

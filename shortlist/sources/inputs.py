@@ -78,4 +78,6 @@ def small_table(spark: SparkSession, lines: Iterable[tuple], schema: StructType
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores before costly per-row work, if they come from too few files to keep them busy."""
     spark = rows.sparkSession
-    return rows.repartition(task_count(spark)) if len(rows.inputFiles()) < spark.sparkContext.defaultParallelism else rows
+    if len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(task_count(spark))

@@ -55,7 +55,8 @@ class Output:
     def obsolete(self) -> list[str]:
         """Paths that no new reader needs: replaced versions, and those that were never finished."""
         live = set(self._live())
-        return [f"{self.path}/{name}" for name in self.files.names(self.path) if name.removesuffix(_RECEIPT) not in live]
+        names = self.files.names(self.path)
+        return [f"{self.path}/{name}" for name in names if name.removesuffix(_RECEIPT) not in live]
 
     @contextmanager
     def replacing(self, stamp: str | None = None) -> Iterator[str]:

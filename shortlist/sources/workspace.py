@@ -26,7 +26,7 @@ class Workspace:
 
     @classmethod
     def for_models(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> Workspace:
-        """Without a root, the one workspace of this application and data folder, so that scoring finds what training saved."""
+        """Without a root, one workspace per application and data folder, so scoring finds what training saved."""
         own = stamp_of(spark.sparkContext.applicationId, str(data_dir))
         return cls(spark, root or f"{shared_folder(spark)}/shortlist/models-{own}")
 

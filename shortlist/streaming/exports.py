@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,4 +14,4 @@ from shortlist.streaming.runner import start
 
 def start_export_loader(workspace: Workspace, files: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the three ``delivered_<kind>`` tables, their ledger and the quarantine current."""
-    return start(workspace, "export_loader", files, lambda batch, stamp: apply_exports(workspace, batch, stamp), interval)
+    return start(workspace, "export_loader", files, partial(apply_exports, workspace), interval)

@@ -62,7 +62,9 @@ def latency_percentiles(requests: DataFrame, max_delay: str | None = None) -> Pa
     """The state of a window is a quantile sketch, whose size hardly grows with its requests."""
     timed = _each_request_once(timed_requests(requests), max_delay)
     windowed = timed.select(clock_window("requested_at", FIVE_MINUTES), "endpoint", "duration_seconds")
-    estimates = approximate_quantiles(windowed, ["window", "endpoint"], "duration_seconds", LATENCY_SHARES, accuracy=2000)
+    estimates = approximate_quantiles(
+        windowed, ["window", "endpoint"], "duration_seconds", LATENCY_SHARES, accuracy=2000
+    )
     rows = estimates.selectExpr("window.start AS window_start", "endpoint", "n", *LATENCY_SHARES)
     return Panel("latency_percentiles", ["window_start", "endpoint"], rows)
 

@@ -1,4 +1,4 @@
-"""Small input tables in which awkward values are the rule. All of it, the broken files too, is made up for the tests."""
+"""Small input tables in which awkward values are the rule. All of it, broken files too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -15,15 +15,21 @@ JOBS = [*range(1, 40), 0, -5, 2**40]
 CANDIDATES = [*range(1, 120), 2**50]
 
 STATUS_SCORES = {"Recusado": 0, "Inscrito": 1, "Entrevista Técnica": 2, "Aprovado": 3, "Contratado": 5}
-LADDERS = {"profissional": ["Júnior", "Pleno", "Sênior"], "academico": ["Médio", "Superior"], "ingles": ["Básico", "Fluente"]}
-
-TEXTS = [None, "", " ", "\xa0a\t", "Indefinido", "nan", "ação", "ac\u0327a\u0303o", "😀 dados e nuvem", "～", "x\ny z" * 9]
+LADDERS = {
+    "profissional": ["Júnior", "Pleno", "Sênior"],
+    "academico": ["Médio", "Superior"],
+    "ingles": ["Básico", "Fluente"],
+}
+
+TEXTS = [None, "", " ", "\xa0a\t", "Indefinido", "nan"]
+TEXTS += ["ação", "ac\N{COMBINING CEDILLA}a\N{COMBINING TILDE}o", "😀 dados e nuvem", "～", "x\ny z" * 9]
 AREAS = [*TEXTS, "-", "TI - SAP-", "ti_sap", "_TI\u2003-\u2003Web_", "NaN", "INDEFINIDO", "Gestão, Vendas - " * 6]
 LEVELS = [None, "", "pleno", " Pleno", *(level for ladder in LADDERS.values() for level in ladder)]
 STATUSES = [None, "", "APROVADO", "Aprovado ", *STATUS_SCORES, *STATUS_SCORES]
 DATES = [None, "", "00-00-0000", "01-01-0000", "29-02-2023", "29-02-1500", "2024-01-05", "5-1-2024", "01-02-2024\n"]
 DATES += ["29-02-2024", "31-12-2026", "01-01-2015", "10-10-1582"] * 3
-NUMBERS = [None, "", "nan", "inf", "0,25", " 1", "1\n", "1e3", ".5", "5.", "+1", "٣", "-0", "0.0", "-999", "1.0", "1", "0"]
+NUMBERS = [None, "", "nan", "inf", "0,25", " 1", "1\n", "1e3", ".5", "5.", "+1", "٣"]
+NUMBERS += ["-0", "0.0", "-999", "1.0", "1", "0"]
 
 
 def _choices(column: str) -> list[str | None]:
@@ -33,7 +39,8 @@ def _choices(column: str) -> list[str | None]:
         return LEVELS
     special = {"situacao": STATUSES, "vaga_sap": [None, "Sim", "sIM", " sim", "sim\n", "Não"]}
     skewed = [*TEXTS, *["😀", "～"] * 8]
-    return AREAS if "atuacao" in column else skewed if column in ("cliente", "recrutador") else special.get(column, TEXTS)
+    special |= {"cliente": skewed, "recrutador": skewed, "area_atuacao": AREAS, "areas_atuacao": AREAS}
+    return special.get(column, TEXTS)
 
 
 def _texts(draw: Random, columns: tuple[str, ...]) -> dict:
@@ -61,7 +68,9 @@ def _record(draw: Random, paths: list[str]) -> dict:
     for path in draw.sample(paths, len(paths) * 3 // 4):
         *sections, field = path.split(".")
         target = record.setdefault(sections[0], {}) if sections else record
-        target[field] = draw.choice([*TEXTS, "\u3000Sim\u2028", "5", '{"a": 1}', 5, 0.5, True, [], ["x"], {"nome": "x"}])
+        target[field] = draw.choice(
+            [*TEXTS, "\u3000Sim\u2028", "5", '{"a": 1}', 5, 0.5, True, [], ["x"], {"nome": "x"}]
+        )
     if record and draw.random() < 0.3:
         record[draw.choice(list(record))] = draw.choice([None, [], "texto", 3, {}])
     return record
@@ -80,14 +89,17 @@ def _export_files(draw: Random) -> list[dict]:
         "vagas": (range(30, 50), lambda: _record(draw, [*JOB_FIELDS.values(), *BENEFIT_FIELDS])),
         "prospects": (range(25, 50), lambda: _prospect_list(draw)),
     }
-    broken = [None, "", " \n\t", "\xa0", "[]", '[{"1": {}}]', "5", "null", '"x"', "{}", "<html>", '{"1": {', "{'1': {}}"]
+    broken = [None, "", " \n\t", "\xa0", "[]", '[{"1": {}}]', "5", "null", '"x"', "{}"]
+    broken += ["<html>", '{"1": {', "{'1': {}}"]
     broken += ['{"1": {}} x', '{"1": {}}{"2": {}}', '{"1": {}}, {"seal": "0"}]', '{"1": {}}, {"2": {}}']
     files = []
     for kind, (ids, make) in makers.items():
         keys = [*map(str, ids), *(f"00{number}" for number in ids[:4]), "", "-1", " 31", "31\n", "x", "٣", "1" * 19]
         for _ in range(8):
             members = [(key, draw.choice([None, [], "{}", *[make()] * 12])) for key in draw.choices(keys, k=12)]
-            texts = [f"{json.dumps(key)}: {json.dumps(value, ensure_ascii=draw.random() < 0.5)}" for key, value in members]
+            texts = [
+                f"{json.dumps(key)}: {json.dumps(value, ensure_ascii=draw.random() < 0.5)}" for key, value in members
+            ]
             files.append({"kind": kind, "body": "\n{" + ",\n".join(texts) + "} "})
         files += [{"kind": kind, "body": body} for body in [*broken, files[-1]["body"]]]
     draw.shuffle(files)
@@ -104,7 +116,9 @@ def _model_scores(draw: Random) -> list[dict]:
             "codigo_vaga": _job(draw),
             "codigo_candidato": draw.randrange(105, 135),
             "situacao": draw.choice(STATUSES),
-            "score": draw.choice([None, nan, inf, -inf, 0.0, -0.0, 0.0625, 1000.0, *[draw.randrange(-40, 40) / 16] * 12]),
+            "score": draw.choice(
+                [None, nan, inf, -inf, 0.0, -0.0, 0.0625, 1000.0, *[draw.randrange(-40, 40) / 16] * 12]
+            ),
         }
         for number in draw.sample(range(10**6), 700)
     ]
@@ -165,7 +179,9 @@ def _api_requests(draw: Random) -> list[dict]:
             "endpoint": draw.choice(endpoints),
             "vaga_id": draw.choice([None, _job(draw), _job(draw)]),
             "top_n": draw.choice([None, -1, 0, 1, 3, 10_000, 2**31 - 1]),
-            "duration_seconds": draw.choice([None, nan, inf, -1.0, -0.0, 0.005, 1.0, 30.0, *[draw.expovariate(2)] * 20]),
+            "duration_seconds": draw.choice(
+                [None, nan, inf, -1.0, -0.0, 0.005, 1.0, 30.0, *[draw.expovariate(2)] * 20]
+            ),
         }
         for number in range(500)
     ]

@@ -125,4 +125,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(sorted(actual.to_pylist(), key=_sort_key), sorted(expected.to_pylist(), key=_sort_key)):
-        assert _alike(got, wanted), {name: (got[name], wanted[name]) for name in got if not _alike(got[name], wanted[name])}
+        differences = {name: (got[name], wanted[name]) for name in got if not _alike(got[name], wanted[name])}
+        assert not differences, differences

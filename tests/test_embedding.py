@@ -31,7 +31,8 @@ def encoded(spark, encoder, texts):
 
 
 def test_default_vectors_have_length_one_and_follow_shared_words(spark):
-    texts = ["Dados, nuvem e SQL", "dados nuvem e python", "vendas externas", "漢字", "7", "a " * 50_000 + "fim", "a", "", "?!"]
+    texts = ["Dados, nuvem e SQL", "dados nuvem e python", "vendas externas", "漢字", "7"]
+    texts += ["a " * 50_000 + "fim", "a", "", "?!"]
     vectors = encoded(spark, HASHING_ENCODER, texts)
     assert vectors.shape == (9, 384)
     assert np.linalg.norm(vectors, axis=1) == pytest.approx([1] * 7 + [0, 0], abs=1e-6)
@@ -58,7 +59,9 @@ def test_an_onnx_model_averages_over_the_whole_text(spark, tmp_path):
     # A model made up for the test: one Gather node that gives each of three tokens its own axis.
     node = message((1, b"w"), (1, b"input_ids"), (2, b"y"), (4, b"Gather"))
     weights = message((1, 3), (1, 3), (2, 1), (8, b"w"), (9, np.eye(3, dtype=np.float32).tobytes()))
-    ids, tokens = (message((1, name), (2, message((1, message((1, kind)))))) for name, kind in ((b"input_ids", 7), (b"y", 1)))
+    ids, tokens = (
+        message((1, name), (2, message((1, message((1, kind)))))) for name, kind in ((b"input_ids", 7), (b"y", 1))
+    )
     graph = message((1, node), (2, b"g"), (5, weights), (11, ids), (12, tokens))
     (tmp_path / "model.onnx").write_bytes(message((1, 8), (7, graph), (8, message((2, 13)))))
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "a": 1, "b": 2}, unk_token="?"))

@@ -29,7 +29,7 @@ def evaluated(spark, column, schema, inputs):
         (lambda text: word_flag(text, "sim"), {"Sim": 1, "SIM": 1, "sim\n": 0, " sim": 0, "Não": 0, None: 0}),
         (to_id, {"007": 7, "9" * 18: int("9" * 18), "9" * 19: None, "": None, "-1": None, "1.5": None, "٣": None}),
         (to_number, {"-1.50": -1.5, "7": 7.0, "1e3": None, "0,25": None, "nan": None, "1\n": None, ".5": None}),
-        (to_day, {"29-02-2024": date(2024, 2, 29), "01-01-0001": date(1, 1, 1), "29-02-1500": None, "01-01-0000": None}),
+        (to_day, {"29-02-2024": date(2024, 2, 29), "01-01-0001": date.min, "29-02-1500": None, "01-01-0000": None}),
     ],
 )
 def test_text_functions(spark, function, cases):
@@ -47,7 +47,8 @@ def test_missing_values_are_filled_by_type(spark):
 
 
 def test_unknown_areas_match_nothing(spark):
-    pairs = {("TI_SAP", "ti - sap"): 71, ("Indefinido", "Indefinido"): 0, ("nan", "NaN"): 0, ("", "a"): 0, ("a", None): 0}
+    unknown = [("Indefinido", "Indefinido"), ("nan", "NaN"), ("", "a"), ("a", None)]
+    pairs = {("TI_SAP", "ti - sap"): 71, **dict.fromkeys(unknown, 0)}
     assert evaluated(spark, area_similarity("a", "b"), "a string, b string", pairs) == list(pairs.values())
 
 
@@ -76,7 +77,8 @@ def test_vectors_fall_in_the_first_class_that_fits(spark):
 
 
 def test_cosine_ignores_length_and_refuses_unusable_vectors(spark):
-    rows = [([3, 4], [8, 6]), ([3e30, 4e30], [8e-30, 6e-30]), ([0, 0], [1, 1]), ([1], [1]), (None, [1, 1]), ([1, None], [1, 1])]
+    rows = [([3, 4], [8, 6]), ([3e30, 4e30], [8e-30, 6e-30])]
+    rows += [([0, 0], [1, 1]), ([1], [1]), (None, [1, 1]), ([1, None], [1, 1])]
     result = evaluated(spark, cosine("a", "b", width=2), "a array<float>, b array<float>", rows)
     assert result == [pytest.approx(0.96), pytest.approx(0.96), None, None, None, None]
 
@@ -90,11 +92,12 @@ def test_normal_cdf_matches_the_error_function(spark):
 def test_kolmogorov_tail_matches_its_long_series(spark):
     points = [step / 50 for step in range(3, 200)]
     expected = [math.fsum(2 * (-1) ** (k - 1) * math.exp(-2 * (k * x) ** 2) for k in range(1, 500)) for x in points]
-    assert evaluated(spark, kolmogorov_tail("x"), "x double", [0.0, *points]) == pytest.approx([1, *expected], abs=1e-14)
+    tails = evaluated(spark, kolmogorov_tail("x"), "x double", [0.0, *points])
+    assert tails == pytest.approx([1, *expected], abs=1e-14)
 
 
 def test_chi_square_tail_matches_published_critical_values(spark):
-    at_five_percent = [(3.841459, 1), (5.991465, 2), (7.814728, 3), (11.070498, 5), (124.342113, 100), (2105.154236, 2000)]
+    at_five_percent = zip((3.841459, 5.991465, 7.814728, 11.070498, 124.342113, 2105.154236), (1, 2, 3, 5, 100, 2000))
     tails = evaluated(spark, chi_square_tail("x", "dof"), "x double, dof int", [*at_five_percent, (0.0, 1), (1e9, 4)])
     assert tails == pytest.approx([0.05] * 6 + [1, 0], abs=1e-6)
 

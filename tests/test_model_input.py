@@ -32,7 +32,8 @@ def built(spark, odd, tmp_path_factory):
 
 
 def test_variances_are_the_eigenvalues_of_the_training_covariance(spark, odd, workspace, as_on_a_cluster):
-    fitted, cutoffs = tuples(vectors.pca_fit(spark, odd, workspace.root)), tuples(vectors.pca_variance_cutoff(spark, odd))
+    fitted = tuples(vectors.pca_fit(spark, odd, workspace.root))
+    cutoffs = tuples(vectors.pca_variance_cutoff(spark, odd))
     for name, cutoff in zip(VECTOR_OWNERS, cutoffs, strict=True):
         train, _ = usable_vectors(odd, name)
         variances = np.linalg.eigvalsh(np.cov(train.T))[::-1]
@@ -84,7 +85,8 @@ def test_feature_vectors_hold_their_parts_in_order(spark, odd, built):
     assert sorted((job, candidate, values[5:-152]) for job, candidate, values in lines) == sorted(indicators)
 
     missing = [-999.0] * 75
-    coordinates = {row[:2]: (row[4] or missing) + (row[5] or missing) for row in tuples(vectors.pca_project(spark, odd))}
+    projected = tuples(vectors.pca_project(spark, odd))
+    coordinates = {row[:2]: (row[4] or missing) + (row[5] or missing) for row in projected}
     for job, candidate, values in tuples(rows.where("split = 'train'"), *PAIR, "features"):
         np.testing.assert_allclose(values[-152:-2], coordinates[job, candidate], atol=1e-6)
 

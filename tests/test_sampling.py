@@ -41,12 +41,16 @@ def test_stable_split_is_near_its_shares(spark):
 
 def test_partners_are_distinct_lower_candidates_of_the_same_job(spark, odd, as_on_a_cluster):
     labels = defaultdict(dict)
-    highest = f"SELECT codigo_vaga AS job, codigo_candidato AS id, max(target_rank) AS label FROM ({APPLICATIONS}) GROUP BY ALL"
+    highest = f"""SELECT codigo_vaga AS job, codigo_candidato AS id, max(target_rank) AS label
+                  FROM ({APPLICATIONS}) GROUP BY ALL"""
     for row in run_sql(highest, odd).to_pylist():
         labels[row["job"]][row["id"]] = row["label"]
     drawn = tuples(applications.sample_rank_pairs(spark, odd))
     assert [row[:3] for row in drawn] == sorted(
-        (job, one, label) for job, group in labels.items() for one, label in group.items() if label > min(group.values())
+        (job, one, label)
+        for job, group in labels.items()
+        for one, label in group.items()
+        if label > min(group.values())
     )
     for job, _, label, lower_count, partners, weight in drawn:
         lower = {other for other, its_label in labels[job].items() if its_label < label}

@@ -33,14 +33,16 @@ def largest_task_share(rows):
 
 def test_running_totals_equal_a_loop(spark, as_on_a_cluster):
     draw = Random(2)
-    rows = [(draw.choice([None, None, "a", "hot", "hot", "hot", str(place)]), place, draw.randint(-3, 9)) for place in range(400)]
+    keys = [None, None, "a", "hot", "hot", "hot"]
+    rows = [(draw.choice([*keys, str(place)]), place, draw.randint(-3, 9)) for place in range(400)]
     so_far, running = defaultdict(int), {}
     for key, place, amount in reversed(rows):
         so_far[key] += amount
         running[place] = so_far[key]
     table = small_table(spark, rows, "key string, place int, amount int")
     summed = running_totals(table, ["key"], [F.desc("place")], {"sum": "amount"})
-    assert tuples(summed, "place", "sum", "sum_total") == [(place, running[place], so_far[key]) for key, place, _ in rows]
+    expected = [(place, running[place], so_far[key]) for key, place, _ in rows]
+    assert tuples(summed, "place", "sum", "sum_total") == expected
 
 
 def test_no_task_ranks_a_hot_group_alone(spark, skewed, as_on_a_cluster):
@@ -107,4 +109,5 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///a"}, sparkContext=context)) == "hdfs:///a"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:///shared"

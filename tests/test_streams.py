@@ -66,7 +66,8 @@ def test_a_lowered_score_brings_back_a_candidate(spark, tmp_path, workspace):
 
 def test_a_delay_limit_drops_only_what_comes_later(spark, tmp_path, workspace):
     for seconds in ([0, 10_000], [10_000, 9_990, 1]):
-        rows = [{"request_id": second, "requested_at": at(second), "http_method": "GET", "endpoint": "/"} for second in seconds]
+        route = {"http_method": "GET", "endpoint": "/"}
+        rows = [{"request_id": second, "requested_at": at(second), **route} for second in seconds]
         requests = Inputs(spark, deliver(tmp_path, api_requests=rows)).stream("api_requests")
         panel = telemetry.requests_per_minute(requests, max_delay="1 hour")
         panel.start(workspace).awaitTermination()
