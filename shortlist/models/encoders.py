@@ -43,9 +43,11 @@ class FeatureEncoders:
     axes: Mapping[str, Axes]
 
     @classmethod
-    def fit(cls, train: DataFrame, vectors: Mapping[str, DataFrame], level_orders: DataFrame) -> FeatureEncoders:
+    def fit(
+        cls, train: DataFrame, vectors: Mapping[str, DataFrame], level_orders: DataFrame, min_frequency: int
+    ) -> FeatureEncoders:
         narrow = pin(with_clean_areas(fill_missing(train)).select(*PAIR, *CATEGORY_FEATURES))
-        vocabulary = pin(fit_vocabulary(narrow, CATEGORY_FEATURES))
+        vocabulary = pin(fit_vocabulary(narrow, CATEGORY_FEATURES, min_frequency))
         axes = fit_application_axes(narrow if len(vectors) == len(VECTOR_OWNERS) else train, vectors)
         return cls(level_orders, vocabulary, slot_counts(vocabulary, CATEGORY_FEATURES), axes)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from shortlist.domain import LABEL, SPLIT, TEST, TRAIN
 from shortlist.models.encoders import FeatureEncoders
+from shortlist.models.onehot import MIN_FREQUENCY
 from shortlist.operators.joins import UNSALTED, HotIds
 from shortlist.operators.merge import MERGED_COLUMNS, merge_tables, merged_jobs, with_labels, with_vectors
 from shortlist.operators.quality import missing_columns
@@ -30,25 +31,31 @@ class Corpus:
     """All that a ranker learns from.
 
     ``labelled`` holds merged, labelled applications, and ``jobs`` their job ids. ``vectors`` has the tables of the text
-    vectors that the applications don't carry themselves. ``stamp`` names this content, so that a workspace knows which
-    of its stages were made from it.
+    vectors that the applications don't carry themselves. ``content`` is the stamp of all these rows.
+    ``min_frequency`` is how many training rows a category needs for a feature of its own.
     """
 
     labelled: DataFrame
     jobs: DataFrame
     vectors: Mapping[str, DataFrame]
     level_orders: DataFrame
-    stamp: str
+    content: str
     hot: HotIds = UNSALTED
+    min_frequency: int = MIN_FREQUENCY
 
     @classmethod
-    def from_tables(cls, inputs: Inputs) -> Corpus:
+    def from_tables(cls, inputs: Inputs, min_frequency: int = MIN_FREQUENCY) -> Corpus:
         flat, vectors = inputs.flat(), inputs.vectors()
         status_scores, level_orders = inputs.read("status_scores"), inputs.read("level_orders")
-        stamp = stamp_of(*flat, *vectors.values(), status_scores, level_orders)
+        content = stamp_of(*flat, *vectors.values(), status_scores, level_orders)
         hot = HotIds.of(flat.prospects)
         labelled = with_labels(merge_tables(flat, hot), status_scores)
-        return cls(labelled, merged_jobs(flat), vectors, level_orders, stamp, hot)
+        return cls(labelled, merged_jobs(flat), vectors, level_orders, content, hot, min_frequency)
+
+    @property
+    def stamp(self) -> str:
+        """What a workspace knows the encoders, tables and models of this corpus by."""
+        return stamp_of(self.content, self.min_frequency)
 
     @cached_property
     def applications(self) -> DataFrame:
@@ -60,23 +67,24 @@ def saved_encoders(workspace: Workspace) -> FeatureEncoders:
     return FeatureEncoders.load(workspace.spark, workspace.output(ENCODERS).folder())
 
 
-def fitted_encoders(workspace: Workspace, corpus: Corpus) -> FeatureEncoders:
-    """The saved encoders of this corpus, fitted on its training rows first if the workspace lacks them."""
+def ensure_encoders(workspace: Workspace, corpus: Corpus) -> None:
+    """Fit the encoders on the training rows and save them, unless those of this corpus are saved already."""
     output = workspace.output(ENCODERS)
     if not output.has_stamp(corpus.stamp):
+        train = of_split(corpus.applications, TRAIN)
         with output.replacing(corpus.stamp) as folder:
-            FeatureEncoders.fit(of_split(corpus.applications, TRAIN), corpus.vectors, corpus.level_orders).save(folder)
-    return saved_encoders(workspace)
+            FeatureEncoders.fit(train, corpus.vectors, corpus.level_orders, corpus.min_frequency).save(folder)
 
 
 def model_input(workspace: Workspace, corpus: Corpus) -> DataFrame:
     """Ids, split, label and features of every application, stored in one folder per split beside the feature names."""
 
     def build() -> DataFrame:
-        encoders = fitted_encoders(workspace, corpus)
+        encoders = saved_encoders(workspace)
         workspace.table(FEATURE_NAMES).write(encoders.catalog().orderBy("feature_index"))
         return encoders.transform(corpus.applications, corpus.vectors, [SPLIT, LABEL], corpus.hot)
 
+    ensure_encoders(workspace, corpus)
     return workspace.stage(MODEL_INPUT, corpus.stamp, build, partition_by=[SPLIT])
 
 
@@ -92,7 +100,7 @@ def serving_set(workspace: Workspace, corpus: Corpus) -> DataFrame:
         rows = with_vectors(of_split(corpus.applications, TEST).drop(SPLIT), corpus.vectors, corpus.hot)
         if lost := missing_columns(rows, MERGED_COLUMNS):
             raise ValueError(f"The serving set lacks the merged columns: {', '.join(lost)}")
-        fitted_encoders(workspace, corpus)
         return rows
 
+    ensure_encoders(workspace, corpus)
     return workspace.stage(SERVING_SET, corpus.stamp, build)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from shortlist.session import build_session
 from shortlist.sources.workspace import Workspace
 from tests.odd_tables import odd_tables
-from tests.support import data_folder, deliver, settings
+from tests.support import AS_ON_A_CLUSTER, data_folder, deliver, settings
 
 
 @pytest.fixture(scope="session")
@@ -26,14 +26,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: shuffled joins, and groups cut across several partitions."""
-    changes = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": 5,
-        "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
-    }
-    with settings(spark, changes):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield
 
 

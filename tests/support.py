@@ -24,6 +24,14 @@ from pyspark.sql.types import StructType
 from shortlist.sources.files import Files
 from shortlist.sources.schemas import SCHEMAS
 
+# These make small tables take the paths of large ones: shuffled joins, and groups cut across several partitions.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 5,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
+}
+
 
 def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"

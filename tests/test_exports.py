@@ -124,7 +124,7 @@ def test_refreshes_add_up_and_survive_a_stop(spark, odd, tmp_path, workspace):
     later = deliver(tmp_path / "later", **flat, export_files=delivered[40:])
     earlier = deliver(tmp_path / "earlier", **flat, export_files=delivered[:40])
     exports.refresh_merged_applications(spark, later, workspace.root)
-    with stop_at_write("merged"):
+    with stop_at_write("current_merged"):
         exports.refresh_merged_applications(spark, earlier, workspace.root)
     refreshed = exports.refresh_merged_applications(spark, earlier, workspace.root)
     assert_same_rows(refreshed, run_sql(exports_sql.REFRESHED_APPLICATIONS, odd))
