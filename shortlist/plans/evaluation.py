@@ -53,7 +53,7 @@ def write_evaluation(
     A dataset without items is reported in a warning and left out.
     """
     chosen = items.where(F.col("dataset").isin(*only)) if only else items
-    results = workspace.table(METRICS, "json").write(evaluate(chosen, RUN, JOB), stamp=stamp)
+    results = workspace.table(METRICS).write(evaluate(chosen, RUN, JOB), stamp=stamp, file_format="json")
     wanted = only or DATASETS
     found = results.where(F.col("dataset").isin(*wanted)).agg(F.collect_set("dataset")).first()[0]
     for dataset in wanted:

@@ -34,16 +34,16 @@ def logged_rows(feature_log: DataFrame, columns: Sequence[str], origin: str | No
 
 def ensure_profile(workspace: Workspace, feature_log: DataFrame, rebuild: bool = False) -> DataFrame:
     """The JSON profile of the logged training features. One that exists stays: a baseline that moves hides drift."""
-    table = workspace.table("baseline_profile", "json")
+    table = workspace.table("baseline_profile")
     if table.exists() and not rebuild:
         return table.read()
     training_rows = logged_rows(feature_log, LOGGED_FEATURES, TRAIN)
-    return table.write(drift.build_profile(drift.observations(training_rows, LOGGED_FEATURES)))
+    return table.write(drift.build_profile(drift.observations(training_rows, LOGGED_FEATURES)), file_format="json")
 
 
 def baseline_profile(workspace: Workspace, inputs: Inputs) -> DataFrame:
     """The profile built in this workspace or else the hand-kept one of the data folder; no rows if there is neither."""
-    built = workspace.table("baseline_profile", "json")
+    built = workspace.table("baseline_profile")
     return built.read() if built.exists() else inputs.read_or_empty("baseline_profile")
 
 
@@ -55,7 +55,7 @@ def publish_numerical_drift(workspace: Workspace, feature_log: DataFrame, profil
     if feature_log.where(F.col("origin") == PRODUCTION).isEmpty():
         log.warning("There is no production data yet; skipping the drift check.")
         return tests
-    return workspace.table("drift_p_values", "json").write(tests) if features else tests
+    return workspace.table("drift_p_values").write(tests, file_format="json") if features else tests
 
 
 def read_snapshot(workspace: Workspace) -> DataFrame:
@@ -80,11 +80,11 @@ def append_snapshot(workspace: Workspace, feature_log: DataFrame) -> None:
 
 def training_profile(workspace: Workspace) -> DataFrame:
     """The JSON profile of every feature in the training rows of the stored model input."""
-    table, stamp = workspace.table("training_profile", "json"), workspace.table(MODEL_INPUT).stamp()
+    table, stamp = workspace.table("training_profile"), workspace.table(MODEL_INPUT).stamp()
     if table.has_stamp(stamp):
         return table.read()
     observed = drift.vector_observations(read_model_input(workspace, TRAIN), workspace.table(FEATURE_NAMES).read())
-    return table.write(drift.build_profile(observed), stamp=stamp)
+    return table.write(drift.build_profile(observed), stamp=stamp, file_format="json")
 
 
 def model_feature_drift(workspace: Workspace, rows: DataFrame) -> DataFrame:

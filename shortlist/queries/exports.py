@@ -23,19 +23,32 @@ from shortlist.sources.inputs import Inputs
 from shortlist.sources.workspace import Workspace
 
 
-def ingest_applicants(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, work_dir: str | None, kind: str, from_json_lines: bool) -> DataFrame:
+    workspace = Workspace(spark, work_dir)
+    if from_json_lines:
+        return loading.load_from_json_lines(workspace, kind)
+    return loading.load_flat_table(workspace, read_exports(Inputs(spark, data_dir)), kind)
+
+
+def ingest_applicants(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, from_json_lines: bool = False
+) -> DataFrame:
     """Write the flat, cleaned candidate table from each candidate's last exported record."""
-    return loading.load_flat_table(Workspace(spark, work_dir), read_exports(Inputs(spark, data_dir)), APPLICANTS)
+    return _ingest(spark, data_dir, work_dir, APPLICANTS, from_json_lines)
 
 
-def ingest_vagas(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def ingest_vagas(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, from_json_lines: bool = False
+) -> DataFrame:
     """Write the flat, cleaned job table from each job's last exported record."""
-    return loading.load_flat_table(Workspace(spark, work_dir), read_exports(Inputs(spark, data_dir)), VAGAS)
+    return _ingest(spark, data_dir, work_dir, VAGAS, from_json_lines)
 
 
-def ingest_prospects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def ingest_prospects(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, from_json_lines: bool = False
+) -> DataFrame:
     """Write the flat application table, one row per entry of each job's last exported list."""
-    return loading.load_flat_table(Workspace(spark, work_dir), read_exports(Inputs(spark, data_dir)), PROSPECTS)
+    return _ingest(spark, data_dir, work_dir, PROSPECTS, from_json_lines)
 
 
 def export_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,9 @@ from shortlist.session import apply_defaults, task_count
 from shortlist.sources.files import Files
 from shortlist.sources.schemas import SCHEMAS
 
+# A stream works off a backlog in batches of this size, so that a stop loses no more than one of them.
+BATCH_BYTES = 64 * 2**30
+
 
 class FlatTables(NamedTuple):
     """Jobs, applications and candidates. Job ids and candidate ids are unique in their own tables."""
@@ -48,11 +51,9 @@ class Inputs:
         """A table under the schema that its files really have."""
         return self.spark.read.parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """A table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         path = self.path(name)
         files = Files(self.spark, path)
         if files.is_file(path) or not files.exists(path):

@@ -104,45 +104,43 @@ class Table(Output):
     # Reading pays for every change since the last full write, so this many are folded into a new one.
     MAX_CHANGES = 20
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        super().__init__(spark, path)
-        self.file_format = file_format
-
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), stamp: str | None = None) -> DataFrame:
+    def write(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), stamp: str | None = None, file_format: str = "parquet"
+    ) -> DataFrame:
         """Replace the table, and return it as read back."""
-        receipt = {"stamp": stamp, "schema": rows.schema.jsonValue(), "keys": []}
+        receipt = {"stamp": stamp, "format": file_format, "schema": rows.schema.jsonValue(), "keys": []}
         with self._publishing(_FULL, receipt) as (folder, _):
-            rows.write.format(self.file_format).partitionBy(*partition_by).save(folder)
+            rows.write.format(file_format).partitionBy(*partition_by).save(folder)
         return self.read()
 
     def append(self, rows: DataFrame, stamp: str | None = None) -> None:
-        self._change(rows.withColumn("_op", F.lit(_INSERT)), rows.schema, [], stamp)
+        self._change(rows.withColumn("_op", F.lit(_INSERT)), [], stamp)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], stamp: str | None = None) -> None:
         """Add rows that are unique by their non-null ``keys``, each in place of the stored row of its key."""
-        self._change(rows.withColumn("_op", F.lit(_UPSERT)), rows.schema, keys, stamp)
+        self._change(rows.withColumn("_op", F.lit(_UPSERT)), keys, stamp)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame, stamp: str | None = None) -> None:
         """Drop all stored rows of the distinct keys in ``groups``, and add ``rows`` in the same step."""
         cleared = groups.withColumn("_op", F.lit(_CLEAR))
         change = rows.withColumn("_op", F.lit(_INSERT)).unionByName(cleared, allowMissingColumns=True)
-        self._change(change, rows.schema, groups.columns, stamp)
+        self._change(change, groups.columns, stamp)
 
     def read(self) -> DataFrame:
+        """The last full write and the rows added since, without those that a later change hides."""
         receipt = self._receipt()
         schema = StructType.fromJson(receipt["schema"])
         base, *later = [f"{self.path}/{name}" for name in self._live()]
-        rows = self._scan(schema, [base]).select(*schema.names)
-        if not later:
-            return rows
-        tagged = StructType([*schema.fields]).add("_op", "string").add("_version", "long")
-        added = self._scan(tagged, later).where(F.col("_op") != _CLEAR).drop("_op")
-        rows = rows.withColumn("_version", F.lit(0)).unionByName(added)
-        if receipt["keys"]:
-            hiding = self._scan(tagged, later).where(F.col("_op") != _INSERT)
-            same_key = " AND ".join(f"stored.`{key}` = hiding.`{key}`" for key in receipt["keys"])
-            hidden = F.expr(f"{same_key} AND stored._version < hiding._version")
-            rows = rows.alias("stored").join(hiding.alias("hiding"), hidden, "left_anti")
+        rows = self.spark.read.load(base, receipt["format"], schema)
+        if later:
+            tagged = StructType([*schema.fields]).add("_op", "string").add("_version", "long")
+            changes = self.spark.read.load(later, receipt["format"], tagged)
+            rows = rows.withColumn("_version", F.lit(0)).unionByName(changes.where(F.col("_op") != _CLEAR).drop("_op"))
+            if receipt["keys"]:
+                hiding = changes.where(F.col("_op") != _INSERT).alias("hiding")
+                same_key = " AND ".join(f"stored.`{key}` = hiding.`{key}`" for key in receipt["keys"])
+                hidden = F.expr(f"{same_key} AND stored._version < hiding._version")
+                rows = rows.alias("stored").join(hiding, hidden, "left_anti")
         return rows.select(*schema.names)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
@@ -153,18 +151,17 @@ class Table(Output):
         """How many changes were written since the last full write."""
         return sum(_CHANGE in name for name in self._live())
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).format(self.file_format).load(folders)
-
-    def _change(self, change: DataFrame, schema: StructType, keys: Sequence[str], stamp: str | None) -> None:
+    def _change(self, change: DataFrame, keys: Sequence[str], stamp: str | None) -> None:
         if not self.exists():
             self.write(change.where(F.col("_op") != _CLEAR).drop("_op"), stamp=stamp)
         elif not self.has_stamp(stamp):
-            receipt = {"stamp": stamp, "schema": schema.jsonValue(), "keys": list(keys)}
-            with self._publishing(_CHANGE, receipt) as (folder, number):
-                change.withColumn("_version", F.lit(number).cast("long")).write.format(self.file_format).save(folder)
+            earlier = self._receipt()
+            if earlier["keys"] not in ([], list(keys)):
+                raise ValueError(f"{self.path} has changes by {earlier['keys']}; it cannot take one by {list(keys)}.")
+            with self._publishing(_CHANGE, {**earlier, "stamp": stamp, "keys": list(keys)}) as (folder, number):
+                change.withColumn("_version", F.lit(number).cast("long")).write.save(folder, earlier["format"])
             if keys and self.pending_changes() >= self.MAX_CHANGES:
-                self.write(self.read(), stamp=stamp)
+                self.write(self.read(), stamp=stamp, file_format=earlier["format"])
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

@@ -33,8 +33,8 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, file_format: str = "parquet") -> Table:
-        return Table(self.spark, self.path(name), file_format)
+    def table(self, name: str) -> Table:
+        return Table(self.spark, self.path(name))
 
     def document(self, name: str) -> Document:
         return Document(self.spark, self.path(name))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shortlist.plans import loading
 from shortlist.queries import applications, exports, exports_sql, streams
 from shortlist.sources.inputs import Inputs
+from tests.stated import STATEMENTS
 from tests.support import assert_same_rows, at, deliver, run_sql, stop_at_write, stored, tuples
 
 
@@ -101,6 +102,12 @@ def test_json_lines_keep_unknown_fields_and_types(spark, tmp_path, workspace):
     assert all("/kind=vagas/" in path for path in lines.inputFiles())
 
 
+def test_loading_from_json_lines_gives_the_same_tables(spark, odd, workspace):
+    exports.exports_to_json_lines(spark, odd, workspace.root)
+    for query in (exports.ingest_applicants, exports.ingest_vagas, exports.ingest_prospects):
+        assert_same_rows(query(spark, odd, workspace.root, from_json_lines=True), run_sql(STATEMENTS[query], odd))
+
+
 def test_a_missing_kind_of_export_is_named(spark, tmp_path):
     data = deliver(tmp_path, export_files=files("vagas", "{}"), status_scores=[])
     with pytest.raises(loading.MissingExports, match="applicants, prospects"):

@@ -5,6 +5,7 @@ import pytest
 from shortlist.plans.loading import LEDGER
 from shortlist.queries import exports, exports_sql, streams
 from shortlist.sources.inputs import Inputs
+from shortlist.sources.outputs import Table
 from shortlist.streaming import telemetry
 from shortlist.streaming.drift import LATEST_DRIFT, start_drift_monitor
 from tests.stated import STATEMENTS
@@ -64,6 +65,17 @@ def test_a_lowered_score_brings_back_a_candidate(spark, tmp_path, workspace):
     assert leaders([score(6, 0.0, 9), score(5, 0.0, 1)]) == [5, 4, 3, 2, 1]
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, odd, tmp_path, workspace, monkeypatch):
+    monkeypatch.setattr(Table, "MAX_CHANGES", 2)
+    requests = stored(odd, "api_requests")
+    for start in range(0, requests.num_rows, 170):
+        data = deliver(tmp_path, api_requests=requests[start : start + 170])
+    panel = telemetry.request_totals(Inputs(spark, data).stream("api_requests", batch_bytes=1))
+    panel.start(workspace).awaitTermination()
+    assert workspace.table(panel.name).stamp() == "request_totals-3"
+    assert_same_rows(panel.read(workspace), run_sql(STATEMENTS[streams.stream_request_counts], odd))
+
+
 def test_a_delay_limit_drops_only_what_comes_later(spark, tmp_path, workspace):
     for seconds in ([0, 10_000], [10_000, 9_990, 1]):
         route = {"http_method": "GET", "endpoint": "/"}
