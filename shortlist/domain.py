@@ -6,6 +6,9 @@ CANDIDATE = "codigo_candidato"
 PAIR = [JOB, CANDIDATE]
 LABEL = "target_rank"
 
+# A hash of a merged application's own values, which tells apart the rows of one pair.
+ROW_HASH = "row_hash"
+
 SPLIT = "split"
 TRAIN, VAL, TEST = "train", "val", "test"
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shortlist.domain import COMPONENTS, MISSING_NUMBER, PAIR, VECTOR_OWNERS
 from shortlist.models.onehot import fit_vocabulary, slot_counts, slot_names, with_indicators, with_slots
 from shortlist.models.pca import Axes, fit_application_axes, project
-from shortlist.operators.joins import UNSALTED, HotIds
+from shortlist.operators.joins import HotIds
 from shortlist.operators.preparation import (
     CATEGORY_FEATURES,
     LEVEL_LADDERS,
@@ -59,7 +59,7 @@ class FeatureEncoders:
         return feature_names(self.vocabulary, self.slots)
 
     def transform(
-        self, merged: DataFrame, vectors: Mapping[str, DataFrame], keep: Sequence[str] = (), hot: HotIds = UNSALTED
+        self, merged: DataFrame, vectors: Mapping[str, DataFrame], hot: HotIds, keep: Sequence[str] = ()
     ) -> DataFrame:
         """The ids, the untouched columns in ``keep``, and ``features``.
 

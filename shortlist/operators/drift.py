@@ -96,7 +96,7 @@ def build_profile(observed: DataFrame) -> DataFrame:
         .selectExpr("feature", f"'{NUMERICAL}' AS kind", "mean", "std")
     )
     categorical = (
-        counts.join(numerical, "feature", "left_anti")
+        attach(counts, numerical.select("feature"), ["feature"], "left_anti")
         .groupBy("feature", category("value").alias("category"))
         .agg(F.sum("n").alias("n"))
         .groupBy("feature")

@@ -3,67 +3,74 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.domain import PAIR
-from shortlist.session import task_count
+from shortlist.domain import PAIR, ROW_HASH
+from shortlist.session import fits_a_broadcast, pin, task_count
+
+# A table of a few figures per key is broadcast up to this many rows.
+BROADCAST_ROWS = 100_000
 
 # Salts land on tasks by hash, so they come out even only if there are several for each share of the work.
 _SALTS_PER_QUARTER = 4
 
 
-@dataclass(frozen=True)
 class HotIds:
-    """The jobs and candidates with the most applications, and over how many tasks each is spread when joined.
+    """Joins applications to their jobs or candidates, spreading the ids that have the most of them over many tasks.
 
     Adaptive execution splits a hot key by the bytes that go into a join. Applications go in narrow and come out with
     kilobytes of text or vectors each, so by that measure a task looks small long after it has become the slowest.
+
+    The ids are counted once, and only when a join needs a shuffle. At most ``most`` ids are salted, none with fewer
+    than ``min_rows`` rows.
     """
 
-    ids: Mapping[str, Sequence[int]] = field(default_factory=dict)
-    salts: int = 1
+    def __init__(self, applications: DataFrame, min_rows: int = 10_000, most: int = 1000):
+        self.applications, self.min_rows, self.most = applications, min_rows, most
 
-    @classmethod
-    def of(cls, applications: DataFrame, min_rows: int = 10_000, most: int = 1000) -> HotIds:
-        """Find, among the ``most`` frequent ids, those that would fill over a quarter of an evenly loaded task."""
-        ids = applications.unpivot([], PAIR, "column", "id")
+    @cached_property
+    def salts(self) -> dict[str, dict[int, int]]:
+        """For each id column, the ids that would fill over a quarter of an even task, and the salts that each needs."""
+        ids = self.applications.unpivot([], PAIR, "column", "id").dropna()
         counts = ids.groupingSets([["column", "id"], []], "column", "id").agg(F.count("*").alias("n"))
-        frequent = counts.where(F.col("n") >= min_rows).orderBy(F.desc("n")).take(most + 1)
-        if len(frequent) < 2:
-            return cls()
-        everything, *frequent = frequent
-        quarter = everything.n / len(PAIR) / task_count(applications.sparkSession) / 4
-        hot = [row for row in frequent if row.n > quarter and row.id is not None]
-        salts = math.ceil(_SALTS_PER_QUARTER * frequent[0].n / quarter)
-        return cls({key: [row.id for row in hot if row.column == key] for key in PAIR}, salts)
-
-    def join(self, applications: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        frequent = counts.where(F.col("n") >= self.min_rows).orderBy(F.desc("n")).take(self.most + 1)
+        # The largest count is that of all ids together.
+        quarter = max((row.n for row in frequent), default=0) / len(PAIR) / task_count(ids.sparkSession) / 4
+        hot = [row for row in frequent if row.n > quarter]
+        return {
+            key: {row.id: math.ceil(_SALTS_PER_QUARTER * row.n / quarter) for row in hot if row.column == key}
+            for key in PAIR
+        }
+
+    def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """An inner or left join to a table that is unique by ``key``, whose hot rows are copied once per salt."""
-        if not self.ids.get(key):
-            return applications.join(table, key, how)
-        salts = F.when(F.col(key).isin(*self.ids[key]), self.salts).otherwise(1)
-        salted = applications.withColumn("_salt", F.pmod(F.xxhash64(*PAIR), salts).cast("int"))
+        if fits_a_broadcast(table) or not (hot := self.salts[key]):
+            return rows.join(table, key, how)
+        needed = ", ".join(f"{hot_id}L, {count}" for hot_id, count in hot.items())
+        salts = F.when(F.col(key).isin(*hot), F.expr(f"map({needed})[{key}]")).otherwise(1)
+        identity = F.col(ROW_HASH) if ROW_HASH in rows.columns else F.xxhash64(*PAIR)
+        salted = rows.withColumn("_salt", F.pmod(identity, salts).cast("int"))
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-# For joins whose rows stay narrow, where adaptive execution is enough.
-UNSALTED = HotIds()
+def measured(summary: DataFrame) -> DataFrame:
+    """Compute a narrow table now, and mark it for broadcast if it turns out small.
+
+    Left to adaptive execution, the other side would be shuffled first, by what may be a handful of keys, and then be
+    read by as few tasks. A large table is shuffled afresh, which lets adaptive execution split the hot keys.
+    """
+    pinned = pin(summary)
+    return F.broadcast(pinned) if pinned.count() <= BROADCAST_ROWS else pinned
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a per-key ``summary`` back to the rows, however unevenly they are spread over the keys.
-
-    Adaptive execution measures the summary and broadcasts it if it is small. If it isn't, it splits the hot keys of
-    ``rows``, but only where both sides come straight from a shuffle. A summary that was just grouped by ``keys`` would
-    skip its shuffle and so forbid the split; rebalancing it prevents that.
-    """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    """Join a per-key ``summary`` back to the rows, however unevenly they are spread over the keys."""
+    return rows.join(measured(summary), list(keys), how)
 
 
 def look_up(rows: DataFrame, column: str, table: DataFrame, default: object, into: str | None = None) -> DataFrame:
@@ -78,7 +85,7 @@ def look_up(rows: DataFrame, column: str, table: DataFrame, default: object, int
 
 def overlay(stored: DataFrame, replaced: DataFrame, rows: DataFrame) -> DataFrame:
     """``stored`` without the keys in ``replaced``, together with ``rows``."""
-    return attach(stored, replaced, replaced.columns, "left_anti").unionByName(rows)
+    return stored.join(replaced, replaced.columns, "left_anti").unionByName(rows)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.domain import CANDIDATE, JOB, LABEL, PAIR, VECTOR_OWNERS
+from shortlist.domain import CANDIDATE, JOB, LABEL, PAIR, ROW_HASH, VECTOR_OWNERS
 from shortlist.functions.text import word_flag
-from shortlist.operators.joins import UNSALTED, HotIds, look_up
+from shortlist.operators.joins import HotIds, look_up
 from shortlist.sources.inputs import FlatTables
 
 # The merged columns, each with its name in the flat table it comes from.
@@ -52,9 +52,7 @@ def _renamed(columns: Mapping[str, str]) -> list[str]:
     return [f"{source} AS {name}" for name, source in columns.items()]
 
 
-def _with_both_sides(
-    applications: DataFrame, flat: FlatTables, hot: HotIds = UNSALTED, extras: Sequence[str] = ()
-) -> DataFrame:
+def _with_both_sides(applications: DataFrame, flat: FlatTables, hot: HotIds, extras: Sequence[str] = ()) -> DataFrame:
     """Join applications to their jobs and then to their candidates, so that no CV is shuffled more than once."""
     jobs = flat.vagas.withColumn("vaga_sap", word_flag("vaga_sap", "sim"))
     jobs = jobs.selectExpr(*_renamed(FROM_JOBS), *[name for name in extras if name in jobs.columns])
@@ -64,32 +62,27 @@ def _with_both_sides(
     return hot.join(hot.join(applications, jobs, JOB), candidates, CANDIDATE)
 
 
-def merge_tables(flat: FlatTables, hot: HotIds = UNSALTED, extras: Sequence[str] = ()) -> DataFrame:
-    """The distinct applications whose job and candidate are stored: ``MERGED_COLUMNS`` and the candidate id.
+def merge_tables(flat: FlatTables, hot: HotIds | None = None, extras: Sequence[str] = ()) -> DataFrame:
+    """The distinct applications whose job and candidate are stored: ``MERGED_COLUMNS``, candidate id and row hash.
 
     Jobs and candidates are unique, so only applications can repeat. They are made distinct before the joins, and the
     long texts never pass through an aggregation. ``extras`` names further columns of either side to carry along.
-    Callers that keep the long texts pass the ``hot`` ids, which are then salted.
+    Callers with more joins to make pass ``hot``, so that the ids are counted only once.
     """
-    applications = flat.prospects.select(*FROM_PROSPECTS.values()).distinct()
-    merged = _with_both_sides(applications.selectExpr(*PAIR, *_renamed(FROM_PROSPECTS)), flat, hot, extras)
-    return merged.select(*MERGED_COLUMNS, CANDIDATE, *extras)
-
-
-def merge_in_full(flat: FlatTables, extras: Sequence[str] = ()) -> DataFrame:
-    """The merged table for writing with all of its columns: a pass over the ids first finds those to salt."""
-    return merge_tables(flat, HotIds.of(flat.prospects), extras)
+    own = flat.prospects.select(*FROM_PROSPECTS.values()).distinct()
+    applications = own.selectExpr(*PAIR, *_renamed(FROM_PROSPECTS), f"xxhash64(*) AS {ROW_HASH}")
+    merged = _with_both_sides(applications, flat, hot or HotIds(flat.prospects), extras)
+    return merged.select(*MERGED_COLUMNS, CANDIDATE, ROW_HASH, *extras)
 
 
-def matched_pairs(flat: FlatTables) -> DataFrame:
+def matched_pairs(flat: FlatTables, hot: HotIds | None = None) -> DataFrame:
     """Each stored job and candidate that share an application, once, with the merged columns of both."""
-    return _with_both_sides(flat.prospects.select(*PAIR).distinct(), flat)
+    return _with_both_sides(flat.prospects.select(*PAIR).distinct(), flat, hot or HotIds(flat.prospects))
 
 
-def merged_jobs(flat: FlatTables) -> DataFrame:
+def merged_jobs(flat: FlatTables, hot: HotIds | None = None) -> DataFrame:
     """The distinct job ids of the merged table, found from the id columns alone."""
-    applied = flat.prospects.select(*PAIR).join(flat.applicants, CANDIDATE, "left_semi")
-    return applied.select(JOB).distinct().join(flat.vagas.select(JOB), JOB)
+    return matched_pairs(flat, hot).select(JOB).distinct()
 
 
 def with_labels(
@@ -99,7 +92,7 @@ def with_labels(
     return look_up(rows, status, status_scores.select("situacao", "relevance"), default=0, into=label)
 
 
-def with_vectors(rows: DataFrame, vectors: Mapping[str, DataFrame], hot: HotIds = UNSALTED) -> DataFrame:
+def with_vectors(rows: DataFrame, vectors: Mapping[str, DataFrame], hot: HotIds) -> DataFrame:
     """Add the columns of the per-candidate and per-job tables in ``vectors``; null where they have no row."""
     for name, table in vectors.items():
         rows = hot.join(rows, table, VECTOR_OWNERS[name], "left")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shortlist.domain import LABEL, SPLIT, TEST, TRAIN
 from shortlist.models.encoders import FeatureEncoders
 from shortlist.models.onehot import MIN_FREQUENCY
-from shortlist.operators.joins import UNSALTED, HotIds
+from shortlist.operators.joins import HotIds
 from shortlist.operators.merge import MERGED_COLUMNS, merge_tables, merged_jobs, with_labels, with_vectors
 from shortlist.operators.quality import missing_columns
 from shortlist.operators.splits import fit_split, of_split
@@ -21,9 +21,10 @@ from shortlist.sources.workspace import Workspace, stamp_of
 ENCODERS, MODEL_INPUT, FEATURE_NAMES, SERVING_SET = "encoders", "model_input", "feature_names", "serving_set"
 
 
-def split_applications(flat: FlatTables, hot: HotIds = UNSALTED) -> DataFrame:
+def split_applications(flat: FlatTables, hot: HotIds | None = None) -> DataFrame:
     """The merged table with each row's split."""
-    return fit_split(merged_jobs(flat)).assign(merge_tables(flat, hot))
+    hot = hot or HotIds(flat.prospects)
+    return fit_split(merged_jobs(flat, hot)).assign(merge_tables(flat, hot))
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Corpus:
     vectors: Mapping[str, DataFrame]
     level_orders: DataFrame
     content: str
-    hot: HotIds = UNSALTED
+    hot: HotIds
     min_frequency: int = MIN_FREQUENCY
 
     @classmethod
@@ -48,9 +49,9 @@ class Corpus:
         flat, vectors = inputs.flat(), inputs.vectors()
         status_scores, level_orders = inputs.read("status_scores"), inputs.read("level_orders")
         content = stamp_of(*flat, *vectors.values(), status_scores, level_orders)
-        hot = HotIds.of(flat.prospects)
+        hot = HotIds(flat.prospects)
         labelled = with_labels(merge_tables(flat, hot), status_scores)
-        return cls(labelled, merged_jobs(flat), vectors, level_orders, content, hot, min_frequency)
+        return cls(labelled, merged_jobs(flat, hot), vectors, level_orders, content, hot, min_frequency)
 
     @property
     def stamp(self) -> str:
@@ -82,7 +83,7 @@ def model_input(workspace: Workspace, corpus: Corpus) -> DataFrame:
     def build() -> DataFrame:
         encoders = saved_encoders(workspace)
         workspace.table(FEATURE_NAMES).write(encoders.catalog().orderBy("feature_index"))
-        return encoders.transform(corpus.applications, corpus.vectors, [SPLIT, LABEL], corpus.hot)
+        return encoders.transform(corpus.applications, corpus.vectors, corpus.hot, keep=[SPLIT, LABEL])
 
     ensure_encoders(workspace, corpus)
     return workspace.stage(MODEL_INPUT, corpus.stamp, build, partition_by=[SPLIT])

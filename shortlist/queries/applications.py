@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from shortlist.domain import CANDIDATE, JOB, LABEL, PAIR, SEED, SPLIT, TRAIN, VAL
 from shortlist.models.sentence_encoder import onnx_sentence_encoder
 from shortlist.operators.embedding import HASHING_ENCODER, TEXT_AND_VECTOR_COLUMNS, Encoder, embed_entities
-from shortlist.operators.joins import HotIds
-from shortlist.operators.merge import MERGED_COLUMNS, matched_pairs, merge_in_full, merge_tables, with_labels
+from shortlist.operators.merge import MERGED_COLUMNS, matched_pairs, merge_tables, with_labels
 from shortlist.operators.ordering import repeatable_sample
 from shortlist.operators.pairs import sample_partners
 from shortlist.operators.splits import of_split, split_overlap, stable_split, with_job_facts, with_training_weights
@@ -21,21 +20,21 @@ from shortlist.sources.inputs import Inputs
 from shortlist.sources.workspace import Workspace
 
 
-def labelled_splits(inputs: Inputs) -> DataFrame:
+def _labelled_splits(inputs: Inputs) -> DataFrame:
     """The ids, split and label of every merged application."""
     return with_labels(split_applications(inputs.flat()), inputs.read("status_scores")).select(*PAIR, SPLIT, LABEL)
 
 
 def merge_applications(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the wide table of distinct applications with their jobs and candidates."""
-    merged = merge_in_full(Inputs(spark, data_dir).flat())
+    merged = merge_tables(Inputs(spark, data_dir).flat())
     return Workspace(spark, work_dir).table("merged").write(merged).select(MERGED_COLUMNS)
 
 
 def label_applications(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the merged applications with the relevance, from 0 to 5, of the status that each has reached."""
     inputs = Inputs(spark, data_dir)
-    merged, status_scores = merge_in_full(inputs.flat()), inputs.read("status_scores")
+    merged, status_scores = merge_tables(inputs.flat()), inputs.read("status_scores")
     labelled = dataset.write_labelled(Workspace(spark, work_dir), "labelled", merged, status_scores)
     return labelled.select(*PAIR, "situacao_candidato", LABEL)
 
@@ -80,8 +79,7 @@ def backfill_cv_vectors(
 
 def split_by_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Split jobs exactly 80/10/10, write each split's applications to its own folder, and count them by job."""
-    flat = Inputs(spark, data_dir).flat()
-    applications = split_applications(flat, HotIds.of(flat.prospects))
+    applications = split_applications(Inputs(spark, data_dir).flat())
     written = Workspace(spark, work_dir).table("splits").write(applications, partition_by=[SPLIT])
     return written.groupBy(JOB, SPLIT).agg(F.count("*").alias("applications"))
 
@@ -100,17 +98,17 @@ def split_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the labels are distributed in each split."""
-    return label_shares(labelled_splits(Inputs(spark, data_dir)), [SPLIT], LABEL)
+    return label_shares(_labelled_splits(Inputs(spark, data_dir)), [SPLIT], LABEL)
 
 
 def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight training rows so that neither large jobs nor common labels dominate a ranker."""
-    return with_training_weights(of_split(labelled_splits(Inputs(spark, data_dir)), TRAIN).drop(SPLIT))
+    return with_training_weights(of_split(_labelled_splits(Inputs(spark, data_dir)), TRAIN).drop(SPLIT))
 
 
 def final_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite training and validation rows, and say of each job how large it is and whether it can teach a ranker."""
-    return with_job_facts(of_split(labelled_splits(Inputs(spark, data_dir)), TRAIN, VAL))
+    return with_job_facts(of_split(_labelled_splits(Inputs(spark, data_dir)), TRAIN, VAL))
 
 
 def sample_rank_pairs(spark: SparkSession, data_dir: str, partners: int = 10) -> DataFrame:

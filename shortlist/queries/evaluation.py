@@ -79,7 +79,7 @@ def rank_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lambda_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each item's LambdaRank gradient for NDCG@5 from its logged score."""
-    items = pairs.with_best_gain(_items(spark, data_dir), GROUP)
+    items = pairs.with_best_gain(pin(_items(spark, data_dir)), GROUP)
     ranked = pin(positions(items, GROUP, [F.desc("score"), "score_id"]))
     gradients = pairs.rank_gradients(ranked.select(items.columns), GROUP, "score_id")
     return gradients.join(ranked.select("score_id", "rank"), "score_id").selectExpr(

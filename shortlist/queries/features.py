@@ -11,6 +11,7 @@ from shortlist.functions.text import clean_area
 from shortlist.models.encoders import feature_names, feature_width
 from shortlist.models.onehot import fit_vocabulary, slot_counts, with_slots
 from shortlist.models.scaling import fit_scales, standardise
+from shortlist.operators.joins import measured
 from shortlist.operators.merge import matched_pairs, merge_tables
 from shortlist.operators.preparation import (
     CATEGORY_FEATURES,
@@ -87,7 +88,7 @@ def onehot_vocabulary(spark: SparkSession, data_dir: str, work_dir: str | None =
 def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every application its three one-hot slots; a category that training never saw gets none."""
     categories = pin(_categories(Inputs(spark, data_dir)))
-    return with_slots(categories, pin(_vocabulary(categories)), CATEGORY_FEATURES).selectExpr(
+    return with_slots(categories, measured(_vocabulary(categories)), CATEGORY_FEATURES).selectExpr(
         *PAIR, SPLIT, "cliente_slot", "recrutador_slot", "vaga_areas_atuacao_clean_slot AS area_slot"
     )
 
@@ -109,7 +110,7 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_input_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the shape and sparsity of each split's feature matrix, counting all vector coordinates as non-zero."""
     rows = pin(_prepared(Inputs(spark, data_dir)).select(JOB, SPLIT, *_NUMERIC_FEATURES, *CATEGORY_FEATURES))
-    vocabulary = pin(_vocabulary(rows))
+    vocabulary = measured(_vocabulary(rows))
     filled = [f"{name} != 0" for name in _NUMERIC_FEATURES] + [f"{name}_slot IS NOT NULL" for name in CATEGORY_FEATURES]
     per_row = " + ".join([*(f"int({test})" for test in filled), str(len(VECTOR_OWNERS) * COMPONENTS)])
     return (

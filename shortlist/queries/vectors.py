@@ -20,11 +20,10 @@ from shortlist.domain import (
 from shortlist.functions.vectors import cosine, is_usable, vector_columns
 from shortlist.models.pca import Axes, fit_application_axes, project
 from shortlist.operators.joins import HotIds
-from shortlist.operators.merge import matched_pairs, with_vectors
+from shortlist.operators.merge import matched_pairs, with_labels, with_vectors
 from shortlist.operators.metrics import mean_ndcg
 from shortlist.operators.splits import of_split
 from shortlist.plans.features import split_applications
-from shortlist.queries.applications import labelled_splits
 from shortlist.session import pin
 from shortlist.sources.inputs import Inputs, small_table
 from shortlist.sources.workspace import Workspace
@@ -34,9 +33,8 @@ def _training_axes(inputs: Inputs) -> dict[str, Axes]:
     return fit_application_axes(pin(of_split(split_applications(inputs.flat()), TRAIN).select(*PAIR)), inputs.vectors())
 
 
-def _with_cosine(rows: DataFrame, inputs: Inputs) -> DataFrame:
-    embedded = with_vectors(rows, inputs.vectors(), HotIds.of(inputs.read("prospects")))
-    return embedded.select(*rows.columns, cosine("emb_cv", "emb_vaga").alias("cosine"))
+def _with_cosine(rows: DataFrame, inputs: Inputs, hot: HotIds) -> DataFrame:
+    return with_vectors(rows, inputs.vectors(), hot).withColumn("cosine", cosine("emb_cv", "emb_vaga"))
 
 
 def pca_fit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -77,7 +75,8 @@ def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, table in inputs.vectors().items()
     }
-    return with_vectors(matched_pairs(inputs.flat()), reduced, HotIds.of(inputs.read("prospects"))).selectExpr(
+    hot = HotIds(inputs.read("prospects"))
+    return with_vectors(matched_pairs(inputs.flat(), hot), reduced, hot).selectExpr(
         *PAIR,
         "emb_cv_usable IS TRUE AS cv_usable",
         "emb_vaga_usable IS TRUE AS vaga_usable",
@@ -94,14 +93,17 @@ def cv_vector_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_job_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the cosine similarity between each candidate's CV vector and the job's vector."""
     inputs = Inputs(spark, data_dir)
-    return _with_cosine(matched_pairs(inputs.flat()).select(*PAIR), inputs)
+    hot = HotIds(inputs.read("prospects"))
+    return _with_cosine(matched_pairs(inputs.flat(), hot), inputs, hot).select(*PAIR, "cosine")
 
 
 def cosine_baseline_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate ranking by similarity alone, and not ranking at all: the two baselines that a model has to beat."""
     inputs = Inputs(spark, data_dir)
+    hot = HotIds(inputs.read("prospects"))
+    labelled = with_labels(split_applications(inputs.flat(), hot), inputs.read("status_scores"))
     similarity = f"coalesce(round(cosine, 6), {MISSING_NUMBER})"
-    items = _with_cosine(labelled_splits(inputs), inputs).selectExpr(
+    items = _with_cosine(labelled, inputs, hot).selectExpr(
         SPLIT, JOB, f"{LABEL} AS label", f"stack(2, true, {similarity}, false, 0D) AS (by_cosine, score)"
     )
     return (

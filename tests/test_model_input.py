@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shortlist.domain import LABEL, PAIR, SPLIT, TEST, VECTOR_OWNERS
 from shortlist.models.pca import fit_axes
+from shortlist.operators.joins import HotIds
 from shortlist.operators.preparation import LEVEL_LADDERS, PLAIN_FEATURES
 from shortlist.plans.features import FEATURE_NAMES, SERVING_SET, read_model_input, saved_encoders
 from shortlist.queries import features, features_sql, vectors
@@ -94,7 +95,8 @@ def test_feature_vectors_hold_their_parts_in_order(spark, odd, built):
 def test_saved_encoders_give_the_serving_set_the_same_features(spark, odd, built):
     workspace, rows = built
     features.export_serving_set(spark, odd, workspace.root)
-    again = saved_encoders(workspace).transform(workspace.table(SERVING_SET).read(), {})
+    served = workspace.table(SERVING_SET).read()
+    again = saved_encoders(workspace).transform(served, {}, HotIds(served))
     dense = again.withColumn("features", vector_to_array(F.col("features")))
     assert_same_rows(dense, rows.where("split = 'test'").select(dense.columns))
 

@@ -58,20 +58,36 @@ def test_top_n_cuts_groups_before_the_shuffle_and_long_lists_are_exact(spark, sk
 
 
 def test_a_hot_job_is_spread_over_the_tasks_of_a_join(spark, skewed, as_on_a_cluster):
-    hot = HotIds.of(skewed)
-    assert hot.ids == {JOB: [0], CANDIDATE: []}
     with settings(spark, {"spark.sql.shuffle.partitions": 30}):
-        assert largest_task_share(hot.join(skewed, spark.range(3000).toDF(JOB), JOB)) < 0.12
+        assert largest_task_share(HotIds(skewed).join(skewed, spark.range(3000).toDF(JOB), JOB)) < 0.12
+
+
+def test_the_differing_rows_of_one_pair_are_spread_too(spark, odd, as_on_a_cluster):
+    flat = Inputs(spark, odd).flat()
+    comments = spark.range(12_000).selectExpr(f"1L AS {JOB}", f"1L AS {CANDIDATE}", "string(id) AS comentario")
+    crowded = flat._replace(prospects=flat.prospects.unionByName(comments, allowMissingColumns=True))
+    assert largest_task_share(merge_tables(crowded)) < 0.4
 
 
 def test_salting_changes_no_row(spark, odd, as_on_a_cluster):
     flat, vectors = Inputs(spark, odd).flat(), Inputs(spark, odd).vectors()
-    hot = HotIds.of(flat.prospects, min_rows=100)
-    assert hot.ids == {JOB: [HOT_JOB], CANDIDATE: [HOT_CANDIDATE]}
-    assert_same_rows(with_vectors(merge_tables(flat, hot), vectors, hot), with_vectors(merge_tables(flat), vectors))
+    salted, plain = HotIds(flat.prospects, min_rows=100), HotIds(flat.prospects)
+    assert [list(ids) for ids in salted.salts.values()] == [[HOT_JOB], [HOT_CANDIDATE]]
+    assert plain.salts == {JOB: {}, CANDIDATE: {}}
+    assert_same_rows(*(with_vectors(merge_tables(flat, hot), vectors, hot) for hot in (salted, plain)))
+
+
+def test_ids_are_not_counted_for_tables_that_are_broadcast(spark, tiny):
+    flat = Inputs(spark, tiny).flat()
+    assert "SortMergeJoin" not in final_plan(merge_tables(flat, HotIds(applications=None)))
+
+
+def test_a_small_summary_is_joined_back_without_shuffling_the_rows(skewed):
+    plan = final_plan(attach(skewed, skewed.groupBy(JOB).count(), [JOB]))
+    assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
 
 
-def test_a_summary_joined_back_leaves_the_hot_key_splittable(spark, skewed, as_on_a_cluster):
+def test_a_large_summary_leaves_the_hot_key_splittable(spark, skewed, as_on_a_cluster):
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
