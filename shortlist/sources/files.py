@@ -20,6 +20,17 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self.exists(path) and self._system.getFileStatus(self._path(path)).isFile()
 
+    def qualified(self, path: str) -> str:
+        """The path with the scheme and authority that Spark would give it."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
+    def scratch(self, parent: str) -> str:
+        """Make a new folder under ``parent``, which is removed again when this application ends."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it doesn't exist."""
         if not self.exists(folder):
