@@ -61,15 +61,19 @@ def eight_byte_reads(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
 
-def word_edges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of bytes other than ASCII white space start and end. None crosses a bound."""
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
+def run_edges(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of marked units start and end. None crosses a bound."""
+    inside = np.concatenate([[False], marked, [False]])
     border = inside[1:] != inside[:-1]
     border[bounds] = True
     return np.flatnonzero(border & inside[1:]), np.flatnonzero(border & inside[:-1])
 
 
+def word_edges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of bytes other than ASCII white space start and end."""
+    return run_edges((data != 32) & ((data < 9) | (data > 13)), bounds)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the bounds of the texts among them."""
     data, bounds = flat_bytes(texts)

@@ -66,3 +66,8 @@ def byte_slices(text: Column, spans: Column) -> Column:
 def blank_separated_words(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+
+
+def digest(content: Column) -> Column:
+    """The first 128 bits of the SHA-256, which stand in for a text wherever texts are only told apart."""
+    return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
