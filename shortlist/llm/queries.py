@@ -5,13 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortlist.llm.copied_passages import remove_copied_passages
 from shortlist.llm.decontamination import find_contamination
+from shortlist.llm.extraction import extract_main_text
+from shortlist.llm.frames import scratch_folder
+from shortlist.llm.jaccard_join import near_duplicate_classes
 from shortlist.llm.license_scan import scan_licenses
 from shortlist.llm.license_templates import COMMON_NAMES, TEMPLATES
+from shortlist.llm.packing import pack, tokenized_pieces
 from shortlist.llm.quality import LINE_RULES, apply_quality_rules
+from shortlist.llm.repeated_bytes import remove_repeated_bytes
 from shortlist.llm.secret_scan import EXAMPLE, GENERIC_RULES, LIVE, scan_secrets
+from shortlist.llm.token_files import read_token_files, write_token_files
+from shortlist.llm.tokens import default_tokenizer_path
 from shortlist.sources.inputs import Inputs, spread
 
+END_ID = 2
+SEQUENCE_TOKENS = 1024
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+FILE_TOKENIZER = "word_bpe_49k.json"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Inputs(spark, data_dir).read_as_stored(name)
@@ -90,3 +103,57 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to strings of 200 bytes that the corpus holds twice, and a digest of the rest."""
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "document.doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def copied_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to 13-word passages of earlier documents, and a digest of the rest."""
+    return remove_copied_passages(read_documents(spark, data_dir)).select(
+        "document.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a Jaccard similarity of 0.8 over five-word shingles."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_main_text(spread(read_table(spark, data_dir, "pages")))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def packing_report(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """The sequence and offset of every piece of every document, for sequences of 1024 tokens."""
+    return packing_layout(read_documents(spark, data_dir), tokenizer_path)
+
+
+def packing_layout(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The packing of ``docs``, with a checksum in place of each piece's ids."""
+    tokenizer_path = tokenizer_path or default_tokenizer_path(PACKING_TOKENIZER)
+    pieces = tokenized_pieces(docs, tokenizer_path, END_ID, SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def token_file_report(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Write all documents as token files, and report every document as read back from them.
+
+    Without a ``folder``, the files last only as long as the application.
+    """
+    folder = folder or scratch_folder(spark)
+    tokenizer_path = tokenizer_path or default_tokenizer_path(FILE_TOKENIZER)
+    write_token_files(read_documents(spark, data_dir), folder, tokenizer_path, END_ID)
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
