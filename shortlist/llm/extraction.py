@@ -7,6 +7,7 @@ itself in the markup needs no count, which also covers rotating adverts, comment
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from shortlist.llm.arrays import slices
 from shortlist.llm.frames import lookup, row_key, stage, text_or_empty
 from shortlist.llm.main_text import Article
 
+MAX_BROADCAST_SUBTREES = 500_000
+
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -29,7 +32,7 @@ class Recurrence(NamedTuple):
     share: float
 
     def reached(self) -> Column:
-        return F.col("pages") >= F.greatest(F.lit(self.pages), self.share * F.col("host_pages"))
+        return F.col("pages") >= F.greatest(F.lit(self.pages), self.share * F.col("site_pages"))
 
 
 def extract_main_text(
@@ -47,33 +50,53 @@ def extract_main_text(
     html = F.make_valid_utf8(text_or_empty("html")).alias("html")
     keyed = pages.select(row_key("page_id", "html").alias("key"), F.col("url").cast("string"), html)
     keyed = keyed.withColumn("host", F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1))
-    templates = _templates(keyed.where(F.col("host") != "").drop("url"), unmarked, in_article)
+    hashed = stage(_hash_subtrees(keyed.where(F.col("host") != "").drop("url")))
+    templates = _templates(hashed, unmarked, in_article)
+
+    # Templates grow with the hosts, not the pages, so they mostly fit a broadcast and no page has to be shuffled.
+    by_site = defaultdict(set)
+    if templates.count() <= MAX_BROADCAST_SUBTREES:
+        for site, subtree in templates.select("site", "subtree").collect():
+            by_site[site].add(subtree)
+        keyed = keyed.withColumn("own", F.array().cast("array<long>"))
+    else:
+        deleted = lookup(_held_subtrees(hashed), templates.select("site_subtree"), "site_subtree", sizes=templates)
+        per_page = stage(deleted.groupBy("key", "host").agg(F.collect_set("subtree").alias("own")))
+        keyed = keyed.join(per_page.hint("shuffle_hash"), ["key", "host"], "left")
+    shared = pages.sparkSession.sparkContext.broadcast(dict(by_site))
+
+    def render(html: str, host: str, own: list[int] | None) -> str:
+        article = Article(html)
+        return article.text(set(own) if own else shared.value.get(_site(host, article), ()))
 
     def render_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "html")):
-            pairs = zip(part["html"].to_pylist(), part["template"].to_pylist())
-            texts = pa.array([Article(html).text(set(template or ())) for html, template in pairs], pa.string())
-            yield part.select(["page_id", "url"]).append_column("text", texts)
+            texts = map(render, *(part[name].to_pylist() for name in ("html", "host", "own")))
+            yield part.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    joined = keyed.join(templates, ["key", "host"], "left")
-    rows = joined.select(F.col("key.id").alias("page_id"), "url", "html", "template")
+    rows = keyed.select(F.col("key.id").alias("page_id"), "url", "html", "host", "own")
     return rows.mapInArrow(render_pages, "page_id long, url string, text string")
 
 
-def _templates(keyed: DataFrame, unmarked: Recurrence, in_article: Recurrence) -> DataFrame:
-    """For each page that has any, the hashes of its own ``template`` subtrees."""
-    hashed = stage(_hash_subtrees(keyed))
-    held = hashed.select("*", F.explode("subtrees").alias("subtree")).drop("subtrees")
-    held = held.withColumn("site_subtree", F.xxhash64("host", "subtree"))
+def _site(host: str, article: Article) -> int:
+    """A host's pages that mark their article and those that don't have different layouts, and are counted apart."""
+    return xxh3_64_intdigest(f"{host} {article.is_marked}".encode()) >> 1
+
+
+def _held_subtrees(hashed: DataFrame) -> DataFrame:
+    held = hashed.withColumn("subtree", F.explode("subtrees")).drop("subtrees")
+    return held.withColumn("site_subtree", F.xxhash64("site", "subtree"))
+
+
+def _templates(hashed: DataFrame, unmarked: Recurrence, in_article: Recurrence) -> DataFrame:
+    """Each ``subtree`` that is part of the template of a ``site``, and the ``n`` rows that hold it."""
     different = F.count_distinct("content")
-    hosts = hashed.groupBy("host").agg(different.alias("host_pages"))
-    counted = held.groupBy("host", "site_subtree").agg(F.count("*").alias("n"), different.alias("pages"))
+    sites = hashed.groupBy("site").agg(different.alias("site_pages"))
+    by_subtree = _held_subtrees(hashed).groupBy("site_subtree", "site", "subtree", "is_marked")
+    counted = by_subtree.agg(F.count("*").alias("n"), different.alias("pages"))
     recurring = stage(counted.where(F.col("pages") >= min(unmarked.pages, in_article.pages)))
-    common = stage(lookup(recurring, hosts, "host").where(unmarked.reached() | in_article.reached()).drop("host"))
-    deleted = lookup(held.drop("content"), common, "site_subtree", sizes=common).where(
-        F.when(F.col("is_marked"), in_article.reached()).otherwise(unmarked.reached())
-    )
-    return stage(deleted.groupBy("key", "host").agg(F.collect_set("subtree").alias("template")))
+    is_template = F.when(F.col("is_marked"), in_article.reached()).otherwise(unmarked.reached())
+    return stage(lookup(recurring, sites, "site").where(is_template))
 
 
 def _hash_subtrees(keyed: DataFrame) -> DataFrame:
@@ -82,11 +105,12 @@ def _hash_subtrees(keyed: DataFrame) -> DataFrame:
             articles = [Article(html) for html in part["html"].to_pylist()]
             subtrees = [sorted(article.subtrees()) for article in articles]
             figures = {
+                "site": pa.array(map(_site, part["host"].to_pylist(), articles), pa.int64()),
                 "is_marked": pa.array([article.is_marked for article in articles]),
                 "content": pa.array([xxh3_64_intdigest(repr(each).encode()) >> 1 for each in subtrees], pa.int64()),
                 "subtrees": pa.array(subtrees, pa.list_(pa.int64())),
             }
             yield pa.record_batch({"key": part["key"], "host": part["host"], **figures})
 
-    schema = f"{keyed.select('key', 'host').schema.toDDL()}, is_marked boolean, content long, subtrees array<long>"
-    return keyed.mapInArrow(hash_pages, schema)
+    figures = "site long, is_marked boolean, content long, subtrees array<long>"
+    return keyed.mapInArrow(hash_pages, f"{keyed.select('key', 'host').schema.toDDL()}, {figures}")

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from shortlist.llm import extraction
 from shortlist.llm.extraction import extract_main_text
 from shortlist.llm.main_text import Article
 from shortlist.llm.queries import page_texts
@@ -44,7 +45,9 @@ def test_very_deep_and_very_broken_pages():
     assert Article("<p>x</p>" + '<a b="' * 50_001).text() == "x"
 
 
-def test_subtrees_that_recur_on_a_host_are_deleted_there_only(spark, as_on_a_cluster):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_subtrees_that_recur_on_a_host_are_deleted_there_only(spark, as_on_a_cluster, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(extraction, "MAX_BROADCAST_SUBTREES", broadcast_limit)
     motto = "<div><div>Our motto</div><div>Open daily</div></div>"
     rows = [(n, f"https://A.example/{n}", f"{motto}<div><p>{prose(n, 9)}<p>Thanks!</div>") for n in range(300)]
     expected = [(n, url, prose(n, 9)) for n, url, _ in rows]
