@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shortlist.llm.anchors import anchored_segments
 from shortlist.llm.arrays import word_hashes
 from shortlist.llm.expressions import between, blank_separated_words, gaps, let, total_length
-from shortlist.llm.frames import SALT, bucket_count, lookup, row_key, salted, stage, text_or_empty
+from shortlist.llm.frames import SALT, bucket_count, lookup, row_key, salted, stage, text_or_empty, with_findings
 from shortlist.llm.suffix_automaton import SuffixAutomaton
 
 SEGMENTS_PER_SHARD = 1000
@@ -42,8 +42,8 @@ def remove_copied_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
     """
     if min_words < 1:
         raise ValueError("min_words must be positive.")
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("document"), text_or_empty().alias("body"))
-    segments = _shared_segments(keyed.where(F.col("key.id").isNotNull()).select("key", "body"), min_words)
+    keyed = docs.select(row_key().alias("key"), text_or_empty().alias("body"))
+    segments = _shared_segments(keyed.where(F.col("key.id").isNotNull()), min_words)
     spans = _matched_spans(segments, min_words)
     found = stage(spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("copied")))
 
@@ -59,8 +59,8 @@ def remove_copied_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
 
         return let(gaps(F.col("copied"), F.size(words)), describe)
 
-    result = let(blank_separated_words(F.col("body")), cut)
-    return keyed.join(found, "key", "left").select("document", F.inline(F.array(result)))
+    result = let(blank_separated_words(text_or_empty("document.text")), cut)
+    return with_findings(docs, found).select("document", F.inline(F.array(result)))
 
 
 def _shared_segments(texts: DataFrame, window: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,8 @@ MAX_HOT_KEYS = 100_000
 ROWS_PER_SALT = 128
 SALT = "salt"
 
+ALL = ("*",)
+
 # Keys land on tasks by hash, so they come out even only if there are several for each task.
 KEYS_PER_TASK = 4
 
@@ -31,6 +33,17 @@ def row_key(id_column: str = "doc_id", content: str = "text") -> Column:
     return F.struct(F.col(id_column).cast("long").alias("id"), F.hash(text_or_empty(content)).alias("version"))
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, keep: Sequence[str] = ALL, **measures: Column) -> DataFrame:
+    """Every row of ``docs`` beside the row of ``findings`` whose ``key`` is its ``row_key``, or beside nulls.
+
+    Of ``docs``, only the columns in ``keep`` are shuffled, as the struct ``document``, and the ``measures`` computed
+    from it. Findings grow with the corpus, so they are never broadcast.
+    """
+    named = [measure.alias(name) for name, measure in measures.items()]
+    rows = docs.select(row_key().alias("key"), F.struct(*keep).alias("document"), *named)
+    return rows.join(findings.hint("shuffle_hash"), "key", "left").drop("key")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that all executors share, and that lasts as long as the application."""
     parent = f"{shared_folder(spark)}/shortlist"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shortlist.llm import folding
 from shortlist.llm.expressions import let
-from shortlist.llm.frames import row_key, stage, text_or_empty
+from shortlist.llm.frames import ALL, row_key, stage, text_or_empty, with_findings
 from shortlist.llm.license_templates import TEMPLATES, Template
 from shortlist.operators.joins import BROADCAST_ROWS
 from shortlist.sources.inputs import small_table
@@ -29,21 +29,20 @@ _GRAMS = """gram_words array<string>, template int, template_place int,
     label string, template_words int, min_score double, drift int"""
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, keep: Sequence[str] = ALL) -> DataFrame:
     """Find the ``templates`` in the ``text`` of every row, ignoring ASCII case and punctuation.
 
-    Gives one row per input row: ``document``, the input row untouched; ``n_words``; and its ``licenses`` in text order.
+    Gives one row per input row: ``document``, its columns in ``keep``; ``n_words``; and its ``licenses`` in text order.
     Each has ``start`` and ``end`` in words, the index of its ``template``, the ``label``, and a ``score``: the words
     confirmed, as a share of the template or of the span, whichever is longer. A null text has no words. Repeated rows
     each get the result that one alone would.
     """
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("document"), text_or_empty().alias("text"))
+    keyed = docs.select(row_key().alias("key"), text_or_empty().alias("text"))
     spans = _verified_spans(_merged_diagonals(_votes(keyed, templates)))
     match = F.struct("start", "end", "template", "label", "score")
     found = stage(spans.groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("licenses")))
-    counted = keyed.withColumn("n_words", F.size(folding.word_column(F.col("text"))).cast("long"))
-    licenses = F.coalesce("licenses", F.array()).alias("licenses")
-    return counted.join(found, "key", "left").select("document", "n_words", licenses)
+    rows = with_findings(docs, found, keep, n_words=F.size(folding.word_column(text_or_empty())).cast("long"))
+    return rows.withColumn("licenses", F.coalesce("licenses", F.array()))
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> tuple[DataFrame, list[int]]:

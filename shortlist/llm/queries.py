@@ -64,7 +64,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda each: F.concat_ws(":", each["kind"], each["start"], each["end"]))
         return F.array_join(spans, ",")
 
-    return scan_secrets(read_documents(spark, data_dir)).select(
+    return scan_secrets(read_documents(spark, data_dir), keep=["doc_id"]).select(
         "document.doc_id",
         *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(having("kind", *kinds)), 256).alias("base_sha256"),
@@ -81,7 +81,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(matches: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
 
-    return scan_licenses(read_documents(spark, data_dir)).select(
+    return scan_licenses(read_documents(spark, data_dir), keep=["doc_id"]).select(
         "document.doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlist.llm.expressions import byte_slices, gaps, let, span
-from shortlist.llm.frames import lookup, row_key, stage, text_or_empty
+from shortlist.llm.frames import ALL, lookup, row_key, stage, text_or_empty, with_findings
 
 EXAMPLE, LIVE, WEAK = "example", "live", "weak"
 
@@ -59,10 +59,11 @@ def scan_secrets(
     rules: Sequence[SecretRule] = GENERIC_RULES + FORMAT_RULES,
     example_owners: int = 5,
     example_repositories: int = 10,
+    keep: Sequence[str] = ALL,
 ) -> DataFrame:
     """Find and classify the secrets in the ``text`` of every row.
 
-    Gives one row per input row: ``document``, the input row untouched, and its ``secrets`` by start and then by rule.
+    Gives one row per input row: ``document``, its columns in ``keep``, and its ``secrets`` by start and then by rule.
     Each rule's matches are leftmost and don't overlap each other. A secret has
 
     - ``kind``, and ``start`` and ``end`` of the match in code points; ``value_bytes``, the span of its value in bytes;
@@ -74,7 +75,6 @@ def scan_secrets(
     """
     keyed = docs.select(
         row_key().alias("key"),
-        F.struct("*").alias("document"),
         F.col(owner).alias("owner"),
         F.col(repository).alias("repository"),
         text_or_empty().alias("text"),
@@ -95,7 +95,7 @@ def scan_secrets(
     secret = F.struct("start", "rule", "kind", "end", "value_bytes", "fingerprint", "n_owners", "n_repositories", verdict)
     judged = lookup(_located(matches), ownership, "fingerprint", sizes=ownership)
     found = stage(judged.groupBy("key").agg(F.sort_array(F.collect_list(secret)).alias("secrets")))
-    return keyed.join(found, "key", "left").select("document", F.coalesce("secrets", F.array()).alias("secrets"))
+    return with_findings(docs, found, keep).select("document", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
