@@ -46,7 +46,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default is parameter.empty or default is None:
-        command.add_argument(flag, required=default is not None)
+        command.add_argument(flag, required=default is not None, type=int if "int" in parameter.annotation else str)
     elif isinstance(default, bool):
         command.add_argument(flag, action="store_true")
     elif isinstance(default, int | float | str):

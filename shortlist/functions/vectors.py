@@ -58,3 +58,10 @@ def cosine(left: str, right: str, width: int = VECTOR_WIDTH) -> Column:
 def vector_columns(vector: str, width: int, prefix: str | None = None) -> list[Column]:
     """One named column per value, for tools that take no arrays. Values beyond a vector's end are null."""
     return [F.expr(f"get({vector}, {place}) AS {prefix or vector}_{place}") for place in range(width)]
+
+
+def stored_entries(vector: str) -> Column:
+    """The ``index`` and ``value`` of what a Spark ML vector stores: all of a dense one, the non-zeros of a sparse one."""
+    parts = F.unwrap_udt(vector)
+    indexes = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1))
+    return F.arrays_zip(indexes.alias("index"), parts["values"].alias("value"))

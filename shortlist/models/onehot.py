@@ -12,7 +12,7 @@ from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.operators.joins import look_up
+from shortlist.operators.joins import balanced_join
 from shortlist.operators.ordering import running_totals
 
 MIN_FREQUENCY = 100
@@ -52,10 +52,14 @@ def slot_names(vocabulary: DataFrame) -> DataFrame:
 
 
 def with_slots(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add each column's slot as ``<column>_slot``; null for a category that training never saw."""
+    """Add each column's slot as ``<column>_slot``; null for a category that training never saw.
+
+    Where the vocabulary is too large to broadcast, its own counts say which categories must be salted.
+    """
     for column in columns:
-        slots = vocabulary.where(F.col("column_name") == column).select("category", "slot")
-        rows = look_up(rows, column, slots, default=None, into=f"{column}_slot")
+        own = vocabulary.where(F.col("column_name") == column).withColumnRenamed("category", column)
+        slots = own.selectExpr(column, f"slot AS {column}_slot")
+        rows = balanced_join(rows, slots, [column], "left", sizes=own).select(*rows.columns, f"{column}_slot")
     return rows
 
 

@@ -10,6 +10,23 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from shortlist.operators.embedding import BATCH_SIZE, Encoder, model_encoder
+from shortlist.session import shared_folder
+from shortlist.sources.files import Files
+from shortlist.sources.inputs import Inputs
+
+MODEL_FILES = ("tokenizer.json", "model.onnx")
+
+
+def unpack_model(inputs: Inputs, table: str = "encoder_files") -> str:
+    """Write a model that is stored as rows of ``file_name`` and ``content`` to a shared folder, and name that."""
+    folder = f"{shared_folder(inputs.spark)}/shortlist/sentence-model-{inputs.stamp(table)}"
+    files, stored = Files(inputs.spark, folder), inputs.read_as_stored(table)
+    for name in MODEL_FILES:
+        if not files.exists(f"{folder}/{name}"):
+            if (row := stored.where(stored.file_name == name).first()) is None:
+                raise FileNotFoundError(f"The table {table} has no {name}.")
+            files.create(f"{folder}/{name}", row.content)
+    return files.qualified(folder)
 
 
 def onnx_sentence_encoder(

@@ -10,11 +10,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlist.domain import MISSING_NUMBER
 from shortlist.functions.distributions import chi_square_tail, kolmogorov_tail, normal_cdf
 from shortlist.functions.parsing import is_finite, to_number
 from shortlist.functions.text import category
@@ -41,18 +39,6 @@ def observations(rows: DataFrame, features: Sequence[str], keys: Sequence[str] =
     return values.withColumns({"number": to_number("value"), "n": F.lit(1).cast("bigint")})
 
 
-def vector_observations(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The counted observations of a ``features`` vector, under the names that ``catalog`` gives its positions.
-
-    The filler for missing values doesn't count as a number, or it would swamp every mean and deviation.
-    """
-    numbers = rows.select(F.posexplode(vector_to_array(F.col("features"))).alias("feature_index", "number"))
-    counts = numbers.groupBy("feature_index", "number").agg(F.count("*").alias("n"))
-    return attach(counts, catalog, ["feature_index"]).selectExpr(
-        "feature", "string(number) AS value", f"nullif(number, {MISSING_NUMBER}) AS number", "n"
-    )
-
-
 def counted(observed: DataFrame) -> DataFrame:
     """Observations with equal values as one."""
     return observed.groupBy("feature", "value", "number").agg(F.sum("n").alias("n"))
@@ -72,7 +58,7 @@ def _numbers(observed: DataFrame) -> DataFrame:
     return observed.where("number IS NOT NULL")
 
 
-def _with_verdict(tests: DataFrame, tail: Column) -> DataFrame:
+def with_verdict(tests: DataFrame, tail: Column) -> DataFrame:
     status = f"CASE WHEN p_value < {SEVERE_P} THEN 'severe' WHEN p_value < {DRIFT_P} THEN 'drift' ELSE 'ok' END"
     return tests.withColumn("p_value", F.greatest(tail, F.lit(LOWEST_P))).withColumn("status", F.expr(status))
 
@@ -126,7 +112,7 @@ def ks_against_profile(observed: DataFrame, profile: DataFrame, keys: Sequence[s
             F.expr("max(greatest(seen / seen_total - expected, expected - (seen - n) / seen_total)) AS ks_statistic"),
         )
     )
-    return _with_verdict(gaps, kolmogorov_tail("(ks_statistic * sqrt(n))"))
+    return with_verdict(gaps, kolmogorov_tail("(ks_statistic * sqrt(n))"))
 
 
 def chi_square_against_profile(observed: DataFrame, profile: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -167,7 +153,7 @@ def chi_square_against_profile(observed: DataFrame, profile: DataFrame, keys: Se
     statistics = tables.selectExpr(
         *tested, "n_matched", "dof", f"aggregate(cells, 0D, (so_far, cell) -> so_far + {term}) AS chi_square"
     )
-    return _with_verdict(statistics, chi_square_tail("chi_square", "dof"))
+    return with_verdict(statistics, chi_square_tail("chi_square", "dof"))
 
 
 def both_tests(numerical: DataFrame, categorical: DataFrame, profile: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -203,7 +189,7 @@ def ks_two_sample(observed: DataFrame, side: str, first: str, second: str) -> Da
         .groupBy("feature", F.col("a_total").alias(f"n_{first}"), F.col("b_total").alias(f"n_{second}"))
         .agg(F.expr("max(abs(a / a_total - b / b_total)) AS ks_statistic"))
     )
-    return _with_verdict(gaps, kolmogorov_tail(f"(ks_statistic / sqrt(1 / n_{first} + 1 / n_{second}))"))
+    return with_verdict(gaps, kolmogorov_tail(f"(ks_statistic / sqrt(1 / n_{first} + 1 / n_{second}))"))
 
 
 def ks_two_sample_estimate(observed: DataFrame, side: str, first: str, second: str, points: int = 1000) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.domain import PAIR, ROW_HASH
@@ -15,8 +15,12 @@ from shortlist.session import fits_a_broadcast, pin, task_count
 # A table of a few figures per key is broadcast up to this many rows.
 BROADCAST_ROWS = 100_000
 
-# Salts land on tasks by hash, so they come out even only if there are several for each share of the work.
-_SALTS_PER_QUARTER = 4
+# Keys and salts land on tasks by hash, so they come out even only if there are several for each share of the work.
+KEYS_PER_TASK = 4
+
+# The broadcast list of hot keys holds this many hashes at most. A key that misses it has a smaller share of the rows.
+MAX_HOT_KEYS = 100_000
+SALT, ROWS_PER_SALT = "_salt", 128
 
 
 class HotIds:
@@ -42,7 +46,7 @@ class HotIds:
         quarter = max((row.n for row in frequent), default=0) / len(PAIR) / task_count(ids.sparkSession) / 4
         hot = [row for row in frequent if row.n > quarter]
         return {
-            key: {row.id: math.ceil(_SALTS_PER_QUARTER * row.n / quarter) for row in hot if row.column == key}
+            key: {row.id: math.ceil(KEYS_PER_TASK * row.n / quarter) for row in hot if row.column == key}
             for key in PAIR
         }
 
@@ -58,26 +62,61 @@ class HotIds:
         return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """Compute a narrow table now, and mark it for broadcast if it turns out small.
+def salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None, per_salt: int = ROWS_PER_SALT
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the ``rows`` of each hot key over several salts, and copy that key's rows of ``table`` to every one.
 
-    Left to adaptive execution, the other side would be shuffled first, by what may be a handful of keys, and then be
-    read by as few tasks. A large table is shuffled afresh, which lets adaptive execution split the hot keys.
+    ``sizes`` gives the number of rows per key as ``n``, where that is known already. A row's salt follows from its
+    content, so a task that is run again deals its rows as before.
     """
-    pinned = pin(summary)
-    return F.broadcast(pinned) if pinned.count() <= BROADCAST_ROWS else pinned
+    keys = list(keys)
+    if sizes is None:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("n"))
+    most = KEYS_PER_TASK * task_count(rows.sparkSession)
+    hottest = sizes.where(F.col("n") > per_salt).select(F.xxhash64(*keys).alias("_hot"), "n").orderBy(F.desc("n"), "_hot")
+    needed = F.least(F.ceil(F.max("n") / per_salt), F.lit(most)).cast("int").alias("_salts")
+    hot = F.broadcast(hottest.limit(MAX_HOT_KEYS).groupBy("_hot").agg(needed))
 
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        typed = [F.col(key).cast(sizes.schema[key].dataType) for key in keys]
+        marked = side.withColumn("_hot", F.xxhash64(*typed)).join(hot, "_hot", "left")
+        return marked.withColumn(SALT, salt).drop("_hot", "_salts")
 
-def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a per-key ``summary`` back to the rows, however unevenly they are spread over the keys."""
-    return rows.join(measured(summary), list(keys), how)
+    own = F.when(F.isnotnull("_salts"), F.pmod(F.hash(*rows.columns), "_salts")).otherwise(0)
+    return with_salt(rows, own), with_salt(table, F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
 
 
-def look_up(rows: DataFrame, column: str, table: DataFrame, default: object, into: str | None = None) -> DataFrame:
-    """Translate ``column`` by a two-column table of unique keys and their values, giving ``default`` where none fits.
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join that stays balanced however many of the ``rows`` share a key."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    dealt, copied = salted(rows, table, keys, sizes)
+    return dealt.join(copied, [*keys, SALT], how).drop(SALT)
+
+
+def balanced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Join to a stored table: by broadcast if the size of its files allows, and with salted hot keys otherwise."""
+    return rows.join(table, list(keys), how) if fits_a_broadcast(table) else salted_join(rows, table, keys, how, sizes)
+
 
-    Spark broadcasts the table if the size of its files allows, and shuffles otherwise.
+def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a per-key ``summary`` back to the rows, however unevenly they are spread over the keys.
+
+    The summary is computed and counted first. Left to adaptive execution, the rows would be shuffled by what may be a
+    handful of keys before it turned out small enough to broadcast.
     """
+    pinned = pin(summary)
+    if pinned.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(pinned), list(keys), how)
+    return salted_join(rows, pinned, keys, how)
+
+
+def look_up(rows: DataFrame, column: str, table: DataFrame, default: object, into: str | None = None) -> DataFrame:
+    """Translate ``column`` by a short two-column table of unique keys and their values, or else give ``default``."""
     table = table.toDF("_key", "_value")
     found = rows.join(table, F.col(column) == F.col("_key"), "left")
     return found.withColumn(into or column, F.coalesce("_value", F.lit(default))).drop("_key", "_value")
@@ -85,7 +124,7 @@ def look_up(rows: DataFrame, column: str, table: DataFrame, default: object, int
 
 def overlay(stored: DataFrame, replaced: DataFrame, rows: DataFrame) -> DataFrame:
     """``stored`` without the keys in ``replaced``, together with ``rows``."""
-    return stored.join(replaced, replaced.columns, "left_anti").unionByName(rows)
+    return balanced_join(stored, replaced, replaced.columns, "left_anti").select(stored.columns).unionByName(rows)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -85,6 +85,14 @@ def merged_jobs(flat: FlatTables, hot: HotIds | None = None) -> DataFrame:
     return matched_pairs(flat, hot).select(JOB).distinct()
 
 
+def changed_jobs(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The jobs whose sets of rows differ between two merged tables. Only a digest of each row is shuffled."""
+    row = F.sha2(F.to_json(F.struct(*MERGED_COLUMNS)), 256).alias("row")
+    sides = before.select(JOB, row, F.lit(0).alias("side")).union(after.select(JOB, row, F.lit(1)))
+    seen = sides.groupBy(JOB, "row").agg((F.min("side") == F.max("side")).alias("one_sided"))
+    return seen.where("one_sided").select(JOB).distinct()
+
+
 def with_labels(
     rows: DataFrame, status_scores: DataFrame, status: str = "situacao_candidato", label: str = LABEL
 ) -> DataFrame:

@@ -14,6 +14,8 @@ from shortlist.operators.metrics import discount_sum
 from shortlist.operators.ordering import positions, running_totals, top_n
 from shortlist.session import pin
 
+LANE, LANE_ITEMS = "lane", 2_000
+
 
 def pair_counts(items: DataFrame, keys: Sequence[str], labels: Sequence[int]) -> DataFrame:
     """For each group with differing labels: its pairs that the scores order rightly, wrongly, or not at all.
@@ -73,34 +75,40 @@ def sample_partners(
     )
 
 
-def with_best_gain(items: DataFrame, keys: Sequence[str], k: int = TOP_N) -> DataFrame:
-    """The items of groups whose labels differ, with ``best_gain``: the group's top DCG@k under gain 2^label - 1."""
+def with_best_gain(items: DataFrame, keys: Sequence[str], item: str, k: int = TOP_N) -> DataFrame:
+    """The items of groups whose labels differ, with ``best_gain``: the group's top DCG@k under gain 2^label - 1.
+
+    A large group is dealt into several ``lanes``, and each item gets its ``lane`` there.
+    """
     per_label = items.groupBy(*keys, "label").agg(F.count("*").alias("n"))
     best = (
         per_label.withColumn("through", F.sum("n").over(Window.partitionBy(*keys).orderBy(F.desc("label"))))
         .groupBy(*keys)
         .agg(
             F.expr("count(*) AS levels"),
+            F.expr(f"ceil(sum(n) / {LANE_ITEMS}) AS lanes"),
             F.expr(f"sum((pow(2, label) - 1) * {discount_sum('through - n', 'through', k)}) AS best_gain"),
         )
     )
-    return attach(items, best.where("levels > 1").drop("levels"), keys)
+    valid = attach(items, best.where("levels > 1").drop("levels"), keys)
+    return valid.withColumn(LANE, F.pmod(F.xxhash64(item), "lanes"))
 
 
 def rank_gradients(items: DataFrame, keys: Sequence[str], item: str, k: int = TOP_N) -> DataFrame:
     """LambdaRank's ``push_up``, ``push_down`` and ``hessian`` for NDCG@k (Burges, 2010), one row per item.
 
     ``items`` come from ``with_best_gain``; ties go to the lower ``item``. Swapping two items beyond place k changes
-    nothing, so pairing every item with its group's k leaders alone is exact.
+    nothing, so pairing every item with its group's k leaders alone is exact. Every lane gets a copy of them.
     """
     leaders = (
         top_n(items, keys, [F.desc("score"), item], k)
-        .groupBy(*keys)
+        .groupBy(*keys, "lanes")
         .agg(F.expr(f"sort_array(collect_list(struct(rank, {item} AS item, label, score))) AS leaders"))
+        .selectExpr(*keys, "leaders", f"explode(sequence(0, lanes - 1)) AS {LANE}")
     )
     # A pair of two leaders is met twice, and counts only from its lower-placed side.
     pairs = (
-        attach(items, leaders, keys)
+        items.join(leaders.hint("shuffle_hash"), [*keys, LANE])
         .selectExpr("*", f"nullif(array_position(leaders.item, {item}), 0) AS place", "explode(leaders) AS leader")
         .selectExpr(
             *keys,

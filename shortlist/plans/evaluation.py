@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.domain import JOB, LABEL, SPLIT, TEST, VAL
+from shortlist.domain import JOB, LABEL, SPLIT, VAL
 from shortlist.functions.parsing import is_finite
 from shortlist.operators.merge import with_labels
-from shortlist.operators.metrics import evaluate
-from shortlist.plans.features import read_model_input
-from shortlist.plans.training import RANKER, saved_ranker
+from shortlist.operators.metrics import evaluate, generalisation, mean_ndcg
+from shortlist.operators.summaries import histogram
+from shortlist.plans.releases import Release
 from shortlist.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -30,21 +30,31 @@ def logged_items(model_scores: DataFrame, status_scores: DataFrame) -> DataFrame
     return labelled.select("score_id", *GROUP, "label", "score").distinct()
 
 
-def held_out_items(workspace: Workspace, name: str = RANKER) -> DataFrame:
-    """The validation and test rows of the stored model input, scored by a saved model."""
-    return (
-        saved_ranker(workspace, name)
-        .score(read_model_input(workspace, VAL, TEST))
-        .select(
-            F.lit(name).alias("model_type"),
-            F.when(F.col(SPLIT) == VAL, VALIDATION_SET).otherwise(TEST_SET).alias("dataset"),
-            JOB,
-            F.col(LABEL).alias("label"),
-            "score",
-        )
+def held_out_items(release: Release) -> DataFrame:
+    """A saved ranker's own validation and test rows, as it scores them."""
+    return release.ranker.score(release.held_out).select(
+        F.lit(release.name).alias("model_type"),
+        F.when(F.col(SPLIT) == VAL, VALIDATION_SET).otherwise(TEST_SET).alias("dataset"),
+        JOB,
+        F.col(LABEL).alias("label"),
+        "score",
     )
 
 
+def generalisation_verdicts(items: DataFrame) -> DataFrame:
+    """Validation and test NDCG@5 of each model that has both, and whether it overfits."""
+    both = mean_ndcg(items, RUN, JOB).groupBy("model_type").pivot("dataset", list(DATASETS)).max("ndcg").dropna()
+    gaps = both.selectExpr("model_type", "validation AS val_ndcg", "test AS test_ndcg", "validation - test AS diff")
+    return gaps.withColumn("verdict", generalisation(F.col("diff")))
+
+
+def metric_histograms(report: DataFrame, bins: int = 30) -> DataFrame:
+    """The jobs of a per-job report in equal bins of NDCG@5 and of average precision."""
+    values = report.unpivot(RUN, ["ndcg_5", "map_score"], "metric", "value")
+    exact = values.withColumn("value", F.col("value").cast("decimal(12, 9)"))
+    return histogram(exact, [*RUN, "metric"], "value", bins).withColumnRenamed("n", "jobs")
+
+
 def write_evaluation(
     workspace: Workspace, items: DataFrame, only: Sequence[str] | None = None, stamp: str | None = None
 ) -> DataFrame:

@@ -15,8 +15,8 @@ from shortlist.operators.joins import HotIds
 from shortlist.operators.merge import MERGED_COLUMNS, merge_tables, merged_jobs, with_labels, with_vectors
 from shortlist.operators.quality import missing_columns
 from shortlist.operators.splits import fit_split, of_split
-from shortlist.sources.inputs import FlatTables, Inputs
-from shortlist.sources.workspace import Workspace, stamp_of
+from shortlist.sources.inputs import VECTOR_TABLES, FlatTables, Inputs, stamp_of
+from shortlist.sources.workspace import Workspace
 
 ENCODERS, MODEL_INPUT, FEATURE_NAMES, SERVING_SET = "encoders", "model_input", "feature_names", "serving_set"
 
@@ -27,6 +27,10 @@ def split_applications(flat: FlatTables, hot: HotIds | None = None) -> DataFrame
     return fit_split(merged_jobs(flat, hot)).assign(merge_tables(flat, hot))
 
 
+def corpus_stamp(inputs: Inputs) -> str:
+    return inputs.stamp(*FlatTables._fields, *VECTOR_TABLES.values(), "status_scores", "level_orders")
+
+
 @dataclass(frozen=True)
 class Corpus:
     """All that a ranker learns from.
@@ -48,7 +52,7 @@ class Corpus:
     def from_tables(cls, inputs: Inputs, min_frequency: int = MIN_FREQUENCY) -> Corpus:
         flat, vectors = inputs.flat(), inputs.vectors()
         status_scores, level_orders = inputs.read("status_scores"), inputs.read("level_orders")
-        content = stamp_of(*flat, *vectors.values(), status_scores, level_orders)
+        content = corpus_stamp(inputs)
         hot = HotIds(flat.prospects)
         labelled = with_labels(merge_tables(flat, hot), status_scores)
         return cls(labelled, merged_jobs(flat, hot), vectors, level_orders, content, hot, min_frequency)
@@ -95,7 +99,7 @@ def read_model_input(workspace: Workspace, *splits: str) -> DataFrame:
 
 
 def serving_set(workspace: Workspace, corpus: Corpus) -> DataFrame:
-    """The raw test applications with their label and vectors, stored beside the encoders that go with them."""
+    """The raw test applications with their label and vectors. Nothing is fitted for them."""
 
     def build() -> DataFrame:
         rows = with_vectors(of_split(corpus.applications, TEST).drop(SPLIT), corpus.vectors, corpus.hot)
@@ -103,5 +107,10 @@ def serving_set(workspace: Workspace, corpus: Corpus) -> DataFrame:
             raise ValueError(f"The serving set lacks the merged columns: {', '.join(lost)}")
         return rows
 
-    ensure_encoders(workspace, corpus)
-    return workspace.stage(SERVING_SET, corpus.stamp, build)
+    return workspace.stage(SERVING_SET, corpus.content, build)
+
+
+def current_serving_set(workspace: Workspace, inputs: Inputs) -> tuple[DataFrame, str]:
+    """The serving set of a data folder and its stamp. One that is stored is read without planning the merge."""
+    table, stamp = workspace.table(SERVING_SET), corpus_stamp(inputs)
+    return table.read() if table.has_stamp(stamp) else serving_set(workspace, Corpus.from_tables(inputs)), stamp

@@ -13,8 +13,6 @@ from shortlist.domain import TRAIN
 from shortlist.functions.parsing import utc_date
 from shortlist.operators import drift
 from shortlist.operators.quality import missing_columns, validation_report
-from shortlist.plans.features import FEATURE_NAMES, MODEL_INPUT, read_model_input
-from shortlist.session import pin
 from shortlist.sources.files import Files
 from shortlist.sources.inputs import FlatTables, Inputs, small_table
 from shortlist.sources.schemas import LOGGED_FEATURES, SCHEMAS
@@ -78,22 +76,6 @@ def append_snapshot(workspace: Workspace, feature_log: DataFrame) -> None:
     new.hint("rebalance", "log_date").write.mode("append").partitionBy("log_date").parquet(workspace.path(SNAPSHOT))
 
 
-def training_profile(workspace: Workspace) -> DataFrame:
-    """The JSON profile of every feature in the training rows of the stored model input."""
-    table, stamp = workspace.table("training_profile"), workspace.table(MODEL_INPUT).stamp()
-    if table.has_stamp(stamp):
-        return table.read()
-    observed = drift.vector_observations(read_model_input(workspace, TRAIN), workspace.table(FEATURE_NAMES).read())
-    return table.write(drift.build_profile(observed), stamp=stamp, file_format="json")
-
-
-def model_feature_drift(workspace: Workspace, rows: DataFrame) -> DataFrame:
-    """Test every position of these rows' feature vectors against the training profile."""
-    profile = training_profile(workspace)
-    observed = pin(drift.vector_observations(rows, workspace.table(FEATURE_NAMES).read()))
-    return drift.both_tests(observed, observed, profile)
-
-
 class ValidationError(ValueError):
     """Tables failed their checks."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.domain import CANDIDATE, JOB, LABEL, PAIR, SEED, SPLIT, TRAIN, VAL
-from shortlist.models.sentence_encoder import onnx_sentence_encoder
+from shortlist.models.sentence_encoder import onnx_sentence_encoder, unpack_model
 from shortlist.operators.embedding import HASHING_ENCODER, TEXT_AND_VECTOR_COLUMNS, Encoder, embed_entities
 from shortlist.operators.merge import MERGED_COLUMNS, matched_pairs, merge_tables, with_labels
 from shortlist.operators.ordering import repeatable_sample
@@ -15,7 +15,6 @@ from shortlist.operators.splits import of_split, split_overlap, stable_split, wi
 from shortlist.operators.summaries import label_shares
 from shortlist.plans import dataset
 from shortlist.plans.features import split_applications
-from shortlist.sources.exports import read_exports
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.workspace import Workspace
 
@@ -43,16 +42,20 @@ def embed_application_texts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, encoder: Encoder = HASHING_ENCODER
 ) -> DataFrame:
     """Write every application's job text and CV with their vectors, unless that is done already."""
-    embedded = dataset.write_embedded(Workspace(spark, work_dir), Inputs(spark, data_dir).flat(), encoder)
+    embedded = dataset.write_embedded(Workspace(spark, work_dir), Inputs(spark, data_dir), encoder)
     return embedded.select(*PAIR, *TEXT_AND_VECTOR_COLUMNS)
 
 
 def embed_with_pretrained_encoder(
-    spark: SparkSession, data_dir: str, model_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Write a vector for every job text and every CV, from the ONNX sentence model in ``model_dir``."""
-    flat = Inputs(spark, data_dir).flat()
-    vectors = embed_entities(flat.vagas, flat.applicants, onnx_sentence_encoder(spark, model_dir))
+    """Write a vector for every job text and every CV, from a pretrained ONNX sentence model.
+
+    The model is that of the table ``encoder_files``, unless ``model_dir`` names a folder with another.
+    """
+    inputs = Inputs(spark, data_dir)
+    encoder = onnx_sentence_encoder(spark, model_dir or unpack_model(inputs))
+    vectors = embed_entities(inputs.read("vagas"), inputs.read("applicants"), encoder)
     return Workspace(spark, work_dir).table("text_vectors").write(vectors, partition_by=["entity"])
 
 
@@ -60,9 +63,7 @@ def build_rank_ready(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, encoder: Encoder = HASHING_ENCODER
 ) -> DataFrame:
     """Go from raw exports to the labelled, embedded table, in stages that survive a stop."""
-    inputs = Inputs(spark, data_dir)
-    files, status_scores = read_exports(inputs), inputs.read("status_scores")
-    table = dataset.build_rank_ready(Workspace(spark, work_dir), files, status_scores, encoder)
+    table = dataset.build_rank_ready(Workspace(spark, work_dir), Inputs(spark, data_dir), encoder)
     return table.select(
         *PAIR, "nome_candidato", "cliente", "vaga_sap", "situacao_candidato", *TEXT_AND_VECTOR_COLUMNS, LABEL
     )

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from shortlist.domain import JOB, TEST, TRAIN
 from shortlist.functions.parsing import utc_date
 from shortlist.operators import drift
+from shortlist.operators.feature_drift import feature_drift
+from shortlist.operators.splits import of_split
 from shortlist.plans import monitoring
-from shortlist.plans.features import Corpus, model_input, read_model_input
+from shortlist.plans.features import MODEL_INPUT, Corpus, model_input, read_model_input
 from shortlist.plans.monitoring import PRODUCTION, logged_rows
+from shortlist.plans.releases import RANKER, Release, training_profile
 from shortlist.plans.serving import scored_input
+from shortlist.session import pin
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.schemas import LOGGED_FEATURES
 from shortlist.sources.workspace import Workspace
@@ -76,13 +80,20 @@ def drift_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_feature_drift(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, from_snapshot: bool = False
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, from_snapshot: bool = False, model: str = RANKER
 ) -> DataFrame:
-    """Test all of the ranker's own features against their training profile, in the test jobs or in what was scored."""
+    """Test all of a ranker's features against their training profile, in its test jobs or in what it has scored.
+
+    A saved model is only read. Before one is trained, the test jobs of the model input can be checked already.
+    """
     workspace = Workspace.for_models(spark, data_dir, work_dir)
-    model_input(workspace, Corpus.from_tables(Inputs(spark, data_dir)))
-    rows = scored_input(workspace) if from_snapshot else read_model_input(workspace, TEST)
-    return monitoring.model_feature_drift(workspace, rows)
+    if from_snapshot or workspace.output(model).exists():
+        release = Release(workspace, model)
+        rows = scored_input(workspace, release) if from_snapshot else of_split(release.held_out, TEST)
+        return feature_drift(pin(rows), release.profile)
+    if not workspace.table(MODEL_INPUT).exists():
+        model_input(workspace, Corpus.from_tables(Inputs(spark, data_dir)))
+    return feature_drift(read_model_input(workspace, TEST), training_profile(workspace))
 
 
 def coerce_feature_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,14 @@ from shortlist.domain import JOB
 from shortlist.functions.parsing import is_finite
 from shortlist.operators import metrics, pairs, summaries
 from shortlist.operators.ordering import positions, top_n
-from shortlist.plans.evaluation import DATASETS, GROUP, RUN, logged_items, write_evaluation
+from shortlist.plans.evaluation import (
+    GROUP,
+    RUN,
+    generalisation_verdicts,
+    logged_items,
+    metric_histograms,
+    write_evaluation,
+)
 from shortlist.session import pin
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.workspace import Workspace
@@ -37,10 +44,7 @@ def evaluate_ranker(
 
 def generalisation_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each model's validation and test NDCG@5, and say whether it overfits."""
-    means = metrics.mean_ndcg(_items(spark, data_dir), RUN, JOB)
-    both = means.groupBy("model_type").pivot("dataset", list(DATASETS)).max("ndcg").dropna()
-    gaps = both.selectExpr("model_type", "validation AS val_ndcg", "test AS test_ndcg", "validation - test AS diff")
-    return gaps.withColumn("verdict", metrics.generalisation(F.col("diff")))
+    return generalisation_verdicts(_items(spark, data_dir))
 
 
 def ndcg_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +83,7 @@ def rank_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lambda_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each item's LambdaRank gradient for NDCG@5 from its logged score."""
-    items = pairs.with_best_gain(pin(_items(spark, data_dir)), GROUP)
+    items = pairs.with_best_gain(pin(_items(spark, data_dir)), GROUP, "score_id")
     ranked = pin(positions(items, GROUP, [F.desc("score"), "score_id"]))
     gradients = pairs.rank_gradients(ranked.select(items.columns), GROUP, "score_id")
     return gradients.join(ranked.select("score_id", "rank"), "score_id").selectExpr(
@@ -105,9 +109,7 @@ def worst_jobs(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame
 
 def job_metric_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Count jobs in 30 equal bins of NDCG@5 and of average precision."""
-    values = job_ranking_report(spark, data_dir).unpivot(RUN, ["ndcg_5", "map_score"], "metric", "value")
-    exact = values.withColumn("value", F.col("value").cast("decimal(12, 9)"))
-    return summaries.histogram(exact, [*RUN, "metric"], "value", bins).withColumnRenamed("n", "jobs")
+    return metric_histograms(job_ranking_report(spark, data_dir), bins)
 
 
 def ndcg_box_by_max_relevance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from shortlist.sources.exports import (
     of_kind,
     read_exports,
 )
-from shortlist.sources.inputs import Inputs
+from shortlist.sources.inputs import FlatTables, Inputs
 from shortlist.sources.workspace import Workspace
 
 
@@ -63,18 +63,19 @@ def export_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exports_to_json_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rewrite the exports as one record per line, which later loads can split across a cluster."""
+    """Rewrite the exports as one record per line, which later loads can split across a cluster.
+
+    A list of many megabytes goes on in further lines, which repeat the record's other fields.
+    """
     lines = loading.write_json_lines(Workspace(spark, work_dir), read_exports(Inputs(spark, data_dir)))
-    return lines.select("kind", "record_id", "file_id", heading().alias("heading"))
+    return lines.where("part = 0").select("kind", "record_id", "file_id", heading().alias("heading"))
 
 
 def upsert_applicants(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge exported candidates into the workspace's copy of the stored ones, and say what became of each."""
     inputs = Inputs(spark, data_dir)
     table = Workspace(spark, work_dir).table("current_applicants")
-    if not table.exists():
-        table.write(inputs.read("applicants"))
-    outcomes = loading.upsert_applicants(table, read_exports(inputs))
+    outcomes = loading.upsert_applicants(table, inputs.read("applicants"), read_exports(inputs))
     return table.read().join(outcomes, CANDIDATE, "left").fillna("kept", ["outcome"])
 
 
@@ -91,5 +92,6 @@ def replace_prospect_lists(spark: SparkSession, data_dir: str, work_dir: str | N
 def refresh_merged_applications(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring the merged table up to date with the exports, merging again only what they touch."""
     inputs = Inputs(spark, data_dir)
-    merged = loading.refresh_merged(Workspace(spark, work_dir), inputs.flat(), read_exports(inputs))
+    stamp = inputs.stamp(*FlatTables._fields)
+    merged = loading.refresh_merged(Workspace(spark, work_dir), inputs.flat(), read_exports(inputs), stamp)
     return merged.select(MERGED_COLUMNS)

@@ -69,7 +69,9 @@ GROUP BY ALL
 
 FIELD_AUDIT = f"""
 WITH records AS (SELECT * FROM ({WINNERS}) WHERE kind <> 'prospects'),
-outer_members AS (SELECT kind, record_id, m.id, m.key, m.value, m.type FROM records, json_each(record) m),
+outer_members AS (
+    SELECT kind, record_id, m.id, m.key, m.value, m.type FROM records, json_each(record) m
+    QUALIFY row_number() OVER (PARTITION BY kind, record_id, m.key ORDER BY m.id DESC) = 1),
 fields AS (
     SELECT kind, record_id, [id, 0] AS place, key AS path, value, type FROM outer_members WHERE type <> 'OBJECT'
     UNION ALL

@@ -11,7 +11,6 @@ from shortlist.functions.text import clean_area
 from shortlist.models.encoders import feature_names, feature_width
 from shortlist.models.onehot import fit_vocabulary, slot_counts, with_slots
 from shortlist.models.scaling import fit_scales, standardise
-from shortlist.operators.joins import measured
 from shortlist.operators.merge import matched_pairs, merge_tables
 from shortlist.operators.preparation import (
     CATEGORY_FEATURES,
@@ -24,8 +23,8 @@ from shortlist.operators.preparation import (
 )
 from shortlist.operators.splits import of_split
 from shortlist.operators.summaries import ranked_value_counts
-from shortlist.plans.features import Corpus, model_input, serving_set, split_applications
-from shortlist.session import pin
+from shortlist.plans.features import Corpus, ensure_encoders, model_input, serving_set, split_applications
+from shortlist.session import pin, stage
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.workspace import Workspace
 
@@ -88,7 +87,7 @@ def onehot_vocabulary(spark: SparkSession, data_dir: str, work_dir: str | None =
 def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every application its three one-hot slots; a category that training never saw gets none."""
     categories = pin(_categories(Inputs(spark, data_dir)))
-    return with_slots(categories, measured(_vocabulary(categories)), CATEGORY_FEATURES).selectExpr(
+    return with_slots(categories, stage(_vocabulary(categories)), CATEGORY_FEATURES).selectExpr(
         *PAIR, SPLIT, "cliente_slot", "recrutador_slot", "vaga_areas_atuacao_clean_slot AS area_slot"
     )
 
@@ -110,7 +109,7 @@ def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_input_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the shape and sparsity of each split's feature matrix, counting all vector coordinates as non-zero."""
     rows = pin(_prepared(Inputs(spark, data_dir)).select(JOB, SPLIT, *_NUMERIC_FEATURES, *CATEGORY_FEATURES))
-    vocabulary = measured(_vocabulary(rows))
+    vocabulary = stage(_vocabulary(rows))
     filled = [f"{name} != 0" for name in _NUMERIC_FEATURES] + [f"{name}_slot IS NOT NULL" for name in CATEGORY_FEATURES]
     per_row = " + ".join([*(f"int({test})" for test in filled), str(len(VECTOR_OWNERS) * COMPONENTS)])
     return (
@@ -135,5 +134,7 @@ def build_model_input(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def export_serving_set(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the raw test applications and the fitted encoders that the ranking service works from."""
-    rows = serving_set(Workspace(spark, work_dir), Corpus.from_tables(Inputs(spark, data_dir)))
+    workspace, corpus = Workspace(spark, work_dir), Corpus.from_tables(Inputs(spark, data_dir))
+    ensure_encoders(workspace, corpus)
+    rows = serving_set(workspace, corpus)
     return rows.select(*PAIR, "nome_candidato", "cliente", "recrutador", "situacao_candidato", LABEL, *VECTOR_OWNERS)

@@ -54,7 +54,7 @@ def stage_consistency(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Compare each written stage up to the rank-ready table with its input, building them first if need be."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, work_dir)
     if not workspace.table("rank_ready").exists():
-        build_rank_ready(workspace, read_exports(inputs), inputs.read("status_scores"))
+        build_rank_ready(workspace, inputs)
     return union_all(
         quality.compare_stages(workspace.table(earlier).read(), workspace.table(later).read(), keys).selectExpr(
             f"'{earlier}' AS input", f"'{later}' AS stage", "*"

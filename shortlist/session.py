@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shortlist.sources.files import Files, Scratch
+
 Item, Result = TypeVar("Item"), TypeVar("Result")
 
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Within an exported record the last of a repeated key wins, where Spark would refuse the whole file.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams remember every id they have seen, which is more than an executor's heap holds.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,6 +37,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -82,6 +89,48 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_folder(spark: SparkSession) -> Scratch:
+    """A new folder that all executors share, and that lasts as long as the application."""
+    parent = f"{shared_folder(spark)}/shortlist"
+    return Files(spark, parent).scratch(parent)
+
+
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, in their own session or in that of ``reader``.
+
+    Like a checkpoint, the table outlives any executor. Unlike one, it is compressed, can be read by column, and tells
+    the planner its size.
+    """
+    return _written(rows, scratch_folder(rows.sparkSession), reader)
+
+
+@contextmanager
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``stage``, for a large table that nothing reads after the block. Its files are removed then."""
+    scratch = scratch_folder(rows.sparkSession)
+    try:
+        yield _written(rows, scratch, reader)
+    finally:
+        scratch.remove()
+
+
+def _written(rows: DataFrame, scratch: Scratch, reader: SparkSession | None) -> DataFrame:
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(f"{scratch.path}/rows", compression="zstd")
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(f"{scratch.path}/rows")
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of a write as soon as that write is done."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Scratch(NamedTuple):
+    path: str
+    remove: Callable[[], object]
+
+
 class Files:
     """The Hadoop file system of a path, for the metadata that is too small to be a Spark job."""
 
@@ -24,12 +31,12 @@ class Files:
         """The path with the scheme and authority that Spark would give it."""
         return self._system.makeQualified(self._path(path)).toUri().toString()
 
-    def scratch(self, parent: str) -> str:
-        """Make a new folder under ``parent``, which is removed again when this application ends."""
-        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
-        self._system.deleteOnExit(self._path(folder))
-        return folder
+    def scratch(self, parent: str) -> Scratch:
+        """Make a new folder under ``parent``, which is removed again when this application ends, or earlier on request."""
+        folder = self._path(path := f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._system.mkdirs(folder)
+        self._system.deleteOnExit(folder)
+        return Scratch(path, lambda: self._system.delete(folder, True))
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it doesn't exist."""
@@ -37,6 +44,14 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def listing(self, path: str) -> list[tuple[str, int, int]]:
+        """Path, length and modification time of a file, or of every file below a folder."""
+        found = []
+        for status in self._system.listStatus(self._path(path)) if self.exists(path) else ():
+            name = status.getPath().toString()
+            found += [(name, status.getLen(), status.getModificationTime())] if status.isFile() else self.listing(name)
+        return sorted(found)
+
     def read(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -17,6 +18,14 @@ from shortlist.sources.schemas import SCHEMAS
 # A stream works off a backlog in batches of this size, so that a stop loses no more than one of them.
 BATCH_BYTES = 64 * 2**30
 
+# The stored vector tables by the name of their vector column.
+VECTOR_TABLES = {"emb_cv": "cv_vectors", "emb_vaga": "vaga_vectors"}
+
+
+def stamp_of(*parts: object) -> str:
+    """A short name for the inputs and settings of a stage, which changes whenever one of them does."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:24]
+
 
 class FlatTables(NamedTuple):
     """Jobs, applications and candidates. Job ids and candidate ids are unique in their own tables."""
@@ -39,6 +48,14 @@ class Inputs:
     def has(self, name: str) -> bool:
         return Files(self.spark, self.folder).exists(self.path(name))
 
+    def stamp(self, *names: str) -> str:
+        """The stamp of some tables. It follows the paths, lengths and times of their files, and reads none of them."""
+        return self.stamp_of_paths(*map(self.path, names))
+
+    def stamp_of_paths(self, *paths: str) -> str:
+        files = Files(self.spark, self.folder)
+        return stamp_of(*map(files.listing, paths))
+
     def read(self, name: str) -> DataFrame:
         """A table under its fixed schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
@@ -65,8 +82,7 @@ class Inputs:
         return FlatTables(*(self.read(name) for name in FlatTables._fields))
 
     def vectors(self) -> dict[str, DataFrame]:
-        """The stored vector tables by the name of their vector column."""
-        return {"emb_cv": self.read("cv_vectors"), "emb_vaga": self.read("vaga_vectors")}
+        return {column: self.read(name) for column, name in VECTOR_TABLES.items()}
 
 
 def small_table(spark: SparkSession, lines: Iterable[tuple], schema: StructType | str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shortlist.operators.joins import KEYS_PER_TASK, balanced_join
+from shortlist.session import task_count
 from shortlist.sources.files import Files
-from shortlist.sources.inputs import small_table
+from shortlist.sources.inputs import small_table, stamp_of
 
 _FULL, _CHANGE = "full", "change"
 _RECEIPT = ".json"
@@ -68,7 +70,7 @@ class Output:
     def _publishing(self, kind: str, receipt: dict[str, Any]) -> Iterator[tuple[str, int]]:
         versions = self._versions()
         number = int(versions[-1].partition("-")[0]) + 1 if versions else 1
-        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}-{stamp_of(receipt['stamp'])}"
         yield folder, number
         self.files.create(folder + _RECEIPT, json.dumps(receipt).encode())
 
@@ -98,7 +100,7 @@ class Document(Output):
 class Table(Output):
     """Rows that can be replaced whole, or changed by writing only the rows that differ.
 
-    A change whose stamp equals that of the latest write is a replay and is skipped.
+    A change whose stamp is that of a write still in force is a replay and is skipped.
     """
 
     # Reading pays for every change since the last full write, so this many are folded into a new one.
@@ -136,11 +138,9 @@ class Table(Output):
             tagged = StructType([*schema.fields]).add("_op", "string").add("_version", "long")
             changes = self.spark.read.load(later, receipt["format"], tagged)
             rows = rows.withColumn("_version", F.lit(0)).unionByName(changes.where(F.col("_op") != _CLEAR).drop("_op"))
-            if receipt["keys"]:
-                hiding = changes.where(F.col("_op") != _INSERT).alias("hiding")
-                same_key = " AND ".join(f"stored.`{key}` = hiding.`{key}`" for key in receipt["keys"])
-                hidden = F.expr(f"{same_key} AND stored._version < hiding._version")
-                rows = rows.alias("stored").join(hiding, hidden, "left_anti")
+            if keys := receipt["keys"]:
+                hiding = changes.where(F.col("_op") != _INSERT).groupBy(*keys).agg(F.max("_version").alias("_since"))
+                rows = balanced_join(rows, hiding, keys, "left").where("_since IS NULL OR _version >= _since")
         return rows.select(*schema.names)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
@@ -154,7 +154,7 @@ class Table(Output):
     def _change(self, change: DataFrame, keys: Sequence[str], stamp: str | None) -> None:
         if not self.exists():
             self.write(change.where(F.col("_op") != _CLEAR).drop("_op"), stamp=stamp)
-        elif not self.has_stamp(stamp):
+        elif stamp is None or not any(name.endswith(stamp_of(stamp)) for name in self._live()):
             earlier = self._receipt()
             if earlier["keys"] not in ([], list(keys)):
                 raise ValueError(f"{self.path} has changes by {earlier['keys']}; it cannot take one by {list(keys)}.")
@@ -164,6 +164,37 @@ class Table(Output):
                 self.write(self.read(), stamp=stamp, file_format=earlier["format"])
 
 
+class BucketedTable(Output):
+    """Rows in hash buckets of one column. An update reads and rewrites only the buckets that it touches.
+
+    The receipt says in which version each bucket was last written. The first update fixes the number of buckets.
+    """
+
+    def update(
+        self, column: str, arrived: DataFrame, combine: Callable[[DataFrame], DataFrame], stamp: str | None = None
+    ) -> DataFrame:
+        """Replace the buckets that ``arrived`` has rows for by what ``combine`` makes of them, and read them back."""
+        new = {"buckets": KEYS_PER_TASK * task_count(self.spark), "versions": {}}
+        receipt = {**(self._receipt() if self.exists() else new), "stamp": stamp}
+        bucket = F.pmod(F.xxhash64(column), F.lit(receipt["buckets"])).cast("string")
+        touched = arrived.agg(F.collect_set(bucket)).first()[0]
+        if not self.has_stamp(stamp):
+            rows = combine(self.read_or_empty(arrived.schema, touched)).withColumn("bucket", bucket)
+            with self._publishing(_FULL, receipt) as (folder, _):
+                rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+                receipt["versions"] |= dict.fromkeys(touched, folder.rpartition("/")[2])
+        return self.read_or_empty(arrived.schema, touched)
+
+    def read_or_empty(self, schema: StructType | str, buckets: Iterable[str] | None = None) -> DataFrame:
+        versions = self._receipt()["versions"] if self.exists() else {}
+        wanted = versions.keys() if buckets is None else versions.keys() & buckets
+        paths = [f"{self.path}/{versions[bucket]}/bucket={bucket}" for bucket in wanted]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+
+    def _live(self) -> list[str]:
+        return [*self._receipt()["versions"].values(), self._versions()[-1]] if self.exists() else []
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     Files(spark, path).create(path, json.dumps(content, ensure_ascii=False).encode())
 

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shortlist.session import apply_defaults, shared_folder
-from shortlist.sources.outputs import Document, Output, Table
+from shortlist.sources.inputs import stamp_of
+from shortlist.sources.outputs import BucketedTable, Document, Output, Table
 
 
 class Workspace:
@@ -36,6 +34,9 @@ class Workspace:
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name))
 
+    def bucketed_table(self, name: str) -> BucketedTable:
+        return BucketedTable(self.spark, self.path(name))
+
     def document(self, name: str) -> Document:
         return Document(self.spark, self.path(name))
 
@@ -48,22 +49,3 @@ class Workspace:
         """Read a table that is complete and was made under this stamp; otherwise build and write it first."""
         table = self.table(name)
         return table.read() if table.has_stamp(stamp) else table.write(build(), partition_by, stamp)
-
-
-def stamp_of(*parts: object) -> str:
-    """A short name for the inputs and settings of a stage, which changes whenever one of them does.
-
-    DataFrames count by their content in any row order. That takes one scan without a shuffle of their rows.
-    """
-    tables = [part for part in parts if isinstance(part, DataFrame)]
-    described = [repr(part) for part in parts if not isinstance(part, DataFrame)]
-    if tables:
-        digests = reduce(DataFrame.union, (_digest(table, place) for place, table in enumerate(tables)))
-        described.append(repr(sorted(map(tuple, digests.collect()))))
-    return hashlib.sha256("\n".join(described).encode()).hexdigest()[:24]
-
-
-def _digest(table: DataFrame, place: int) -> DataFrame:
-    # The hash skips nulls, so the null flags tell a value from the same value in a neighbouring column.
-    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in table.columns)
-    return table.agg(F.lit(place), F.count("*"), F.expr(f"sum(CAST(xxhash64({values}) AS decimal(38, 0)))"))

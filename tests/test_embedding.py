@@ -132,3 +132,26 @@ def test_backfill_encodes_what_is_unusable_and_resumes(spark, odd, workspace):
 
     again = dataset.backfill_cv_vectors(workspace, applicants, completed.select(vectors.columns), SAME_NAME_BUT_IDLE)
     assert set(tuples(again, "outcome")) == {("kept",)}
+
+
+def test_the_stored_sentence_model_encodes_every_text_as_it_does_alone(spark, tiny):
+    onnxruntime, tokenizers = pytest.importorskip("onnxruntime"), pytest.importorskip("tokenizers")
+    files = {row["file_name"]: row["content"] for row in stored(tiny, "encoder_files").to_pylist()}
+    model = onnxruntime.InferenceSession(files["model.onnx"])
+    tokenizer = tokenizers.Tokenizer.from_buffer(files["tokenizer.json"])
+
+    def alone(text):
+        first, *ids, last = tokenizer.encode(text or "").ids
+        total = 0
+        for start in range(0, max(len(ids), 1), 254):
+            piece = np.array([[first, *ids[start : start + 254], last]])
+            inputs = {"input_ids": piece, "attention_mask": np.ones_like(piece), "token_type_ids": 0 * piece}
+            total += model.run(None, inputs)[0][0].sum(axis=0)
+        return total / np.linalg.norm(total)
+
+    rows = applications.embed_with_pretrained_encoder(spark, tiny).collect()
+    cvs = {row[CANDIDATE]: row["cv"] for row in stored(tiny, "applicants").to_pylist()}
+    assert len(rows) == len(cvs) + stored(tiny, "vagas").num_rows
+    for row in rows:
+        if row.entity == "candidate":
+            np.testing.assert_allclose(row.embedding, alone(cvs[row.entity_id]), atol=1e-4)

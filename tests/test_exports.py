@@ -4,10 +4,12 @@ import json
 import os
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shortlist.plans import loading
-from shortlist.queries import applications, exports, exports_sql, streams
+from shortlist.queries import applications, exports, exports_sql, quality, streams
+from shortlist.sources.export_parts import cut_export
 from shortlist.sources.inputs import Inputs
 from tests.stated import STATEMENTS
 from tests.support import assert_same_rows, at, deliver, run_sql, stop_at_write, stored, tuples
@@ -84,6 +86,65 @@ def test_a_repeated_path_is_audited_by_its_last_value(spark, tmp_path):
     assert tuples(exports.export_field_audit(spark, data)) == [("vagas", "a.b", 1, 0, 0, 0, 1)]
 
 
+def test_a_repeated_section_replaces_the_earlier_one_whole(spark, tmp_path):
+    data = deliver(tmp_path, export_files=files("vagas", '{"1": {"s": {"old": 1}, "t": 1, "s": {"new": ""}, "t": {}}}'))
+    audit = exports.export_field_audit(spark, data)
+    assert tuples(audit) == [("vagas", "s.new", 0, 1, 0, 0, 0)]
+    assert_same_rows(audit, run_sql(exports_sql.FIELD_AUDIT, data))
+
+
+@pytest.fixture
+def every_file_is_large(monkeypatch):
+    monkeypatch.setattr("shortlist.sources.exports.MAX_FILE_BYTES", -1)
+    monkeypatch.setattr("shortlist.sources.exports.PART_CHARS", 40)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        exports.ingest_prospects,
+        exports.export_quarantine,
+        exports.export_field_audit,
+        exports.exports_to_json_lines,
+        exports.replace_prospect_lists,
+        quality.export_id_quality,
+        streams.stream_ingest_exports,
+    ],
+)
+def test_cutting_files_into_parts_changes_no_result(spark, odd, every_file_is_large, query):
+    assert_same_rows(query(spark, odd), run_sql(STATEMENTS[query], odd))
+
+
+def test_only_the_last_of_a_repeated_list_is_cut():
+    verdict, parts = cut_export('{"1": {"list": [1, 2], "t": 1.50, "l\\u0069st": [3, "4"]}, "2": []}', "list", 1)
+    assert verdict == "ok" and sorted((*part[1:], json.loads(part.body)) for part in parts) == [
+        (0, 0, {"1": {"t": 1.5, "list": [3]}}),
+        (0, 1, {"1": {"t": 1.5, "list": ["4"]}}),
+        (1, 0, {"2": []}),
+    ]
+    assert cut_export('{"1": {"list": [1, 2], "list": 0}}', "list", 1)[1] == [('{"1":{"list":0}}', 0, 0)]
+
+
+def test_a_list_beyond_the_size_of_a_variant_loads_whole(spark, tmp_path, workspace):
+    entry = json.dumps({"codigo": "7", "nome": 5, "comentario": "x" * 1000})
+    long_list = f'{{"titulo": "Pool", "prospects": [{",".join([entry] * 135_000)}, {json.dumps(entry)}]}}'
+    assert len(long_list) > 2**27
+    body = f'{{"1001": {long_list}, "1": {{"prospects": [{entry}]}}}}'
+    data = deliver(tmp_path, export_files=files("prospects", body))
+    assert tuples(exports.export_quarantine(spark, data)) == [(0, "prospects", "ok", 2, 0, 0, 0, 2)]
+    ledger = streams.stream_ingest_exports(spark, data, workspace.root)
+    assert tuples(ledger, "record_id", "flat_rows") == [(1, 1), (1001, 135_000)]
+    for rows in (exports.ingest_prospects(spark, data), workspace.table("delivered_prospects").read()):
+        counts = rows.groupBy("codigo_vaga", "codigo_candidato", "nome_candidato", "titulo_vaga").count()
+        assert tuples(counts) == [(1, 7, "", "", 1), (1001, 7, "", "Pool", 135_000)]
+
+
+def test_a_limit_that_remains_raises(spark, tmp_path):
+    data = deliver(tmp_path, export_files=files("applicants", json.dumps({"1": {"cv_pt": "x" * (2**27 + 1)}})))
+    with pytest.raises(PySparkException, match="too large or too deep"):
+        exports.ingest_applicants(spark, data)
+
+
 def test_exports_can_be_a_folder_of_files(spark, tmp_path):
     folder = tmp_path / "exports" / "applicants"
     folder.mkdir(parents=True)
@@ -114,11 +175,9 @@ def test_a_missing_kind_of_export_is_named(spark, tmp_path):
         applications.build_rank_ready(spark, data)
 
 
-def test_a_second_upsert_finds_nothing_to_change(spark, odd, workspace):
-    first = exports.upsert_applicants(spark, odd, workspace.root)
-    second = exports.upsert_applicants(spark, odd, workspace.root)
-    assert_same_rows(second.drop("outcome"), first.drop("outcome"))
-    assert set(tuples(second, "outcome")) == {("kept",), ("unchanged",)}
+def test_a_second_upsert_changes_nothing_and_reports_the_same(spark, odd, workspace):
+    assert_same_rows(*(exports.upsert_applicants(spark, odd, workspace.root) for _ in range(2)))
+    assert spark.read.parquet(workspace.table("current_applicants").folder()).isEmpty()
 
 
 def test_replacing_lists_twice_changes_nothing(spark, odd, workspace):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortlist.domain import CANDIDATE, JOB
-from shortlist.operators.joins import HotIds, attach
+from shortlist.models.onehot import fit_vocabulary, with_slots
+from shortlist.operators.joins import HotIds, attach, overlay
 from shortlist.operators.merge import merge_tables, with_vectors
 from shortlist.operators.ordering import positions, running_totals, top_n
 from shortlist.queries import evaluation, features, quality
@@ -87,14 +88,22 @@ def test_a_small_summary_is_joined_back_without_shuffling_the_rows(skewed):
     assert "BroadcastHashJoin" in plan and "ShuffleQueryStage" not in plan
 
 
-def test_a_large_summary_leaves_the_hot_key_splittable(spark, skewed, as_on_a_cluster):
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": 30,
-    }
-    with settings(spark, small_limits):
-        assert "skew=true" in final_plan(attach(skewed, skewed.groupBy(JOB).count(), [JOB]))
+def test_no_task_joins_a_hot_key_alone_when_nothing_is_broadcast(spark, skewed, workspace, as_on_a_cluster):
+    others = spark.range(1, 3000, 2).toDF(JOB)
+    table = workspace.table("t")
+    table.write(skewed)
+    table.replace_groups(others, skewed.limit(0))
+    named = skewed.withColumn("name", F.col(JOB).cast("string"))
+    left = skewed.where(f"{JOB} % 2 = 0").count()
+    with settings(spark, {"spark.sql.shuffle.partitions": 30, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joins = [
+            (attach(skewed, skewed.groupBy(JOB).count(), [JOB]), 30_000),
+            (overlay(skewed, others, skewed.limit(0)), left),
+            (table.read(), left),
+            (with_slots(named, fit_vocabulary(named, ["name"]), ["name"]).where("name_slot IN (0, 1)"), 30_000),
+        ]
+        for joined, rows in joins:
+            assert largest_task_share(joined) < 0.15 and joined.count() == rows
 
 
 def test_narrow_queries_read_no_long_text(spark, tiny):
