@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.llm.frames import lookup, stage
+from shortlist.operators.joins import salted_join
+from shortlist.session import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         parents = stage(edges.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("n")))
         above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
-        skipped = lookup(parents.drop("n"), above, "parent", "left").select(
+        skipped = salted_join(parents.drop("n"), above, "parent", "left").select(
             "node", F.coalesce("grandparent", "parent").alias("root"), F.col("grandparent").isNotNull().alias("changed")
         )
         forks = parents.where(F.col("n") > 1)
-        others = lookup(edges.select("node", "root"), forks, "node", sizes=forks).where(F.col("root") != F.col("parent"))
+        others = salted_join(edges.select("node", "root"), forks, "node", sizes=forks).where(F.col("root") != F.col("parent"))
         handed = others.select(F.col("root").alias("node"), F.col("parent").alias("root"), F.lit(True).alias("changed"))
         edges = stage(skipped.unionByName(handed))
         if edges.where("changed").isEmpty():

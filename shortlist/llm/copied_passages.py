@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from shortlist.llm.anchors import anchored_segments
 from shortlist.llm.arrays import word_hashes
 from shortlist.llm.expressions import between, blank_separated_words, gaps, let, total_length
-from shortlist.llm.frames import SALT, bucket_count, lookup, row_key, salted, stage, text_or_empty, with_findings
+from shortlist.llm.frames import bucket_count, row_key, text_or_empty, with_findings
 from shortlist.llm.suffix_automaton import SuffixAutomaton
+from shortlist.operators.joins import SALT, salted, salted_join
+from shortlist.session import stage
 
 SEGMENTS_PER_SHARD = 1000
 SEGMENTS_PER_LANE = 10_000
@@ -80,7 +82,7 @@ def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
         (doc_id > F.col("first")).alias("streamed"),
         (F.col("n") > MAX_SEGMENTS_PER_ANCHOR).alias("crowded"),
     )
-    wanted = lookup(segments, shared, "anchor", sizes=shared)
+    wanted = salted_join(segments, shared, "anchor", sizes=shared)
     per_text = stage(wanted.groupBy("key").agg(F.collect_set(segment).alias("wanted")))
 
     def cut_out(words: Column) -> Column:
@@ -105,7 +107,7 @@ def _matched_spans(segments: DataFrame, threshold: int) -> DataFrame:
     dealt = segments.withColumns({"shard": F.pmod("anchor", F.lit(shards)), "owner": F.col("key.id")})
     reference = dealt.where("reference").groupBy("shard", "body").agg(F.min("owner").alias("owner"))
     stretches = dealt.where("streamed").select("shard", "body", "owner", "key", "start")
-    in_lanes, reference_per_lane = salted(stretches, reference, "shard", per_salt=SEGMENTS_PER_LANE)
+    in_lanes, reference_per_lane = salted(stretches, reference, ["shard"], per_salt=SEGMENTS_PER_LANE)
     both = in_lanes.unionByName(reference_per_lane, allowMissingColumns=True)
     reference_first = F.col("start").isNotNull()
     lanes = both.repartition("shard", SALT).sortWithinPartitions("shard", SALT, reference_first, "owner")

@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 
 from shortlist.llm import folding
 from shortlist.llm.expressions import merged, total_length
-from shortlist.llm.frames import row_key, stage, text_or_empty
+from shortlist.llm.frames import row_key, text_or_empty
 from shortlist.operators.joins import union_all
+from shortlist.session import stage
 
 # An automaton takes some 400 times the memory of its items' text.
 MAX_AUTOMATON_BYTES = 2**19

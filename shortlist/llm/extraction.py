@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shortlist.llm.arrays import slices
-from shortlist.llm.frames import lookup, row_key, stage, text_or_empty
+from shortlist.llm.frames import row_key, text_or_empty
 from shortlist.llm.main_text import Article
+from shortlist.operators.joins import salted_join
+from shortlist.session import stage
 
 MAX_BROADCAST_SUBTREES = 500_000
 
@@ -60,7 +62,7 @@ def extract_main_text(
             by_site[site].add(subtree)
         keyed = keyed.withColumn("own", F.array().cast("array<long>"))
     else:
-        deleted = lookup(_held_subtrees(hashed), templates.select("site_subtree"), "site_subtree", sizes=templates)
+        deleted = salted_join(_held_subtrees(hashed), templates.select("site_subtree"), "site_subtree", sizes=templates)
         per_page = stage(deleted.groupBy("key", "host").agg(F.collect_set("subtree").alias("own")))
         keyed = keyed.join(per_page.hint("shuffle_hash"), ["key", "host"], "left")
     shared = pages.sparkSession.sparkContext.broadcast(dict(by_site))
@@ -96,7 +98,7 @@ def _templates(hashed: DataFrame, unmarked: Recurrence, in_article: Recurrence)
     counted = by_subtree.agg(F.count("*").alias("n"), different.alias("pages"))
     recurring = stage(counted.where(F.col("pages") >= min(unmarked.pages, in_article.pages)))
     is_template = F.when(F.col("is_marked"), in_article.reached()).otherwise(unmarked.reached())
-    return stage(lookup(recurring, sites, "site").where(is_template))
+    return stage(salted_join(recurring, sites, "site").where(is_template))
 
 
 def _hash_subtrees(keyed: DataFrame) -> DataFrame:

@@ -1,28 +1,17 @@
-"""DataFrame steps that the corpus operators share: row keys, durable intermediate tables and skew-proof joins."""
+"""DataFrame steps that the corpus operators share."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.session import shared_folder, task_count
-from shortlist.sources.files import Files
-
-# The broadcast list of hot keys is never longer than this. A key that misses it holds under 1 / MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 100_000
-ROWS_PER_SALT = 128
-SALT = "salt"
+from shortlist.operators.joins import KEYS_PER_TASK
+from shortlist.session import task_count
 
 ALL = ("*",)
 
-# Keys land on tasks by hash, so they come out even only if there are several for each task.
-KEYS_PER_TASK = 4
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
@@ -44,60 +33,6 @@ def with_findings(docs: DataFrame, findings: DataFrame, keep: Sequence[str] = AL
     return rows.join(findings.hint("shuffle_hash"), "key", "left").drop("key")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that all executors share, and that lasts as long as the application."""
-    parent = f"{shared_folder(spark)}/shortlist"
-    return Files(spark, parent).scratch(parent)
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
-
-    Like a checkpoint, the table outlives any executor. Unlike one, it is compressed, can be read by column, and tells
-    the planner its size.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    with releasing_shuffles(spark):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees the shuffle files of a write as soon as that write is done."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def bucket_count(spark: SparkSession, total: int | None, per_bucket: int) -> int:
     """How many hash buckets hold ``total`` at ``per_bucket`` each, and also keep all tasks evenly busy."""
     return max(KEYS_PER_TASK * task_count(spark), (total or 0) // per_bucket)
-
-
-def salted(
-    rows: DataFrame, table: DataFrame, key: str, sizes: DataFrame | None = None, per_salt: int = ROWS_PER_SALT
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the ``rows`` of each hot key over several salts, and copy that key's rows of ``table`` to every one.
-
-    ``sizes`` gives the number of rows per key as ``n``, where that is known already.
-    """
-    if sizes is None:
-        sizes = rows.groupBy(key).agg(F.count("*").alias("n"))
-    most = KEYS_PER_TASK * task_count(rows.sparkSession)
-    hottest = sizes.where(F.col("n") > per_salt).select(key, "n").orderBy(F.desc("n"), key).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(hottest.select(key, F.least(F.ceil(F.col("n") / per_salt), F.lit(most)).alias("salts")))
-    salts = F.coalesce("salts", F.lit(1)).cast("int")
-    dealt = rows.join(hot, key, "left").withColumn(SALT, F.pmod(F.hash(*rows.columns), salts))
-    copied = table.join(hot, key, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("salts"), copied.drop("salts")
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", sizes: DataFrame | None = None) -> DataFrame:
-    """An inner or left join that stays balanced however many of the ``rows`` share a key."""
-    dealt, copied = salted(rows, table, key, sizes)
-    return dealt.join(copied, [key, SALT], how).drop(SALT)

@@ -24,7 +24,9 @@ from shortlist.llm import minhash
 from shortlist.llm.arrays import as_binary, flat_bytes, slices
 from shortlist.llm.components import connected_components, local_roots
 from shortlist.llm.expressions import digest
-from shortlist.llm.frames import lookup, stage, text_or_empty
+from shortlist.llm.frames import text_or_empty
+from shortlist.operators.joins import salted_join
+from shortlist.session import stage
 
 BLOCK_NODES = 256
 BLOCK_SHINGLES = 500_000
@@ -71,7 +73,7 @@ def near_duplicate_classes(
         (F.coalesce("linked", F.lit(0)) + F.col("n") - 1).alias("n_links"),
         F.col("n").alias("n_copies"),
     )
-    return lookup(members.select("doc_id", "digest"), per_text, "digest", sizes=nodes).drop("digest")
+    return salted_join(members.select("doc_id", "digest"), per_text, "digest", sizes=nodes).drop("digest")
 
 
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
@@ -112,21 +114,21 @@ def _seats(nodes: DataFrame, hashes: int, width: int) -> DataFrame:
     counted = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("leader"))
     buckets = stage(counted.where(F.col("n") > 1))
     led = stage(
-        lookup(entries, buckets, "bucket", sizes=buckets)
+        salted_join(entries, buckets, "bucket", sizes=buckets)
         .groupBy("node", "shingles")
         .agg(F.min("leader").alias("leader"), F.collect_set("bucket").alias("buckets"))
     )
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("shingles") / BLOCK_SHINGLES)).alias("blocks")
     groups = led.groupBy("leader").agg(F.count("*").alias("n"), blocks)
     block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
-    return lookup(led, groups, "leader", sizes=groups).select("node", block, "buckets")
+    return salted_join(led, groups, "leader", sizes=groups).select("node", block, "buckets")
 
 
 def _tiles(seats: DataFrame) -> DataFrame:
     """Each node once for every block that it shares a bucket with, the two blocks being ``low`` and ``high``."""
     entries = seats.select("node", "block", F.explode("buckets").alias("bucket"))
     cells = stage(entries.groupBy("bucket", "block").agg(F.collect_list("node").alias("nodes")))
-    meetings = lookup(cells, cells.select("bucket", F.col("block").alias("other")), "bucket")
+    meetings = salted_join(cells, cells.select("bucket", F.col("block").alias("other")), "bucket")
     sides = (
         meetings.where((F.col("block") != F.col("other")) | (F.size("nodes") > 1))
         .groupBy("block", "other")

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from shortlist.llm import folding
 from shortlist.llm.expressions import let
-from shortlist.llm.frames import ALL, row_key, stage, text_or_empty, with_findings
+from shortlist.llm.frames import ALL, row_key, text_or_empty, with_findings
 from shortlist.llm.license_templates import TEMPLATES, Template
 from shortlist.operators.joins import BROADCAST_ROWS
+from shortlist.session import stage
 from shortlist.sources.inputs import small_table
 
 # A template is cut into grams of the largest of these sizes that it has words for.

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortlist.llm.arrays import as_binary, ranges
-from shortlist.llm.frames import bucket_count, stage, text_or_empty
+from shortlist.llm.frames import bucket_count, text_or_empty
 from shortlist.llm.packing_plan import Run, plan_bins
 from shortlist.llm.tokens import Encoder, share_tokenizer
+from shortlist.session import stage
 from shortlist.sources.inputs import small_table
 
 _PIECES_PER_BUCKET = 1_000_000

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shortlist.llm.copied_passages import remove_copied_passages
 from shortlist.llm.decontamination import find_contamination
 from shortlist.llm.extraction import extract_main_text
-from shortlist.llm.frames import scratch_folder
 from shortlist.llm.jaccard_join import near_duplicate_classes
 from shortlist.llm.license_scan import scan_licenses
 from shortlist.llm.license_templates import COMMON_NAMES, TEMPLATES
@@ -18,6 +17,7 @@ from shortlist.llm.repeated_bytes import remove_repeated_bytes
 from shortlist.llm.secret_scan import EXAMPLE, GENERIC_RULES, LIVE, scan_secrets
 from shortlist.llm.token_files import read_token_files, write_token_files
 from shortlist.llm.tokens import default_tokenizer_path
+from shortlist.session import scratch_folder
 from shortlist.sources.inputs import Inputs, spread
 
 END_ID = 2
@@ -153,7 +153,7 @@ def token_file_report(
 
     Without a ``folder``, the files last only as long as the application.
     """
-    folder = folder or scratch_folder(spark)
+    folder = folder or scratch_folder(spark).path
     tokenizer_path = tokenizer_path or default_tokenizer_path(FILE_TOKENIZER)
     write_token_files(read_documents(spark, data_dir), folder, tokenizer_path, END_ID)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from shortlist.llm.anchors import anchored_segments
 from shortlist.llm.arrays import flat_bytes, run_edges
 from shortlist.llm.expressions import between, byte_slices, digest, gaps, let, span, total_length
-from shortlist.llm.frames import bucket_count, lookup, row_key, stage, text_or_empty
+from shortlist.llm.frames import bucket_count, row_key, text_or_empty
 from shortlist.llm.suffix_array import common_prefixes, sort_suffixes
+from shortlist.operators.joins import salted_join
+from shortlist.session import stage
 
 BLOCK_BYTES = 2**17
 
@@ -67,11 +69,11 @@ def _repeats(texts: DataFrame, length: int, grams: Sequence[int]) -> DataFrame:
     if crowded is None or crowded.isEmpty():
         inner = _search_blocks(distinct, length)
     else:
-        marked = lookup(distinct, crowded.select("anchor", F.lit(True).alias("crowded")), "anchor", "left", crowded)
+        marked = salted_join(distinct, crowded.select("anchor", F.lit(True).alias("crowded")), "anchor", "left", crowded)
         split = _repeats(marked.where("crowded").select("key", "copies", "body"), length, finer)
         inner = _search_blocks(marked.where(F.col("crowded").isNull()), length).unionByName(split)
     places = segments.select(F.col("key").alias("text_key"), F.col("start").alias("at"), digest(F.col("body")).alias("key"))
-    return lookup(places, stage(inner), "key", sizes=distinct).select(
+    return salted_join(places, stage(inner), "key", sizes=distinct).select(
         F.col("text_key").alias("key"), *((F.col("at") + F.col(edge)).alias(edge) for edge in ("start", "end"))
     )
 
@@ -81,7 +83,7 @@ def _shared_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
     segments = anchored_segments(texts, flat_bytes, length, gram)
     seen = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("seen")
     shared = stage(segments.groupBy("anchor").agg(F.count("*").alias("n"), seen).where(F.col("seen") > 1))
-    wanted = lookup(segments.drop("copies", "recurs"), shared.select("anchor"), "anchor", sizes=shared)
+    wanted = salted_join(segments.drop("copies", "recurs"), shared.select("anchor"), "anchor", sizes=shared)
     per_text = stage(wanted.groupBy("key").agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("wanted")))
 
     def cut_out(body: Column) -> Column:

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlist.llm.expressions import byte_slices, gaps, let, span
-from shortlist.llm.frames import ALL, lookup, row_key, stage, text_or_empty, with_findings
+from shortlist.llm.frames import ALL, row_key, text_or_empty, with_findings
+from shortlist.operators.joins import salted_join
+from shortlist.session import stage
 
 EXAMPLE, LIVE, WEAK = "example", "live", "weak"
 
@@ -93,7 +95,7 @@ def scan_secrets(
     copied = (F.col("n_owners") >= example_owners) & (F.col("n_repositories") >= example_repositories)
     verdict = F.when(copied, EXAMPLE).when(F.col("looks_random"), LIVE).otherwise(WEAK).alias("verdict")
     secret = F.struct("start", "rule", "kind", "end", "value_bytes", "fingerprint", "n_owners", "n_repositories", verdict)
-    judged = lookup(_located(matches), ownership, "fingerprint", sizes=ownership)
+    judged = salted_join(_located(matches), ownership, "fingerprint", sizes=ownership)
     found = stage(judged.groupBy("key").agg(F.sort_array(F.collect_list(secret)).alias("secrets")))
     return with_findings(docs, found, keep).select("document", F.coalesce("secrets", F.array()).alias("secrets"))
 

@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from shortlist.llm.arrays import as_binary, bounds_of, flat_bytes, row_ranges
 from shortlist.llm.bit_packing import pack_bits, unpack_bits
-from shortlist.llm.frames import releasing_shuffles, text_or_empty
+from shortlist.llm.frames import text_or_empty
 from shortlist.llm.tokens import Encoder, share_tokenizer
-from shortlist.session import task_count
+from shortlist.session import releasing_shuffles, task_count
 from shortlist.sources.files import Files
 from shortlist.sources.inputs import small_table
 
