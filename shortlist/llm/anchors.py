@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shortlist.llm.arrays import gram_hashes, ranges, slices
-from shortlist.session import stage
 
 # A text that keeps repeating itself never changes its anchor, so its segments are cut after this many windows.
 MAX_SEGMENT_WINDOWS = 512
@@ -43,7 +42,7 @@ def anchored_segments(texts: DataFrame, units_of: Units, window: int, gram: int)
                 yield pa.record_batch([*part.drop_columns("body").take(rows).columns, *figures], names=schema.names)
 
     schema = StructType([*texts.drop("body").schema, *StructType.fromDDL(_SEGMENT)])
-    return stage(texts.mapInArrow(cut_segments, schema))
+    return texts.mapInArrow(cut_segments, schema)
 
 
 def _segments(units: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:

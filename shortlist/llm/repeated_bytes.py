@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from shortlist.llm.anchors import anchored_segments
 from shortlist.llm.arrays import flat_bytes, run_edges
-from shortlist.llm.expressions import between, byte_slices, digest, gaps, let, span, total_length
-from shortlist.llm.frames import bucket_count, row_key, text_or_empty
+from shortlist.llm.expressions import between, byte_slices, digest, gaps, let, merged, span, total_length
+from shortlist.llm.frames import bucket_count, row_key, text_or_empty, with_findings
 from shortlist.llm.suffix_array import common_prefixes, sort_suffixes
 from shortlist.operators.joins import salted_join
-from shortlist.session import stage
+from shortlist.session import stage, staged
 
 BLOCK_BYTES = 2**17
 
@@ -40,22 +40,21 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200) -> DataFrame:
     if min_length < 1:
         raise ValueError("min_length must be positive.")
     body = text_or_empty().cast("binary").alias("body")
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("document"), body)
-    texts = keyed.select("key", F.lit(1).cast("long").alias("copies"), "body")
-    repeats = _repeats(texts, min_length, grams=[max(1, 2 * min_length // 5), min_length])
-    found = stage(repeats.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("repeats")))
-    left = keyed.join(found, "key", "left").withColumn("left", gaps(F.col("repeats"), F.length("body")))
-    return left.select(
+    texts = docs.select(row_key().alias("key"), F.lit(1).cast("long").alias("copies"), body)
+    found = _repeats(texts, min_length, grams=[max(1, 2 * min_length // 5), min_length])
+    text = text_or_empty("document.text")
+    rows = with_findings(docs, found, n_bytes=F.octet_length(text_or_empty()).cast("long"))
+    return rows.withColumn("left", gaps(F.col("repeats"), F.col("n_bytes"))).select(
         "document",
-        F.length("body").cast("long").alias("n_bytes"),
+        "n_bytes",
         between(F.col("left")).alias("spans"),
-        (F.length("body") - total_length(F.col("left"))).alias("n_removed"),
-        F.array_join(byte_slices(F.col("body"), F.col("left")), "").cast("binary").alias("kept"),
+        (F.col("n_bytes") - total_length(F.col("left"))).alias("n_removed"),
+        F.array_join(byte_slices(text, F.col("left")), "").cast("binary").alias("kept"),
     )
 
 
 def _repeats(texts: DataFrame, length: int, grams: Sequence[int]) -> DataFrame:
-    """``key``, ``start`` and ``end`` of the repeated stretches of texts that each stand for some ``copies``.
+    """The maximal runs of ``repeats`` by ``key``, among texts that each stand for some ``copies``.
 
     The segments of a crowded anchor, such as the many different surroundings of one common line, are themselves taken
     as texts and anchored by the next of the ``grams``. The last gram is the whole window, which leaves no crowd.
@@ -72,19 +71,20 @@ def _repeats(texts: DataFrame, length: int, grams: Sequence[int]) -> DataFrame:
         marked = salted_join(distinct, crowded.select("anchor", F.lit(True).alias("crowded")), "anchor", "left", crowded)
         split = _repeats(marked.where("crowded").select("key", "copies", "body"), length, finer)
         inner = _search_blocks(marked.where(F.col("crowded").isNull()), length).unionByName(split)
-    places = segments.select(F.col("key").alias("text_key"), F.col("start").alias("at"), digest(F.col("body")).alias("key"))
-    return salted_join(places, stage(inner), "key", sizes=distinct).select(
-        F.col("text_key").alias("key"), *((F.col("at") + F.col(edge)).alias(edge) for edge in ("start", "end"))
-    )
+    places = segments.select(F.col("key").alias("text"), F.col("start").alias("at"), digest(F.col("body")).alias("key"))
+    runs = salted_join(places, stage(inner), "key", sizes=distinct).select("text", "at", F.inline("repeats"))
+    in_text = span(F.col("at") + F.col("start"), F.col("at") + F.col("end"))
+    return stage(runs.groupBy(F.col("text").alias("key")).agg(merged(F.collect_set(in_text)).alias("repeats")))
 
 
 def _shared_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
     """The segments whose anchor occurs more than once, with their bytes as ``body``."""
-    segments = anchored_segments(texts, flat_bytes, length, gram)
-    seen = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("seen")
-    shared = stage(segments.groupBy("anchor").agg(F.count("*").alias("n"), seen).where(F.col("seen") > 1))
-    wanted = salted_join(segments.drop("copies", "recurs"), shared.select("anchor"), "anchor", sizes=shared)
-    per_text = stage(wanted.groupBy("key").agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("wanted")))
+    with staged(anchored_segments(texts, flat_bytes, length, gram)) as segments:
+        seen = F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("seen")
+        shared = stage(segments.groupBy("anchor").agg(F.count("*").alias("n"), seen).where(F.col("seen") > 1))
+        wanted = salted_join(segments.drop("copies", "recurs"), shared.select("anchor"), "anchor", sizes=shared)
+        segment = F.struct("start", "windows", "anchor")
+        per_text = stage(wanted.groupBy("key").agg(F.sort_array(F.collect_set(segment)).alias("wanted")))
 
     def cut_out(body: Column) -> Column:
         return F.transform(
@@ -99,11 +99,14 @@ def _search_blocks(distinct: DataFrame, length: int) -> DataFrame:
     def search_block(block: pa.Table) -> pa.Table:
         text, bounds = flat_bytes(block["body"].combine_chunks())
         rows, starts, ends = _repeated_runs(text, bounds, block["copies"].to_numpy(), length)
-        return pa.table({"key": block["key"].take(rows), "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
+        segments, firsts = np.unique(rows, return_index=True)
+        runs = pa.StructArray.from_arrays([starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"])
+        repeats = pa.ListArray.from_arrays(np.append(firsts, len(rows)), runs)
+        return pa.table({"key": block["key"].take(segments), "repeats": repeats})
 
     blocks = bucket_count(distinct.sparkSession, distinct.agg(F.sum(F.length("body"))).first()[0], BLOCK_BYTES)
     dealt = distinct.select(F.pmod("anchor", F.lit(blocks)).alias("block"), "key", "copies", "body")
-    return dealt.groupBy("block").applyInArrow(search_block, "key binary, start int, end int")
+    return dealt.groupBy("block").applyInArrow(search_block, "key binary, repeats array<struct<start: int, end: int>>")
 
 
 def _repeated_runs(text: np.ndarray, bounds: np.ndarray, copies: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
