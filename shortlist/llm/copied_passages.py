@@ -23,7 +23,7 @@ from shortlist.llm.expressions import between, blank_separated_words, gaps, let,
 from shortlist.llm.frames import bucket_count, row_key, text_or_empty, with_findings
 from shortlist.llm.suffix_automaton import SuffixAutomaton
 from shortlist.operators.joins import SALT, salted, salted_join
-from shortlist.session import stage
+from shortlist.session import stage, staged
 
 SEGMENTS_PER_SHARD = 1000
 SEGMENTS_PER_LANE = 10_000
@@ -39,8 +39,8 @@ def remove_copied_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
     within one document stay.
 
     Gives one row per input row: ``document``, the input row untouched; ``n_words``; ``spans``, the maximal removed runs
-    in words; ``n_removed``; and the ``kept`` words, joined by blanks. A null text has no words. Rows with equal ids take
-    nothing from each other, and a row without an id neither takes nor loses anything.
+    in words; ``n_removed``; and the ``kept`` words, joined by blanks. A null text has no words. Rows with equal ids
+    take nothing from each other, and a row without an id neither takes nor loses anything.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive.")
@@ -70,10 +70,8 @@ def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
 
     A segment is ``reference`` if a later document has its anchor, and ``streamed`` if an earlier one does.
     """
-    segments = anchored_segments(texts, word_hashes, window, gram=max(1, 2 * window // 5)).drop("recurs")
     doc_id = F.col("key.id")
     extent = F.count("*").alias("n"), F.min(doc_id).alias("first"), F.max(doc_id).alias("last")
-    shared = stage(segments.groupBy("anchor").agg(*extent).where(F.col("first") < F.col("last")))
     segment = F.struct(
         "start",
         "windows",
@@ -82,8 +80,10 @@ def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
         (doc_id > F.col("first")).alias("streamed"),
         (F.col("n") > MAX_SEGMENTS_PER_ANCHOR).alias("crowded"),
     )
-    wanted = salted_join(segments, shared, "anchor", sizes=shared)
-    per_text = stage(wanted.groupBy("key").agg(F.collect_set(segment).alias("wanted")))
+    with staged(anchored_segments(texts, word_hashes, window, max(1, 2 * window // 5)).drop("recurs")) as segments:
+        shared = stage(segments.groupBy("anchor").agg(*extent).where(F.col("first") < F.col("last")))
+        wanted = salted_join(segments, shared, "anchor", sizes=shared)
+        per_text = stage(wanted.groupBy("key").agg(F.sort_array(F.collect_set(segment)).alias("wanted")))
 
     def cut_out(words: Column) -> Column:
         def passages(each: Column) -> Column:
@@ -116,14 +116,14 @@ def _matched_spans(segments: DataFrame, threshold: int) -> DataFrame:
         lane, automaton = None, None
         for batch in batches:
             found = []
-            columns = (batch[name].to_pylist() for name in ("shard", SALT, "body", "owner", "start"))
-            for row, (shard, salt, body, owner, start) in enumerate(zip(*columns)):
+            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in ("shard", SALT, "body", "owner"))
+            starts = batch["start"].fill_null(-1).to_numpy().tolist()
+            for row, (shard, salt, body, owner, start) in enumerate(zip(*columns, starts)):
                 if (shard, salt) != lane:
                     lane, automaton = (shard, salt), SuffixAutomaton()
-                if start is None:
+                if start < 0:
                     automaton.add(body.split(), owner)
-                else:
-                    lengths = automaton.matching_statistics(body.split(), before=owner)
+                elif max(lengths := automaton.matching_statistics(body.split(), before=owner)) >= threshold:
                     found += [(row, start + first, start + end) for first, end in _maximal_spans(lengths, threshold)]
             if found:
                 rows, starts, ends = (pa.array(column, pa.int32()) for column in zip(*found))
@@ -135,5 +135,5 @@ def _matched_spans(segments: DataFrame, threshold: int) -> DataFrame:
 
 def _maximal_spans(lengths: list[int], threshold: int) -> list[tuple[int, int]]:
     """The long matches among matching statistics that the next word doesn't carry on."""
-    following = [*lengths[1:], 0]
-    return [(end - n, end) for end, n in enumerate(lengths, 1) if n >= threshold and following[end - 1] <= n]
+    matches = ((end, lengths[end - 1]) for end in range(threshold, len(lengths) + 1))
+    return [(end - n, end) for end, n in matches if n >= threshold and lengths[end : end + 1] != [n + 1]]
