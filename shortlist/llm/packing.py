@@ -6,8 +6,9 @@ length go to which sequences, and Spark ranks and places the pieces.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 
 import numpy as np
@@ -71,7 +72,7 @@ def pack(pieces: DataFrame, capacity: int, groups: int = 512, small_share: float
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}.")
     slots = _slots(pieces.sparkSession, plan_bins(counts, capacity, groups, small_share))
-    ranked = _ranked_within_length(rows, sum(counts.values()))
+    ranked = _ranked_within_length(rows, counts)
     placed = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
     return placed.selectExpr(
         "row.*",
@@ -91,10 +92,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_within_length(rows: DataFrame, total: int) -> DataFrame:
-    """Number the rows of each length from 0. One length may hold most rows, so they are numbered in hash buckets."""
-    buckets = bucket_count(rows.sparkSession, total, _PIECES_PER_BUCKET)
-    dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(buckets)))
+def _ranked_within_length(rows: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Number the rows of each length from 0. A frequent length is numbered in as many hash buckets as it needs."""
+    spark, total = rows.sparkSession, sum(counts.values())
+    buckets = bucket_count(spark, total, _PIECES_PER_BUCKET)
+    needed = [(length, math.ceil(buckets * n / total)) for length, n in counts.items()]
+    sized = rows.join(F.broadcast(small_table(spark, needed, "length long, buckets long")), "length")
+    dealt = sized.withColumn("bucket", F.pmod(F.xxhash64("row"), "buckets"))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("bucket"))
     before = dealt.groupBy("length", "bucket").count().withColumn("before", so_far - F.col("count"))
     within = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("row"))
