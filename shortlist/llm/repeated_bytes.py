@@ -19,7 +19,7 @@ from shortlist.llm.arrays import flat_bytes, run_edges
 from shortlist.llm.expressions import between, byte_slices, digest, gaps, let, merged, span, total_length
 from shortlist.llm.frames import bucket_count, row_key, text_or_empty, with_findings
 from shortlist.llm.suffix_array import common_prefixes, sort_suffixes
-from shortlist.operators.joins import salted_join
+from shortlist.operators.joins import attach, salted_join
 from shortlist.session import stage, staged
 
 BLOCK_BYTES = 2**17
@@ -68,7 +68,7 @@ def _repeats(texts: DataFrame, length: int, grams: Sequence[int]) -> DataFrame:
     if crowded is None or crowded.isEmpty():
         inner = _search_blocks(distinct, length)
     else:
-        marked = salted_join(distinct, crowded.select("anchor", F.lit(True).alias("crowded")), "anchor", "left", crowded)
+        marked = attach(distinct, crowded.select("anchor", F.lit(True).alias("crowded")), ["anchor"], "left")
         split = _repeats(marked.where("crowded").select("key", "copies", "body"), length, finer)
         inner = _search_blocks(marked.where(F.col("crowded").isNull()), length).unionByName(split)
     places = segments.select(F.col("key").alias("text"), F.col("start").alias("at"), digest(F.col("body")).alias("key"))
