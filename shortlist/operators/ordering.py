@@ -5,30 +5,63 @@ A plain window sorts each group in one task, which fails when one job or one fea
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlist.session import pin
+from shortlist.operators.joins import KEYS_PER_TASK
+from shortlist.session import pin, task_count
 
 Order = Sequence[Column | str]
 
+# One task sorts a group of this size in no time, whatever share of the rows it is.
+MIN_SLICED_ROWS = 5_000
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column | str]
 ) -> DataFrame:
     """Add for each name in ``amounts`` its running sum through the row, and as ``<name>_total`` its group's sum.
 
-    The rows are cut into even slices by group and order, so a large group spans many slices. Each slice is summed on
-    its own, and then gets what its group has in the other slices. Only the first and the last group of a slice can
-    reach into another one, so at most two rows per slice are broadcast, whatever the size of the data.
+    The groups are counted first. Ordinary ones take a plain window and one shuffle; only those that would fill over a
+    quarter of an even task, of which there are at most four per task, are summed in slices.
 
     ``order`` must tell all rows of a group apart, and the amounts must not be null.
     """
-    valued = rows.withColumns({name: F.col(a) if isinstance(a, str) else a for name, a in amounts.items()})
+    valued = pin(rows.withColumns({name: F.col(a) if isinstance(a, str) else a for name, a in amounts.items()}))
+    group, most = F.xxhash64(F.lit(0), *keys), KEYS_PER_TASK * task_count(rows.sparkSession)
+    counts = valued.select(group.alias("group")).rollup("group").count().where(F.col("count") > MIN_SLICED_ROWS)
+    largest = dict(counts.orderBy(F.desc("count")).take(most + 1))
+    total = largest.pop(None, 0)
+    hot = [hashed for hashed, size in largest.items() if size * most > total]
+
+    kept = [name for name in rows.columns if name not in amounts]
+    sums = [total.alias(name) for name, total in _window_sums(keys, order, amounts).items()]
+    ordinary = valued.where(~group.isin(hot)).select(*kept, *sums)
+    if not hot:
+        return ordinary
+    return ordinary.unionByName(_summed_in_slices(valued.where(group.isin(hot)), keys, order, list(amounts)))
+
+
+def _window_sums(keys: Sequence[str], order: Order, amounts: Iterable[str]) -> dict[str, Column]:
+    ordered = Window.partitionBy(*keys or [F.lit(0)]).orderBy(*order)
+    frames = {"": Window.currentRow, "_total": Window.unboundedFollowing}
+    return {
+        f"{name}{suffix}": F.sum(name).over(ordered.rowsBetween(Window.unboundedPreceding, end))
+        for name in amounts
+        for suffix, end in frames.items()
+    }
+
+
+def _summed_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
+    """Cut the rows into even slices by group and order, sum each on its own, and add what its group has in the others.
+
+    Only the first and the last group of a slice can reach into another one, so at most two rows per slice are
+    broadcast, whatever the size of the data.
+    """
     # The borders come from a sample. Pinning makes both readers below, and any retried task, see the same slices.
-    sliced = pin(valued.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = pin(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     piece = F.struct("_slice", *keys).alias("_piece")
 
     pieces = Window.partitionBy(*keys).orderBy("_slice")
@@ -46,13 +79,10 @@ def running_totals(
         .where("_pieces > 1")
     )
 
-    local = Window.partitionBy("_slice", *keys).orderBy(*order)
-    so_far = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = []
+    local, sums = _window_sums(["_slice", *keys], order, amounts), []
     for name in amounts:
-        sums.append((F.sum(name).over(so_far) + F.coalesce(f"_earlier.{name}", F.lit(0))).alias(name))
-        sums.append(F.coalesce(f"_every.{name}", F.sum(name).over(whole)).alias(f"{name}_total"))
+        sums.append((local[name] + F.coalesce(f"_earlier.{name}", F.lit(0))).alias(name))
+        sums.append(F.coalesce(f"_every.{name}", local[f"{name}_total"]).alias(f"{name}_total"))
     kept = [name for name in rows.columns if name not in amounts]
     return sliced.select("*", piece).join(F.broadcast(carried), "_piece", "left").select(*kept, *sums)
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from shortlist.operators import joins
+from shortlist.operators import joins, ordering
 from shortlist.session import build_session
 from shortlist.sources.workspace import Workspace
 from tests.odd_tables import odd_tables
@@ -28,6 +28,7 @@ def spark() -> SparkSession:
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession, monkeypatch) -> Iterator[None]:
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(ordering, "MIN_SLICED_ROWS", 0)
     with settings(spark, AS_ON_A_CLUSTER):
         yield
 
