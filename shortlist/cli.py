@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -30,11 +31,11 @@ from shortlist.session import build_session
 MODULES = (exports, applications, features, vectors, ranking, serving, evaluation, drift, telemetry, quality, streams)
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+def all_queries(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules that take a session first."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -58,10 +59,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shortlist", description="Candidate ranking on Spark.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shortlist", description="Run a query on Spark.")
     commands = parser.add_subparsers(required=True, metavar="query")
-    for name, query in all_queries().items():
+    for name, query in all_queries(modules).items():
         purpose = inspect.getdoc(query)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(query=query)
@@ -71,8 +72,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    options = vars(_parser(modules).parse_args(argv))
     query, output = options.pop("query"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("shortlist").setLevel(logging.INFO)

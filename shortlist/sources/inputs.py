@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from shortlist.sources.schemas import SCHEMAS
 # A stream works off a backlog in batches of this size, so that a stop loses no more than one of them.
 BATCH_BYTES = 64 * 2**30
 
+# Parquet files are split between row groups, which are usually no larger than this.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 # The stored vector tables by the name of their vector column.
 VECTOR_TABLES = {"emb_cv": "cv_vectors", "emb_vaga": "vaga_vectors"}
 
@@ -93,8 +97,10 @@ def small_table(spark: SparkSession, lines: Iterable[tuple], schema: StructType
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly per-row work, if they come from too few files to keep them busy."""
+    """Deal rows out to all cores before costly per-row work, if their files are too few and small to keep them busy."""
     spark = rows.sparkSession
-    if len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
+    paths, cores = rows.inputFiles(), spark.sparkContext.defaultParallelism
+    sizes = (size for path in paths for _, size, _ in Files(spark, unquote(path)).listing(unquote(path)))
+    if len(paths) >= cores or sum(sizes) >= cores * _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(task_count(spark))
