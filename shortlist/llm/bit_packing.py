@@ -1,4 +1,4 @@
-"""Fixed-width bit packing. Value ``i`` takes the bits from ``i * bits`` on, counted from the lowest of the first byte."""
+"""Fixed-width bit packing. Value ``i`` takes the bits from ``i * bits`` on, lowest bit first."""
 
 from __future__ import annotations
 

@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.coalesce("grandparent", "parent").alias("root"), F.col("grandparent").isNotNull().alias("changed")
         )
         forks = parents.where(F.col("n") > 1)
-        others = salted_join(edges.select("node", "root"), forks, "node", sizes=forks).where(F.col("root") != F.col("parent"))
+        others = salted_join(edges.select("node", "root"), forks, "node", sizes=forks).where("root != parent")
         handed = others.select(F.col("root").alias("node"), F.col("parent").alias("root"), F.lit(True).alias("changed"))
         edges = stage(skipped.unionByName(handed))
         if edges.where("changed").isEmpty():

@@ -60,7 +60,7 @@ def _simplex(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.n
 
 
 def _best_fillings(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each size, the most valuable configuration that holds it, by the dynamic program of the unbounded knapsack."""
+    """For each size, the most valuable configuration that holds it, by solving the unbounded knapsack."""
     value, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     smallest = sizes.min()
     for first in range(smallest, capacity + 1, smallest):

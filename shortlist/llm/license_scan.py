@@ -76,7 +76,8 @@ def _votes(keyed: DataFrame, templates: Sequence[Template]) -> DataFrame:
     hashed = places.withColumn("gram", F.explode(F.array(*(F.xxhash64(F.lit(k), *ahead[:k]) for k in sizes))))
     hits = hashed.join(grams, "gram").withColumn("size", F.size("gram_words"))
     diagonal = F.col("stretch") * _STRETCH + F.col("at") - F.col("template_place")
-    return hits.where(F.slice(F.array(*ahead), 1, F.col("size")) == F.col("gram_words")).withColumn("diagonal", diagonal)
+    same_words = F.slice(F.array(*ahead), 1, F.col("size")) == F.col("gram_words")
+    return hits.where(same_words).withColumn("diagonal", diagonal)
 
 
 def _merged_diagonals(votes: DataFrame) -> DataFrame:

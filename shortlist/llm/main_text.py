@@ -48,7 +48,7 @@ class Article:
         return list({each.subtree for each in blocks})
 
     def text(self, template: Container[int] = ()) -> str:
-        """The blocks outside the ``template`` subtrees, one per line. An unmarked page also loses blocks of links only."""
+        """The blocks outside the ``template`` subtrees, one per line. An unmarked page also loses its bare links."""
         elements = self._page.elements
         recurring = self._covered(each for each in elements if each.subtree in template)
         linked = self._covered(each for each in elements if each.tag == "a" and not self.is_marked)

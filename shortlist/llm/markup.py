@@ -1,7 +1,7 @@
 """Reading HTML into a flat list of text pieces and the elements that span them.
 
-The reader forgives what browsers forgive (missing and stray end tags), takes time in proportion to the page, and uses no
-recursion, so no page is too deep or too broken.
+The reader forgives what browsers forgive (missing and stray end tags), takes time in proportion to the page, and uses
+no recursion, so no page is too deep or too broken.
 """
 
 from __future__ import annotations
@@ -23,7 +23,12 @@ _BLOCKS = frozenset(
 )
 _FRAME = frozenset(["html", "head", "body"])
 _CLOSES_SIBLINGS = {
-    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
 }
 
 _TAG = re.compile(
@@ -53,7 +58,7 @@ class Element:
 
 
 class Page:
-    """``pieces`` are decoded texts, with ``BREAK`` between blocks. ``elements`` are in the order of their start tags."""
+    """``pieces`` are decoded texts, with ``BREAK`` between blocks. ``elements`` are in the order they start."""
 
     def __init__(self, html: str):
         self.pieces: list[str | None] = []

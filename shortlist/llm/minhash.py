@@ -44,7 +44,7 @@ def required_matches(hashes: int, threshold: float, tolerance: float) -> list[in
     return [fewest(min(seen + STEP, hashes)) for seen in range(0, hashes, STEP)]
 
 
-def prune(minima: np.ndarray, left: np.ndarray, right: np.ndarray, required: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def prune(minima: np.ndarray, left: np.ndarray, right: np.ndarray, required: list[int]) -> tuple[np.ndarray, ...]:
     """The pairs of signature rows that have the ``required`` matches after every step."""
     matches = np.zeros(len(left), np.int64)
     for step, fewest in enumerate(required):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shortlist.llm.copied_passages import remove_copied_passages
 from shortlist.llm.decontamination import find_contamination
 from shortlist.llm.extraction import extract_main_text
+from shortlist.llm.frames import read_documents, read_table
 from shortlist.llm.jaccard_join import near_duplicate_classes
 from shortlist.llm.license_scan import scan_licenses
 from shortlist.llm.license_templates import COMMON_NAMES, TEMPLATES
@@ -18,7 +19,7 @@ from shortlist.llm.secret_scan import EXAMPLE, GENERIC_RULES, LIVE, scan_secrets
 from shortlist.llm.token_files import read_token_files, write_token_files
 from shortlist.llm.tokens import default_tokenizer_path
 from shortlist.session import scratch_folder
-from shortlist.sources.inputs import Inputs, spread
+from shortlist.sources.inputs import spread
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
@@ -26,14 +27,6 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 FILE_TOKENIZER = "word_bpe_49k.json"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Inputs(spark, data_dir).read_as_stored(name)
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
-
-
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word and line statistics of every document, and whether the quality rules keep it."""
     return apply_quality_rules(read_documents(spark, data_dir)).select(

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlist.llm.expressions import byte_slices, gaps, let, span
+from shortlist.llm.expressions import byte_slices, gaps, span
 from shortlist.llm.frames import ALL, row_key, text_or_empty, with_findings
 from shortlist.operators.joins import salted_join
 from shortlist.session import stage
@@ -34,8 +34,10 @@ class SecretRule(NamedTuple):
 # Java tests a spelled-out class with one table lookup, and a class of several ranges many times slower.
 _ALNUM = ascii_letters + digits
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
+
 GENERIC_RULES = (
-    SecretRule("assign", rf"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([{_ALNUM}+/_.=-]+)""", 2, 12),
+    SecretRule("assign", rf"{_ASSIGNMENT}([{_ALNUM}+/_.=-]+)", 2, 12),
     SecretRule("access", rf"AKIA[{ascii_uppercase}{digits}]{{14,}}"),
     SecretRule("hex", rf"[{digits}abcdef]{{16,}}"),
 )
@@ -94,7 +96,8 @@ def scan_secrets(
     )
     copied = (F.col("n_owners") >= example_owners) & (F.col("n_repositories") >= example_repositories)
     verdict = F.when(copied, EXAMPLE).when(F.col("looks_random"), LIVE).otherwise(WEAK).alias("verdict")
-    secret = F.struct("start", "rule", "kind", "end", "value_bytes", "fingerprint", "n_owners", "n_repositories", verdict)
+    counts = "n_owners", "n_repositories"
+    secret = F.struct("start", "rule", "kind", "end", "value_bytes", "fingerprint", *counts, verdict)
     judged = salted_join(_located(matches), ownership, "fingerprint", sizes=ownership)
     found = stage(judged.groupBy("key").agg(F.sort_array(F.collect_list(secret)).alias("secrets")))
     return with_findings(docs, found, keep).select("document", F.coalesce("secrets", F.array()).alias("secrets"))

@@ -97,7 +97,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     listed = sorted(read_manifest(spark, folder).collect(), key=lambda shard: shard.first_doc_id)
     firsts = bounds_of(np.array([shard.n_tokens for shard in listed], np.int64)).tolist()
     lines = [(number, f"{folder}/{shard.file}", firsts[number]) for number, shard in enumerate(listed)]
-    files = small_table(spark, lines, "number int, url string, first long").repartitionById(max(1, len(lines)), "number")
+    files = small_table(spark, lines, "number int, url string, first long")
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for line in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -108,7 +108,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     figures = {"start": line["first"] + bounds[:-1], "n_tokens": np.diff(bounds)}
                     yield pa.record_batch({"doc_id": shard.doc_ids[first:end], **figures, "ids": ids})
 
-    return files.mapInArrow(read_shards, "doc_id long, start long, n_tokens long, ids binary")
+    one_per_task = files.repartitionById(max(1, len(lines)), "number")
+    return one_per_task.mapInArrow(read_shards, "doc_id long, start long, n_tokens long, ids binary")
 
 
 class TokenFile:

@@ -26,7 +26,8 @@ def extracted(spark, rows):
     [
         ("", ""),
         ("plain  1 < 2 &amp;lt; &#x1F600;&eacute;", "plain 1 < 2 &lt; 😀é"),
-        ("<title>t</title><style>p{}</style><SCRIPT>x='</p>'</SCRIPT><!-- <p>no --><p>a\n <b>b</b>c<p>d<br>e", "a bc\nd\ne"),
+        ("<title>t</title><style>p{}</style><SCRIPT>x='</p>'</SCRIPT><!-- <p>no --><p>a", "a"),
+        ("<p>a\n <b>b</b>c<p>d<br>e", "a bc\nd\ne"),
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f<input></form><footer>f</footer>", "a"),
         ("<div>outside</div><article><header><h1>T</h1></header><p>a<div class='ad-slot'>buy</div></article>", "T\na"),
         ("<main><article>a</article><section id=comments><article>nice</article></section></main>", "a"),
