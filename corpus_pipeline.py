@@ -1,7 +1,7 @@
 """From raw documents to a packed training corpus: clean, deduplicate, decontaminate, mask secrets, pack.
 
-Every stage takes ``(spark, docs, sf_dir)``. All but the last give back the columns they were given, extra ones included.
-Null texts count as empty, and an empty table stays empty.
+Every stage takes ``(spark, docs, sf_dir)``. All but the last give back the columns they were given, extra ones
+included. Null texts count as empty, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.llm.decontamination import find_contamination
+from shortlist.llm.frames import read_documents, read_table
 from shortlist.llm.jaccard_join import drop_near_duplicates
 from shortlist.llm.quality import apply_quality_rules
-from shortlist.llm.queries import packing_layout, read_documents, read_table
+from shortlist.llm.queries import packing_layout
 from shortlist.llm.secret_scan import redacted, scan_secrets
 from shortlist.session import stage
 
