@@ -61,7 +61,7 @@ def vector_columns(vector: str, width: int, prefix: str | None = None) -> list[C
 
 
 def stored_entries(vector: str) -> Column:
-    """The ``index`` and ``value`` of what a Spark ML vector stores: all of a dense one, the non-zeros of a sparse one."""
+    """The ``index`` and ``value`` of all of a dense Spark ML vector, or of the non-zeros of a sparse one."""
     parts = F.unwrap_udt(vector)
     indexes = F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(parts["values"]) - 1))
     return F.arrays_zip(indexes.alias("index"), parts["values"].alias("value"))

@@ -32,7 +32,7 @@ class Files:
         return self._system.makeQualified(self._path(path)).toUri().toString()
 
     def scratch(self, parent: str) -> Scratch:
-        """Make a new folder under ``parent``, which is removed again when this application ends, or earlier on request."""
+        """Make a new folder under ``parent``, which is removed when this application ends, or on request."""
         folder = self._path(path := f"{parent}/scratch-{uuid.uuid4().hex}")
         self._system.mkdirs(folder)
         self._system.deleteOnExit(folder)

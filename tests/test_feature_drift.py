@@ -61,7 +61,7 @@ def test_a_shifted_feature_and_an_unseen_level_are_flagged(spark, profile):
 
 def test_statistics_worked_by_hand(spark, profile):
     rows = applications(spark, [(1, at, [0, at < 50, 0, 99, 0]) for at in range(100)])
-    tests = {name: rest for name, *rest in tuples(feature_drift(rows, profile), "feature", "test_type", "n", "statistic")}
+    tests = {row.feature: [row.test_type, row.n, row.statistic] for row in feature_drift(rows, profile).collect()}
     # Yates on [[250, 750], [50, 50]]: 1100 * (25000 - 550) ** 2 / (1000 * 100 * 300 * 800).
     assert tests["recrutador_ana"] == ["chi2", 100, pytest.approx(27.39928125)]
     assert tests["recrutador_nobody"] == ["chi2", 100, 0]
