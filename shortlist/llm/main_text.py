@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Container, Iterable
 from itertools import accumulate, groupby
+from operator import attrgetter
 
 from shortlist.llm.markup import BREAK, Element, Page
 
@@ -22,7 +24,7 @@ _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Article:
-    """A page narrowed to its ``<article>`` or else its ``<main>``, if it has one, and cleared of named furniture."""
+    """A page narrowed to its ``<article>``, its ``<main>`` or its headline's part, and cleared of named furniture."""
 
     def __init__(self, html: str):
         self._page = page = Page(html)
@@ -35,10 +37,8 @@ class Article:
         furniture = self._covered(filter(self._is_furniture, page.elements))
         regions = [each for each in articles if not furniture[each.start]] or mains
         self.is_marked = bool(regions)
-        if self.is_marked:
-            self._shown = [inside and not dropped for inside, dropped in zip(self._covered(regions), furniture)]
-        else:
-            self._shown = [not dropped for dropped in furniture]
+        inside = self._covered(regions or self._around_headline(furniture))
+        self._shown = [within and not dropped for within, dropped in zip(inside, furniture)]
 
     def subtrees(self) -> list[int]:
         """The distinct hashes of the block elements that still show text."""
@@ -51,7 +51,8 @@ class Article:
         """The blocks outside the ``template`` subtrees, one per line. An unmarked page also loses its bare links."""
         elements = self._page.elements
         recurring = self._covered(each for each in elements if each.subtree in template)
-        linked = self._covered(each for each in elements if each.tag == "a" and not self.is_marked)
+        links = () if self.is_marked else (each for each in elements if each.tag == "a" and each.parent.tag != "h1")
+        linked = self._covered(links)
         lines = []
         for is_break, block in groupby(enumerate(self._page.pieces), lambda placed: placed[1] is BREAK):
             kept = [] if is_break else [(at, piece) for at, piece in block if self._shown[at] and not recurring[at]]
@@ -60,6 +61,24 @@ class Article:
                 lines.append(" ".join("".join(piece for _, piece in kept).split()))
         return "\n".join(lines)
 
+    def _around_headline(self, furniture: list[bool]) -> list[Element]:
+        """The smallest block with the headline and the longest run of paragraphs, and its like-named siblings.
+
+        A page that lacks either is taken whole.
+        """
+        shown = [each for each in self._page.elements if self._chars(each) and not furniture[each.start]]
+        paragraph_chars = Counter()
+        for paragraph in (each for each in shown if each.tag == "p"):
+            paragraph_chars[paragraph.parent] += self._chars(paragraph)
+        block = max(paragraph_chars, key=paragraph_chars.get, default=None)
+        headline = next((each for each in shown if each.tag == "h1"), None)
+        if not block or not headline:
+            return [Element("", {}, 0, end=len(furniture))]
+        while not block.start <= headline.start < block.end:
+            block = block.parent
+        looks = attrgetter("parent", "tag", "attributes")
+        return [block, *(each for each in shown if looks(each) == looks(block))]
+
     def _is_furniture(self, element: Element) -> bool:
         attributes = element.attributes
         names = {element.tag} & _FURNITURE_TAGS

@@ -41,13 +41,17 @@ _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for t
 BREAK = None
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
-    """An element spans ``pieces[start:end]``. Its ``subtree`` hash covers the tags and texts within, not attributes."""
+    """An element spans ``pieces[start:end]``. Its ``subtree`` hash covers the tags and texts within, not attributes.
+
+    Its ``parent`` is the nearest block around it.
+    """
 
     tag: str
     attributes: dict[str, str]
     start: int
+    parent: Element | None = None
     end: int = 0
     subtree: int = 0
     content: list[str] = field(default_factory=list)
@@ -82,6 +86,7 @@ class Page:
         self._add_text(html[position:])
         while len(self._open) > 1:
             self._close_innermost()
+        self._open[0].end = len(self.pieces)
 
     def _add_text(self, text: str) -> None:
         if text:
@@ -97,7 +102,7 @@ class Page:
         if tag in _VOID or (attributes in ("/", " /") or attributes.endswith(('"/', " /"))) and tag not in _BLOCKS:
             return
         named = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
-        element = Element(tag, named, len(self.pieces))
+        element = Element(tag, named, len(self.pieces), parent=self._open_blocks[-1])
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1

@@ -34,6 +34,9 @@ def extracted(spark, rows):
         ("<div class='has-sidebar'><h1>Title</h1><p>the story</p><div class=sidebar>s</div></div>", "Title\nthe story"),
         ("<div><a href='/a>b'>Home</a> | <a href=/x/>News</a></div><p>see <a href=x>this</a><p hidden>no", "see this"),
         ("<ul><li class=ad>buy<li>one</ul><table><tr><td>x<td>y</table></div><p>cut <a hre", "one\nx\ny\ncut"),
+        ("<div id=x><h1><a>T</a></h1><div><p>a story</div></div><div id=y><div><p>first!</div></div>", "T\na story"),
+        ("<section><h1>T</h1><p>part one</section><section><p>two</section><div>read on</div>", "T\npart one\ntwo"),
+        ("<h1>T</h1><p>bare<div>page</div>", "T\nbare\npage"),
         ("<p>a<script>never closed", "a"),
     ],
 )
