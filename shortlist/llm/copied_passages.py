@@ -1,12 +1,12 @@
 """Exact removal of passages that an earlier document has too, with suffix automata of reference shards.
 
 The reference is the corpus itself, less the segments that share their anchor with no later document. It is dealt into
-small shards by anchor, so a stretch of a document can match in one shard only. Each shard is broadcast to the lanes
-that stream stretches through it: one lane as a rule, many if the shard is in demand. A lane builds the shard's
-automaton, takes the matching statistics of every stretch, and reports the maximal spans that reach the threshold.
+small shards by anchor, so a stretch of a document can match in one shard only. Every stretch is streamed through the
+automaton of its shard for its matching statistics, and the maximal spans that reach the threshold are removed.
 
-Shards travel in the shuffle and as text. A broadcast variable would take a reference that grows with the corpus through
-one machine, and an automaton is many times the size of its text.
+The automata of the shards most in demand are broadcast, as many as a fixed budget allows, and their stretches stay
+where they are. The reference grows with the corpus, so each other shard is shuffled to its stretches instead: as text,
+which is far smaller than its automaton, and to several lanes if it has many.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ from shortlist.session import stage, staged
 SEGMENTS_PER_SHARD = 1000
 SEGMENTS_PER_LANE = 10_000
 
+# The broadcast automata cover no more shards than this, and no more bytes of reference text.
+MAX_BROADCAST_SHARDS, MAX_BROADCAST_BYTES = 1000, 2**22
+
 # The segments of an anchor that has more are cut into single windows, each of which is its own anchor.
 MAX_SEGMENTS_PER_ANCHOR = 1000
 
@@ -104,15 +108,22 @@ def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
 def _matched_spans(segments: DataFrame, threshold: int) -> DataFrame:
     """``key``, ``start`` and ``end`` of the spans of at least ``threshold`` words that an earlier document has."""
     shards = bucket_count(segments.sparkSession, segments.where("reference").count(), SEGMENTS_PER_SHARD)
-    dealt = segments.withColumns({"shard": F.pmod("anchor", F.lit(shards)), "owner": F.col("key.id")})
-    reference = dealt.where("reference").groupBy("shard", "body").agg(F.min("owner").alias("owner"))
+    dealt = segments.withColumns(
+        {"shard": F.pmod("anchor", F.lit(shards)), "owner": F.col("key.id"), "body": F.col("body").cast("binary")}
+    )
+    reference = stage(dealt.where("reference").groupBy("shard", "body").agg(F.min("owner").alias("owner")))
     stretches = dealt.where("streamed").select("shard", "body", "owner", "key", "start")
-    in_lanes, reference_per_lane = salted(stretches, reference, ["shard"], per_salt=SEGMENTS_PER_LANE)
-    both = in_lanes.unionByName(reference_per_lane, allowMissingColumns=True)
+    demand = stage(stretches.groupBy("shard").agg(F.count("*").alias("n")))
+    automata = _broadcast_automata(reference, demand)
+
+    is_broadcast = F.col("shard").isin(list(automata.value))
+    in_place = stretches.where(is_broadcast).withColumn(SALT, F.lit(0)).sortWithinPartitions("shard")
+    in_lanes, reference_per_lane = salted(stretches, reference, ["shard"], demand, SEGMENTS_PER_LANE)
+    both = in_lanes.unionByName(reference_per_lane, allowMissingColumns=True).where(~is_broadcast)
     reference_first = F.col("start").isNotNull()
     lanes = both.repartition("shard", SALT).sortWithinPartitions("shard", SALT, reference_first, "owner")
 
-    def stream_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stream_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane, automaton = None, None
         for batch in batches:
             found = []
@@ -120,7 +131,8 @@ def _matched_spans(segments: DataFrame, threshold: int) -> DataFrame:
             starts = batch["start"].fill_null(-1).to_numpy().tolist()
             for row, (shard, salt, body, owner, start) in enumerate(zip(*columns, starts)):
                 if (shard, salt) != lane:
-                    lane, automaton = (shard, salt), SuffixAutomaton()
+                    lane, built = (shard, salt), automata.value.get(shard)
+                    automaton = SuffixAutomaton.from_bytes(built) if built else SuffixAutomaton()
                 if start < 0:
                     automaton.add(body.split(), owner)
                 elif max(lengths := automaton.matching_statistics(body.split(), before=owner)) >= threshold:
@@ -129,8 +141,28 @@ def _matched_spans(segments: DataFrame, threshold: int) -> DataFrame:
                 rows, starts, ends = (pa.array(column, pa.int32()) for column in zip(*found))
                 yield pa.record_batch({"key": batch["key"].take(rows), "start": starts, "end": ends})
 
-    as_bytes = lanes.withColumn("body", F.col("body").cast("binary"))
-    return as_bytes.mapInArrow(stream_lanes, lanes.select("key", "start", F.col("start").alias("end")).schema)
+    schema = stretches.select("key", "start", F.col("start").alias("end")).schema
+    return in_place.mapInArrow(stream_stretches, schema).union(lanes.mapInArrow(stream_stretches, schema))
+
+
+def _broadcast_automata(reference: DataFrame, demand: DataFrame) -> Broadcast[dict[int, bytes]]:
+    """The automata of the shards with the most stretches to stream, built on the executors."""
+    sizes = reference.groupBy("shard").agg(F.sum(F.length("body")).alias("bytes")).join(demand, "shard")
+    chosen, budget = [], MAX_BROADCAST_BYTES
+    for shard in sizes.orderBy(F.desc("n"), "shard").take(MAX_BROADCAST_SHARDS):
+        if shard.bytes <= budget:
+            chosen.append(shard.shard)
+            budget -= shard.bytes
+
+    def build_automaton(shard: pa.Table) -> pa.Table:
+        automaton = SuffixAutomaton()
+        for passage in shard.sort_by("owner").to_pylist():
+            automaton.add(passage["body"].split(), passage["owner"])
+        return pa.table({"shard": shard["shard"][:1], "automaton": [automaton.to_bytes()]})
+
+    shards = reference.where(F.col("shard").isin(chosen)).groupBy("shard")
+    built = shards.applyInArrow(build_automaton, "shard long, automaton binary")
+    return reference.sparkSession.sparkContext.broadcast(dict(built.collect()))
 
 
 def _maximal_spans(lengths: list[int], threshold: int) -> list[tuple[int, int]]:

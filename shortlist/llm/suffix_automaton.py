@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Hashable, Iterable
 
 
@@ -14,6 +15,15 @@ class SuffixAutomaton:
         self._longest = [0]
         self._owner = [0]
 
+    def to_bytes(self) -> bytes:
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> SuffixAutomaton:
+        automaton = cls()
+        vars(automaton).update(pickle.loads(packed))
+        return automaton
+
     def add(self, words: Iterable[Hashable], owner: int) -> None:
         moves, link, longest = self._moves, self._link, self._longest
         last = 0

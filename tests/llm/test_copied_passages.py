@@ -1,6 +1,7 @@
 import random
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -26,7 +27,7 @@ def brute_force(rows, size):
 
 def assert_equals_brute_force(spark, rows, size):
     got = remove_copied_passages(documents(spark, rows), size).collect()
-    described = ((row.document.doc_id, row.n_words, list(map(tuple, row.spans)), row.n_removed, row.kept) for row in got)
+    described = ((r.document.doc_id, r.n_words, list(map(tuple, r.spans)), r.n_removed, r.kept) for r in got)
     assert in_order(described) == in_order(brute_force(rows, size))
 
 
@@ -46,13 +47,16 @@ def test_matching_statistics_see_earlier_owners_only(passages, probe, before):
 
 def test_odd_rows_equal_brute_force(spark):
     thirteen, twelve = prose(1, 13), prose(2, 12)
-    texts = [*ODD_TEXTS, f"a {thirteen} b {twelve}", f"c {twelve} d\n" + thirteen.replace(" ", "\t\n"), thirteen.upper()]
+    texts = [*ODD_TEXTS, f"a {thirteen} b {twelve}", f"c {twelve} d\n" + thirteen.replace(" ", "\t\n")]
+    texts += [thirteen.upper()]
     texts += [f"{prose(3, 20)} {prose(3, 20)}", "la " * 2000, "la " * 13, "la " * 12, f"{prose(4, 80_000)} {thirteen}"]
     rows = numbered(texts) + [(50, prose(6, 40))] * 2 + [(51, prose(6, 40))] * 2 + [(51, prose(7, 20))]
     assert_equals_brute_force(spark, [*rows, (None, thirteen), (-(2**62), prose(7, 20))], 13)
 
 
-def test_crowded_anchors_and_busy_shards_are_split_without_loss(spark, as_on_a_cluster, monkeypatch):
+@pytest.mark.parametrize("budget", [0, 2000])
+def test_crowded_anchors_and_shards_beyond_the_broadcast_lose_nothing(spark, as_on_a_cluster, monkeypatch, budget):
+    monkeypatch.setattr(copied_passages, "MAX_BROADCAST_BYTES", budget)
     monkeypatch.setattr(copied_passages, "MAX_SEGMENTS_PER_ANCHOR", 30)
     monkeypatch.setattr(copied_passages, "SEGMENTS_PER_LANE", 20)
     draw = random.Random(3)
