@@ -28,7 +28,7 @@ from shortlist.llm.frames import text_or_empty
 from shortlist.operators.joins import salted_join
 from shortlist.session import stage
 
-BLOCK_NODES = 256
+BLOCK_NODES = 128
 BLOCK_SHINGLES = 500_000
 
 _TILE = ("low", "high")
@@ -109,7 +109,7 @@ def _seats(nodes: DataFrame, hashes: int, width: int) -> DataFrame:
     A node follows the smallest node in its buckets, and a leader's followers are dealt into blocks of bounded size.
     """
     size = width * _VALUE_BYTES
-    bands = [F.xxhash64(F.lit(band), F.substring("signature", band * size + 1, size)) for band in range(hashes // width)]
+    bands = [F.xxhash64(F.lit(at), F.substring("signature", at * size + 1, size)) for at in range(hashes // width)]
     entries = nodes.select("node", "shingles", F.explode(F.array(*bands)).alias("bucket"))
     counted = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("leader"))
     buckets = stage(counted.where(F.col("n") > 1))
