@@ -63,25 +63,29 @@ class HotIds:
 
 
 def salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None, per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame | None = None,
+    per_salt: int = ROWS_PER_SALT,
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the ``rows`` of each hot key over several salts, and copy that key's rows of ``table`` to every one.
 
     ``sizes`` gives the number of rows per key as ``n``, where that is known already. A row's salt follows from its
     content, so a task that is run again deals its rows as before.
     """
-    keys = list(keys)
+    hashed = f"_hash_of_{'_'.join(keys)}"
     if sizes is None:
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("n"))
     most = KEYS_PER_TASK * task_count(rows.sparkSession)
-    hottest = sizes.where(F.col("n") > per_salt).select(F.xxhash64(*keys).alias("_hot"), "n").orderBy(F.desc("n"), "_hot")
+    frequent = sizes.where(F.col("n") > per_salt).select(F.xxhash64(*keys).alias(hashed), "n")
     needed = F.least(F.ceil(F.max("n") / per_salt), F.lit(most)).cast("int").alias("_salts")
-    hot = F.broadcast(hottest.limit(MAX_HOT_KEYS).groupBy("_hot").agg(needed))
+    hot = F.broadcast(frequent.orderBy(F.desc("n"), hashed).limit(MAX_HOT_KEYS).groupBy(hashed).agg(needed))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         typed = [F.col(key).cast(sizes.schema[key].dataType) for key in keys]
-        marked = side.withColumn("_hot", F.xxhash64(*typed)).join(hot, "_hot", "left")
-        return marked.withColumn(SALT, salt).drop("_hot", "_salts")
+        marked = side.withColumn(hashed, F.xxhash64(*typed)).join(hot, hashed, "left")
+        return marked.withColumn(SALT, salt).drop(hashed, "_salts")
 
     own = F.when(F.isnotnull("_salts"), F.pmod(F.hash(*rows.columns), "_salts")).otherwise(0)
     return with_salt(rows, own), with_salt(table, F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
