@@ -13,8 +13,8 @@ from tests.support import tuples
 
 FEATURES = [
     ("nivel_ingles", "ordinal"),
-    ("recrutador_ana", "categorical"),
-    ("recrutador_nobody", "categorical"),
+    ("modalidade_remoto", "categorical"),
+    ("modalidade_outra", "categorical"),
     ("emb_cv_pca_0", "emb_cv"),
     ("emb_vaga_pca_0", "emb_vaga"),
 ]
@@ -63,8 +63,8 @@ def test_statistics_worked_by_hand(spark, profile):
     rows = applications(spark, [(1, at, [0, at < 50, 0, 99, 0]) for at in range(100)])
     tests = {row.feature: [row.test_type, row.n, row.statistic] for row in feature_drift(rows, profile).collect()}
     # Yates on [[250, 750], [50, 50]]: 1100 * (25000 - 550) ** 2 / (1000 * 100 * 300 * 800).
-    assert tests["recrutador_ana"] == ["chi2", 100, pytest.approx(27.39928125)]
-    assert tests["recrutador_nobody"] == ["chi2", 100, 0]
+    assert tests["modalidade_remoto"] == ["chi2", 100, pytest.approx(27.39928125)]
+    assert tests["modalidade_outra"] == ["chi2", 100, 0]
     assert tests["emb_cv_pca_0"] == ["ks", 100, pytest.approx(1)]
     assert tests["emb_vaga_pca_0"][:2] == ["ks", 1]
     assert feature_drift(rows.limit(0), profile).isEmpty()
