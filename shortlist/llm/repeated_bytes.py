@@ -92,7 +92,8 @@ def _shared_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
             lambda each: each.withField("body", F.substring(body, each["start"] + 1, each["windows"] + length - 1)),
         )
 
-    return stage(texts.join(per_text, "key").select("key", "copies", F.inline(let(F.col("body"), cut_out))))
+    with_texts = texts.join(per_text.hint("shuffle_hash"), "key")
+    return stage(with_texts.select("key", "copies", F.inline(let(F.col("body"), cut_out))))
 
 
 def _search_blocks(distinct: DataFrame, length: int) -> DataFrame:
