@@ -1,7 +1,7 @@
 """Benchmark decontamination with an Aho-Corasick automaton.
 
-Every window of consecutive words of every test item becomes a pattern of one automaton. Each document is normalised and
-scanned once, without a shuffle, and the hits are mapped back to offsets in its original text.
+The normalised test items make up the patterns of one automaton. Each document is normalised and scanned once, without a
+shuffle. Matches are extended to the items' whole windows, and mapped back to offsets in the original text.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ import math
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import ahocorasick
@@ -25,8 +27,8 @@ from shortlist.llm.frames import row_key, text_or_empty
 from shortlist.operators.joins import union_all
 from shortlist.session import stage
 
-# An automaton takes some 400 times the memory of its items' text.
-MAX_AUTOMATON_BYTES = 2**19
+# An automaton and its windows take some 50 times the memory of the items' text.
+MAX_AUTOMATON_BYTES = 2**22
 
 _SPANS = "array<struct<start: int, end: int>>"
 _HIT_FIELDS = ("words", "chars", "item_ids")
@@ -82,13 +84,13 @@ def _with_more_hits(found: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def _scan(text: Column, items: DataFrame, window: int) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast([tuple(row) for row in items.collect()])
+    shared = items.sparkSession.sparkContext.broadcast(_Benchmark([tuple(row) for row in items.collect()], window))
     schema = StructType.fromDDL(_SCANNED)
     result_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
     def scan_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = WindowMatcher(shared.value, window)
+        matcher = shared.value.matcher
         for texts in batches:
             yield pa.array([matcher.scan(each.as_py()) for each in texts], result_type)
 
@@ -96,34 +98,73 @@ def _scan(text: Column, items: DataFrame, window: int) -> Column:
     return scan_texts.asNondeterministic()(text.cast("binary"))
 
 
+@dataclass
+class _Benchmark:
+    """Items travel as text, which is far smaller than their automaton. A worker builds that once for all its tasks."""
+
+    items: list[tuple[str | None, str]]
+    window: int
+
+    @cached_property
+    def matcher(self) -> WindowMatcher:
+        return WindowMatcher(self.items, self.window)
+
+
 class WindowMatcher:
-    """One automaton over the windows of ``(item id, text)`` pairs."""
+    """One automaton over ``(item id, text)`` pairs.
+
+    An item of one window is one pattern. Spelling out all windows of a longer item would store each word ``window``
+    times, so it gives half-window patterns instead, spaced such that each of its windows holds a whole one.
+    """
 
     def __init__(self, items: Iterable[tuple[str | None, str]], window: int):
-        owners = defaultdict(set)
+        self._window, self._half = window, (window + 1) // 2
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._first_owner: dict[bytes, str | None] = {}
+        self._further_owners: dict[bytes, set[str | None]] = defaultdict(set)
         for item_id, text in items:
-            words = folding.words(text.encode())
-            size = min(window, len(words))
-            for at in range(len(words) - size + 1 if words else 0):
-                owners[_spelled(words[at : at + size]), size].add(item_id)
-        self._owners = list(owners.values())
-        self._automaton = ahocorasick.Automaton()
-        for number, (pattern, size) in enumerate(owners):
-            self._automaton.add_word(pattern, (number, size))
+            if words := folding.words(text.encode()):
+                self._add(item_id, words)
         self._automaton.make_automaton()
 
     def scan(self, text: bytes) -> tuple[int, list, list, list]:
         """The number of words, the hit runs in words and in code points, and the ids of the items that occur."""
         words = folding.words(text)
-        hits = list(self._automaton.iter(_spelled(words))) if self._owners else []
+        hits = self._occurrences(words)
         if not hits:
             return len(words), [], [], []
-        blanks = list(accumulate((len(word) + 1 for word in words), initial=0))
-        in_words = [(end - size, end) for last, (_, size) in hits for end in [bisect_left(blanks, last)]]
         offsets = folding.word_offsets(text.decode(errors="replace"))
-        in_chars = [(offsets[start][0], offsets[end - 1][1]) for start, end in in_words]
-        patterns = {number for _, (number, _) in hits}
-        return len(words), in_words, in_chars, list(set().union(*(self._owners[number] for number in patterns)))
+        in_chars = [(offsets[start][0], offsets[end - 1][1]) for start, end in hits]
+        owners = set()
+        for passage in set(hits.values()):
+            owners.update([self._first_owner[passage]], self._further_owners.get(passage, ()))
+        return len(words), list(hits), in_chars, list(owners)
+
+    def _add(self, item_id: str | None, words: list[bytes]) -> None:
+        size = min(self._window, len(words))
+        length = size if size == len(words) else self._half
+        for at in range(size - length, len(words) - length + 1, size - length + 1):
+            self._automaton.add_word(_spelled(words[at : at + length]), length)
+        for at in range(len(words) - size + 1):
+            passage = b" ".join(words[at : at + size])
+            if self._first_owner.setdefault(passage, item_id) != item_id:
+                self._further_owners[passage].add(item_id)
+
+    def _occurrences(self, words: list[bytes]) -> dict[tuple[int, int], bytes]:
+        """The items' windows by their place in the words: the automaton's matches, each extended to whole windows."""
+        matches = list(self._automaton.iter(_spelled(words))) if self._first_owner else []
+        if not matches:
+            return {}
+        blanks = list(accumulate((len(word) + 1 for word in words), initial=0))
+        places = set()
+        for last, length in matches:
+            end = bisect_left(blanks, last)
+            places.add((end - length, end))
+            if length == self._half:
+                starts = range(max(0, end - self._window), min(end - length, len(words) - self._window) + 1)
+                places.update((start, start + self._window) for start in starts)
+        passages = ((place, b" ".join(words[slice(*place)])) for place in places)
+        return {place: passage for place, passage in passages if passage in self._first_owner}
 
 
 def _spelled(words: list[bytes]) -> str:

@@ -4,22 +4,25 @@ import random
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from shortlist.llm.decontamination import find_contamination
+from shortlist.llm.decontamination import WindowMatcher, find_contamination
 from shortlist.sources.inputs import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, numbered, prose
 
 ITEMS = "item_id long, text string"
+PHRASES = st.lists(st.sampled_from(["a", "aa", "é"]), max_size=25).map(" ".join)
 
 
 def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda match: match[0].lower(), text or ""))
 
 
-def brute_force(text, items):
+def brute_force(text, items, window=10):
     words, hit, ids = words_of(text), set(), set()
     for item_id, item in ((item_id, words_of(item)) for item_id, item in items):
-        size = min(10, len(item))
+        size = min(window, len(item))
         windows = {tuple(item[at : at + size]) for at in range(len(item) - size + 1)} - {()}
         for at in range(len(words)):
             if tuple(words[at : at + size]) in windows:
@@ -47,6 +50,27 @@ def test_hits_equal_brute_force(spark, max_automaton_bytes):
     assert in_order(got) == in_order((doc_id, *brute_force(text, items)) for doc_id, text in rows)
 
 
+def matched(matcher, text):
+    n_words, places, _, ids = matcher.scan(text.encode())
+    return n_words, len({at for place in places for at in range(*place)}), sorted(ids)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(PHRASES, max_size=4), PHRASES, st.integers(1, 8))
+def test_any_window_size_equals_brute_force(phrases, text, window):
+    items = [(str(at), phrase) for at, phrase in enumerate(phrases)]
+    assert matched(WindowMatcher(items, window), text) == brute_force(text, items, window)
+
+
+@pytest.mark.parametrize("length", range(10, 24))
+def test_every_window_of_an_item_hits_and_no_shorter_passage_does(length):
+    words = prose(length, length).split()
+    matcher = WindowMatcher([("1", " ".join(words))], 10)
+    for at in range(length - 9):
+        assert matched(matcher, " ".join(words[at : at + 10])) == (10, 10, ["1"])
+        assert matched(matcher, " ".join(["0", *words[at : at + 9], "0"])) == (11, 0, [])
+
+
 def test_spans_point_into_the_original_text(spark):
     benchmark = small_table(spark, [(7, "Où est la gare", "far away")], "item_id long, question string, answer string")
     text = "😀 Hm:  Où   EST -- la\ngare? It is FAR, away."
