@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 NUMERICAL, CATEGORICAL = "numerical", "categorical"
 DRIFT_P, SEVERE_P, LOWEST_P = 0.05, 0.01, 1e-9
 
+# The grid on which numbers are coarsened, in standard deviations. Its two outer cells take the tails.
+_CELLS_PER_STD, _GRID_STDS = 256, 6
+
 
 class ProfileMismatch(ValueError):
     """The profile describes none of the features at hand, so every check would pass without testing anything."""
@@ -58,6 +61,11 @@ def _numbers(observed: DataFrame) -> DataFrame:
     return observed.where("number IS NOT NULL")
 
 
+def _normals(profile: DataFrame) -> DataFrame:
+    usable = (F.col("kind") == NUMERICAL) & is_finite("mean") & is_finite("std") & (F.col("std") > 0)
+    return profile.where(usable).select("feature", "mean", "std")
+
+
 def with_verdict(tests: DataFrame, tail: Column) -> DataFrame:
     status = f"CASE WHEN p_value < {SEVERE_P} THEN 'severe' WHEN p_value < {DRIFT_P} THEN 'drift' ELSE 'ok' END"
     return tests.withColumn("p_value", F.greatest(tail, F.lit(LOWEST_P))).withColumn("status", F.expr(status))
@@ -98,12 +106,11 @@ def build_profile(observed: DataFrame) -> DataFrame:
 
 def ks_against_profile(observed: DataFrame, profile: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Kolmogorov-Smirnov test of each numerical feature against the normal distribution that its profile describes."""
-    normals = profile.where((F.col("kind") == NUMERICAL) & is_finite("mean") & is_finite("std") & (F.col("std") > 0))
     tested = [*keys, "feature"]
     steps = _numbers(observed).groupBy(*tested, "number").agg(F.sum("n").alias("n"))
     gaps = (
         running_totals(steps, tested, ["number"], {"seen": "n"})
-        .join(normals.select("feature", "mean", "std"), "feature")
+        .join(_normals(profile), "feature")
         .withColumn("z", F.expr("(number - mean) / std"))
         .withColumn("expected", normal_cdf("z"))
         .groupBy(*tested)
@@ -115,6 +122,29 @@ def ks_against_profile(observed: DataFrame, profile: DataFrame, keys: Sequence[s
     return with_verdict(gaps, kolmogorov_tail("(ks_statistic * sqrt(n))"))
 
 
+def coarsened(observed: DataFrame, profile: DataFrame) -> DataFrame:
+    """Numbers for which ``ks_against_profile`` gives exactly the same, with far fewer distinct ones to sort.
+
+    The counts in the cells of a fixed grid bound the gap to the normal curve within each cell. Where it cannot reach a
+    gap that is certain elsewhere, the cell's smallest number stands in for all. ``observed`` is scanned twice.
+    """
+    steps = f"greatest(-{_GRID_STDS}, least((number - mean) / std, {_GRID_STDS})) * {_CELLS_PER_STD}"
+    placed = _numbers(observed).join(_normals(profile), "feature").withColumn("cell", F.floor(F.expr(steps)))
+    of_feature = Window.partitionBy("feature")
+    seen, total = F.sum("n").over(of_feature.orderBy("cell")), F.sum("n").over(of_feature)
+    settled = (
+        placed.groupBy("feature", "mean", "std", "cell")
+        .agg(F.min("number").alias("lo"), F.max("number").alias("hi"), F.sum("n").alias("n"))
+        .selectExpr("*", "(lo - mean) / std AS z_lo", "(hi - mean) / std AS z_hi")
+        .withColumns({"below": (seen - F.col("n")) / total, "through": seen / total})
+        .withColumns({"due_lo": normal_cdf("z_lo"), "due_hi": normal_cdf("z_hi")})
+        .withColumn("certain", F.max(F.expr("greatest(through - due_hi, due_lo - below)")).over(of_feature))
+        .where("lo < hi AND greatest(through - due_lo, due_hi - below) < certain")
+    )
+    marked = attach(placed, settled.select("feature", "cell", "lo"), ["feature", "cell"], "left")
+    return marked.selectExpr("feature", "coalesce(lo, number) AS number", "n")
+
+
 def chi_square_against_profile(observed: DataFrame, profile: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Pearson's test of each categorical feature, with Yates's correction at one degree of freedom.
 

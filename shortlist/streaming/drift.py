@@ -33,7 +33,7 @@ def check_drift(workspace: Workspace, profile: DataFrame) -> None:
         numerical, categorical = (
             observed.where(F.col("feature").isin(listed[kind])) for kind in (drift.NUMERICAL, drift.CATEGORICAL)
         )
-        workspace.table(LATEST_DRIFT).write(drift.both_tests(numerical, categorical, profile))
+        workspace.table(LATEST_DRIFT).write(drift.both_tests(drift.coarsened(numerical, profile), categorical, profile))
 
 
 def start_drift_monitor(
@@ -45,7 +45,8 @@ def start_drift_monitor(
 ) -> StreamingQuery:
     """Check drift again whenever rows have arrived, reading the profile anew each time.
 
-    Both tests need only the count of each value. Every batch adds its own counts, and the log is read just once.
+    Both tests need only the count of each value. Every batch adds its own counts, and the log is read just once. A
+    check scans the counts, and sorts only the numbers near a feature's widest gap.
     """
     counts = workspace.table(_VALUE_COUNTS)
 
