@@ -14,6 +14,7 @@ So lost executors and retries can leave unlisted files, but never a damaged fold
 
 from __future__ import annotations
 
+import math
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
@@ -36,6 +37,9 @@ from shortlist.sources.inputs import small_table
 MAGIC = b"TOKENS01"
 BLOCK_IDS = 2**17
 
+# Writers and readers hold a file's document index in memory, so a larger corpus gets more files, not larger ones.
+DOCS_PER_SHARD = 500_000
+
 _FOOTER = "<4q8s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _MANIFEST = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
@@ -47,16 +51,17 @@ def write_token_files(
     """Encode every ``text``, end it with ``end_id``, and write the ids to a new token folder. Returns its manifest.
 
     The folder must be on a file system that the executors share and PyArrow can open. ``shards`` files at most are
-    written, by default one per task; each covers a range of ``doc_id``. A null text is empty. Rows without an id are
-    left out, and rows that share an id are all written, in the order of their ids' bytes.
+    written, by default one per task or per ``DOCS_PER_SHARD`` documents, whichever are more; each covers a range of
+    ``doc_id``. A null text is empty. Rows without an id are left out, and rows that share an id are all written, in the
+    order of their ids' bytes.
     """
     spark = docs.sparkSession
     folder = Files(spark, folder).qualified(folder)
     definition = share_tokenizer(spark, tokenizer_path)
     layout = Encoder(definition.value, end_id)
     bits, id_type = layout.bits, layout.id_type
-    shards = shards or task_count(spark)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    shards = shards or max(task_count(spark), math.ceil(texts.count() / DOCS_PER_SHARD))
     # Range partitioning would encode all texts once more just to sample them, so the borders come from the ids alone.
     shares = [shard / shards for shard in range(1, shards + 1)]
     borders = texts.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * shards))).first()[0]

@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from shortlist.llm import token_files
 from shortlist.llm.bit_packing import pack_bits, unpack_bits
 from shortlist.llm.token_files import BLOCK_IDS, TokenFile, read_token_files, write_token_files
 from shortlist.llm.tokens import Encoder
+from shortlist.session import task_count
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, tokenizer_file
 
 FRAGMENTS = [*" \n\t\r.,!?;'sdaA1éΣİ×½😀中\u00a0\u0085\u0301\u2003\x00\x1f", "'ll", "  ", "<|endoftext|>", "word"]
@@ -79,6 +81,15 @@ def test_files_round_trip_in_order_of_document(spark, tmp_path, as_on_a_cluster)
         TokenFile(str(folder / "shard-000000-lost.tokens"))
 
 
+def test_more_documents_make_more_files_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "DOCS_PER_SHARD", 10)
+    files = task_count(spark) + 4
+    docs = documents(spark, numbered(["word"] * 10 * files))
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_file("word_bpe_49k"), end_id=2).collect()
+    sizes = [shard.n_docs for shard in manifest]
+    assert (len(sizes), sum(sizes)) == (files, 10 * files) and max(sizes) <= 11
+
+
 def test_a_small_vocabulary_takes_fewer_bits(spark, tmp_path):
     vocabulary = {word: number for number, word in enumerate("? a b c d".split())}
     model = {"type": "WordLevel", "vocab": vocabulary, "unk_token": "?"}
