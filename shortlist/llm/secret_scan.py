@@ -2,7 +2,7 @@
 
 Patterns find candidates. Their values are hashed, and the hashes counted by distinct repositories and owners: a value
 that many owners hold was copied from an example, and a random-looking one that few hold is probably a live credential.
-No value is ever shuffled or written in the clear.
+The ownership counts and the staged tables hold only hashes, never a value in the clear.
 """
 
 from __future__ import annotations
