@@ -2,22 +2,24 @@
 
 1. Equal texts fold into one *node* with a MinHash signature.
 2. Nodes that agree in a band of their signatures share a bucket.
-3. Nodes are seated in small *blocks*, alike ones together. Two blocks that meet in a bucket form a *tile*, so every
-   candidate pair lies in exactly one tile, and a large group of near copies spreads over many.
-4. Within a tile, signatures are compared step by step, and a pair is dropped as soon as the posterior probability that
+3. In a large group of near copies, each node is compared exactly with one central node. The closest form a *core*,
+   whose pairs are all proven links. They are counted, not listed, so a core costs work in proportion to its size.
+4. Nodes are seated in small *blocks*, alike ones together. Two blocks that meet in a bucket form a *tile*, unless both
+   are of one core. So every other candidate pair lies in exactly one tile, and a large group spreads over many.
+5. Within a tile, signatures are compared step by step, and a pair is dropped as soon as the posterior probability that
    it reaches the threshold falls below the tolerance.
-5. Only the texts of the remaining pairs are fetched, and compared exactly. A tile reports link counts and a spanning
+6. Only the texts of the remaining pairs are fetched, and compared exactly. A tile reports link counts and a spanning
    forest, never its pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.llm import minhash
@@ -25,13 +27,14 @@ from shortlist.llm.arrays import as_binary, flat_bytes, slices
 from shortlist.llm.components import connected_components, local_roots
 from shortlist.llm.expressions import digest
 from shortlist.llm.frames import text_or_empty
-from shortlist.operators.joins import salted_join
+from shortlist.operators.joins import SALT, salted, salted_join
 from shortlist.session import stage
 
 BLOCK_NODES = 128
 BLOCK_SHINGLES = 500_000
 
 _TILE = ("low", "high")
+_NO_CORE = ""
 _VALUE_BYTES = 4
 
 
@@ -58,11 +61,13 @@ def near_duplicate_classes(
     nodes = stage(
         members.groupBy("digest", "shingles", "signature").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
     )
-    seats = _seats(nodes.where(F.col("shingles") > 0), hashes, band_width(hashes, threshold, tolerance))
+    followers = _followers(nodes.where(F.col("shingles") > 0), hashes, band_width(hashes, threshold, tolerance))
+    bodies = _texts_of(followers, nodes, texts)
+    cores = _cores(followers, bodies, shingle, threshold)
     required = minhash.required_matches(hashes, threshold, tolerance)
-    candidates = stage(_pruned(_tiles(seats).join(nodes, "node"), required))
-    sources = texts.withColumnRenamed("doc_id", "node").dropDuplicates(["node", "digest"])
-    links = stage(_verified(candidates.join(sources, ["node", "digest"]), shingle, threshold))
+    candidates = stage(_pruned(_tiles(_seats(followers, cores)).join(nodes, "node"), required))
+    verified = _verified(bodies.drop("n").join(candidates.hint("shuffle_hash"), "node"), shingle, threshold)
+    links = stage(verified.unionByName(_links_within(cores)))
 
     roots = connected_components(links.where(F.col("root") < F.col("node")))
     degrees = links.groupBy("node").agg(F.sum("linked").alias("linked"))
@@ -103,32 +108,87 @@ def _sketches(texts: DataFrame, shingle: int, hashes: int) -> DataFrame:
     return lowered.mapInArrow(sketch_texts, "doc_id long, digest binary, shingles long, signature binary")
 
 
-def _seats(nodes: DataFrame, hashes: int, width: int) -> DataFrame:
-    """The ``block`` and shared ``buckets`` of every node that has any.
-
-    A node follows the smallest node in its buckets, and a leader's followers are dealt into blocks of bounded size.
-    """
+def _followers(nodes: DataFrame, hashes: int, width: int) -> DataFrame:
+    """Every node that shares ``buckets``, the smallest node in them as its ``leader``, and their total ``reach``."""
     size = width * _VALUE_BYTES
     bands = [F.xxhash64(F.lit(at), F.substring("signature", at * size + 1, size)) for at in range(hashes // width)]
     entries = nodes.select("node", "shingles", F.explode(F.array(*bands)).alias("bucket"))
     counted = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("leader"))
     buckets = stage(counted.where(F.col("n") > 1))
-    led = stage(
+    return stage(
         salted_join(entries, buckets, "bucket", sizes=buckets)
         .groupBy("node", "shingles")
-        .agg(F.min("leader").alias("leader"), F.collect_set("bucket").alias("buckets"))
+        .agg(F.min("leader").alias("leader"), F.collect_set("bucket").alias("buckets"), F.sum("n").alias("reach"))
     )
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("shingles") / BLOCK_SHINGLES)).alias("blocks")
-    groups = led.groupBy("leader").agg(F.count("*").alias("n"), blocks)
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
-    return salted_join(led, groups, "leader", sizes=groups).select("node", block, "buckets")
+
+
+def _texts_of(followers: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lower-cased ``text`` of each of these nodes, and its ``n`` copies."""
+    wanted = nodes.join(followers, "node", "left_semi").select("node", "digest", "n")
+    found = texts.withColumnRenamed("doc_id", "node").join(wanted.hint("shuffle_hash"), ["node", "digest"])
+    return stage(found.dropDuplicates(["node", "digest"]).select("node", "n", F.lower("text").alias("text")))
+
+
+def _group_sizes(followers: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """The ``n`` nodes of each group, and how many ``blocks`` of bounded size they need."""
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("shingles") / BLOCK_SHINGLES))
+    return followers.groupBy(*keys).agg(F.count("*").alias("n"), blocks.alias("blocks"), *more)
+
+
+def _block_within_group() -> Column:
+    return F.pmod(F.xxhash64("node"), "blocks")
+
+
+def _cores(followers: DataFrame, bodies: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """In each group of several blocks, the nodes within half the allowed distance of its most central one.
+
+    Jaccard distance obeys the triangle inequality, so all nodes of such a ``core`` are linked to each other.
+    """
+
+    def near_pivot(block: pa.Table) -> pa.Table:
+        block = block.sort_by("is_member")
+        members = np.arange(1, len(block))
+        similarity = minhash.exact_jaccard(block["text"].combine_chunks(), np.zeros_like(members), members, shingle)
+        return block.select(["node", "n", "core"]).take(members[similarity > (1 + threshold) / 2])
+
+    pivot = F.max_by("node", F.struct("reach", "node")).alias("core")
+    groups = _group_sizes(followers, ["leader"], pivot).where(F.col("blocks") > 1)
+    members = salted_join(followers.select("node", "leader"), groups, "leader", sizes=groups).select(
+        "node", "core", _block_within_group().alias("block"), F.lit(True).alias("is_member")
+    )
+    pivots = groups.selectExpr("core AS node", "core", "blocks AS n")
+    per_block = pivots.selectExpr("node", "core", "explode(sequence(0, n - 1)) AS block", "false AS is_member")
+    dealt, copies = salted(members.unionByName(per_block), bodies, ["node"], sizes=pivots)
+    blocks = copies.join(dealt.hint("shuffle_hash"), ["node", SALT]).groupBy("core", "block")
+    return stage(blocks.applyInArrow(near_pivot, "node long, n long, core long"))
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """For each node of a core: how many documents there are ``linked`` to it, and the smallest node among them."""
+    totals = cores.groupBy("core").agg(F.count("*").alias("n"), F.sum("n").alias("total"), F.min("node").alias("root"))
+    members = salted_join(cores.withColumnRenamed("n", "own"), totals, "core", sizes=totals)
+    return members.selectExpr("node", "root", "total - own AS linked")
+
+
+def _seats(followers: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each node's ``block``. A leader's followers are dealt into blocks, those in its ``core`` apart from the rest."""
+    core = F.coalesce(F.col("core").cast("string"), F.lit(_NO_CORE))
+    marked = followers.join(cores.drop("n"), "node", "left").withColumn("core", core)
+    groups = _group_sizes(marked, ["leader", "core"])
+    block = F.xxhash64("leader", "core", _block_within_group()).alias("block")
+    return salted_join(marked, groups, ["leader", "core"], sizes=groups).select("node", "core", block, "buckets")
 
 
 def _tiles(seats: DataFrame) -> DataFrame:
-    """Each node once for every block that it shares a bucket with, the two blocks being ``low`` and ``high``."""
-    entries = seats.select("node", "block", F.explode("buckets").alias("bucket"))
-    cells = stage(entries.groupBy("bucket", "block").agg(F.collect_list("node").alias("nodes")))
-    meetings = salted_join(cells, cells.select("bucket", F.col("block").alias("other")), "bucket")
+    """Each node once for every block that it shares a bucket with, the two blocks being ``low`` and ``high``.
+
+    A block first picks the cores that it has to meet, and only then their blocks, so no core is ever squared.
+    """
+    entries = seats.select("node", "core", "block", F.explode("buckets").alias("bucket"))
+    cells = stage(entries.groupBy("bucket", "core", "block").agg(F.collect_list("node").alias("nodes")))
+    visits = salted_join(cells.withColumnRenamed("core", "own"), cells.select("bucket", "core").distinct(), "bucket")
+    visits = visits.where((F.col("own") != F.col("core")) | (F.col("own") == _NO_CORE))
+    meetings = salted_join(visits, cells.select("bucket", "core", F.col("block").alias("other")), ["bucket", "core"])
     sides = (
         meetings.where((F.col("block") != F.col("other")) | (F.size("nodes") > 1))
         .groupBy("block", "other")
@@ -152,9 +212,9 @@ def _pruned(tiles: DataFrame, required: list[int]) -> DataFrame:
         alive = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
         bits = np.packbits(pairs[np.ix_(alive, alive)], axis=1)
         partners = as_binary(bits, bits.shape[1] * np.arange(len(alive) + 1))
-        return tile.select([*_TILE, "node", "digest", "n"]).take(alive).append_column("partners", partners)
+        return tile.select([*_TILE, "node", "n"]).take(alive).append_column("partners", partners)
 
-    schema = "low long, high long, node long, digest binary, n long, partners binary"
+    schema = "low long, high long, node long, n long, partners binary"
     return tiles.groupBy(*_TILE).applyInArrow(prune_tile, schema)
 
 
@@ -172,5 +232,4 @@ def _verified(candidates: DataFrame, shingle: int, threshold: float) -> DataFram
         roots = nodes[local_roots(len(tile), left, right)]
         return pa.table({"node": nodes, "root": roots, "linked": linked}).filter(linked > 0)
 
-    lowered = candidates.withColumn("text", F.lower("text"))
-    return lowered.groupBy(*_TILE).applyInArrow(verify_tile, "node long, root long, linked long")
+    return candidates.groupBy(*_TILE).applyInArrow(verify_tile, "node long, root long, linked long")

@@ -56,6 +56,28 @@ def test_large_groups_are_tiled_without_losing_a_link(spark, as_on_a_cluster, mo
     assert_equals_brute_force(spark, numbered(texts))
 
 
+def test_cores_and_the_links_between_them_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", 8)
+    first = prose(6, 300)
+    originals = [first, edited(first, 0, 5), edited(first, 1, 14)]
+    texts = [edited(text, seed, seed % 7) for text in originals for seed in range(70)]
+    assert_equals_brute_force(spark, numbered(texts + texts[::9]))
+
+
+def test_a_tight_group_is_counted_without_any_tile(spark, monkeypatch):
+    tiled, make_tiles = [], jaccard_join._tiles
+
+    def noting_tiles(seats):
+        tiled.append(make_tiles(seats))
+        return tiled[-1]
+
+    monkeypatch.setattr(jaccard_join, "_tiles", noting_tiles)
+    original = prose(7, 300)
+    classes = near_duplicate_classes(documents(spark, numbered(edited(original, seed, 1) for seed in range(3000))))
+    assert in_order(classes.groupBy("class_id", "n_links").count().collect()) == [(0, 2999, 3000)]
+    assert tiled[0].isEmpty()
+
+
 def test_sample_documents_equal_brute_force(spark, tiny):
     assert_equals_brute_force(spark, numbered(stored(tiny, "documents")["text"].to_pylist()))
 
