@@ -6,7 +6,6 @@ from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
-from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from shortlist.operators.embedding import BATCH_SIZE, Encoder, model_encoder
@@ -36,22 +35,24 @@ def onnx_sentence_encoder(
 
     A text longer than the model's ``window`` of tokens is read in several pieces, so the end of a long CV counts like
     its start. A text's vector is the mean over all of its tokens, scaled to length 1. The folder's name identifies the
-    model, on the executors and in stored results.
+    model in stored results.
     """
     name = model_dir.rstrip("/").rpartition("/")[2]
-    spark.sparkContext.addFile(model_dir, recursive=True)
+    # A cluster refuses to add a local folder, and files added one by one would clash with those of another model.
+    files = Files(spark, model_dir)
+    shipped = spark.sparkContext.broadcast({file: files.read(f"{model_dir}/{file}") for file in MODEL_FILES})
 
     def load_model() -> Callable[[np.ndarray], np.ndarray]:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(f"{SparkFiles.get(name)}/tokenizer.json")
+        tokenizer = Tokenizer.from_buffer(shipped.value["tokenizer.json"])
         tokenizer.no_padding()
         tokenizer.enable_truncation(window)
         options = onnxruntime.SessionOptions()
         # Spark already runs one task per core.
         options.intra_op_num_threads = 1
-        model = onnxruntime.InferenceSession(f"{SparkFiles.get(name)}/model.onnx", options)
+        model = onnxruntime.InferenceSession(shipped.value["model.onnx"], options)
 
         def token_sums(pieces: list[list[int]]) -> np.ndarray:
             lengths = np.array([len(piece) for piece in pieces])

@@ -155,3 +155,12 @@ def test_the_stored_sentence_model_encodes_every_text_as_it_does_alone(spark, ti
     for row in rows:
         if row.entity == "candidate":
             np.testing.assert_allclose(row.embedding, alone(cvs[row.entity_id]), atol=1e-4)
+
+
+def test_the_sentence_model_reaches_executors_that_accept_no_local_folder(spark, tiny, monkeypatch):
+    def refuse_folders(path, recursive=False):
+        assert not recursive, "Only a local master can add a local folder."
+
+    monkeypatch.setattr(spark.sparkContext, "addFile", refuse_folders)
+    vectors = applications.embed_with_pretrained_encoder(spark, tiny)
+    assert set(tuples(vectors.select(F.size("embedding")))) == {(384,)}
