@@ -15,10 +15,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
+from shortlist.operators.bitmaps import with_mark
 from shortlist.operators.joins import KEYS_PER_TASK, balanced_join
-from shortlist.session import task_count
+from shortlist.session import fits_a_broadcast, task_count
 from shortlist.sources.files import Files
 from shortlist.sources.inputs import small_table, stamp_of
 
@@ -129,7 +130,10 @@ class Table(Output):
         self._change(change, groups.columns, stamp)
 
     def read(self) -> DataFrame:
-        """The last full write and the rows added since, without those that a later change hides."""
+        """The last full write and the rows added since, without those that a later change hides.
+
+        Where the changes are too many to broadcast, only keys and places in the files are shuffled to find those.
+        """
         receipt = self._receipt()
         schema = StructType.fromJson(receipt["schema"])
         base, *later = [f"{self.path}/{name}" for name in self._live()]
@@ -137,10 +141,20 @@ class Table(Output):
         if later:
             tagged = StructType([*schema.fields]).add("_op", "string").add("_version", "long")
             changes = self.spark.read.load(later, receipt["format"], tagged)
+            # Rows of numbers alone are as cheap to shuffle as their places.
+            wide = not all(isinstance(field.dataType, NumericType) for field in schema)
+            if by_place := wide and receipt["keys"] and receipt["format"] == "parquet":
+                place = {"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")}
+                rows, changes = rows.withColumns(place), changes.withColumns(place)
             rows = rows.withColumn("_version", F.lit(0)).unionByName(changes.where(F.col("_op") != _CLEAR).drop("_op"))
             if keys := receipt["keys"]:
                 hiding = changes.where(F.col("_op") != _INSERT).groupBy(*keys).agg(F.max("_version").alias("_since"))
-                rows = balanced_join(rows, hiding, keys, "left").where("_since IS NULL OR _version >= _since")
+                if by_place and not fits_a_broadcast(hiding):
+                    hidden = balanced_join(rows.select(*keys, "_version", *place), hiding, keys)
+                    rows = with_mark(rows, hidden.where("_version < _since"), "_index", "_hidden", ["_file"])
+                    rows = rows.where("NOT _hidden")
+                else:
+                    rows = balanced_join(rows, hiding, keys, "left").where("_since IS NULL OR _version >= _since")
         return rows.select(*schema.names)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
@@ -159,7 +173,8 @@ class Table(Output):
             if earlier["keys"] not in ([], list(keys)):
                 raise ValueError(f"{self.path} has changes by {earlier['keys']}; it cannot take one by {list(keys)}.")
             with self._publishing(_CHANGE, {**earlier, "stamp": stamp, "keys": list(keys)}) as (folder, number):
-                change.withColumn("_version", F.lit(number).cast("long")).write.save(folder, earlier["format"])
+                numbered = change.withColumn("_version", F.lit(number).cast("long"))
+                numbered.write.save(folder, earlier["format"])
             if keys and self.pending_changes() >= self.MAX_CHANGES:
                 self.write(self.read(), stamp=stamp, file_format=earlier["format"])
 
