@@ -39,3 +39,12 @@ def test_a_changed_table_is_read_without_shuffling_its_texts(spark, workspace, a
     texts = {key: "stored" if key % 3 else "replaced" for key in range(70_000) if key % 6 != 3}
     texts |= dict.fromkeys(range(0, 70_000, 10), "upserted")
     assert "text" not in shuffled_columns(table.read()) and tuples(table.read()) == sorted(texts.items())
+
+
+def test_few_rows_contend_for_their_job_or_candidate_and_the_same_ones_win(spark, monkeypatch):
+    rows = spark.range(0, 3000, 1, 2).selectExpr(f"id % 30 AS {JOB}", f"nullif(id % 70, 3) AS {CANDIDATE}", "id")
+    rows = rows.withColumn("features", array_to_vector(F.array(F.col("id") / 7)))
+    assert feature_drift._likely_first(rows, F.xxhash64("features"), 12_000).count() < 200
+    unsieved = feature_drift._once_per_unit(rows).select("unit", F.xxhash64("features"))
+    monkeypatch.setattr(feature_drift, "SIEVED_ROWS", 1)
+    assert_same_rows(feature_drift._once_per_unit(rows).select("unit", F.xxhash64("features")), unsieved)
