@@ -50,16 +50,27 @@ class HotIds:
             for key in PAIR
         }
 
-    def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """An inner or left join to a table that is unique by ``key``, whose hot rows are copied once per salt."""
-        if fits_a_broadcast(table) or not (hot := self.salts[key]):
+    def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner", lots: int = 0) -> DataFrame:
+        """An inner or left join to a table that is unique by ``key``, whose hot rows are copied once per salt.
+
+        With ``lots``, that many tasks each hold their part of the table in memory, and the rows pass it unsorted.
+        """
+
+        def joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+            if lots:
+                left, right = left.repartition(lots, *keys), right.repartition(lots, *keys).hint("shuffle_hash")
+            return left.join(right, list(keys), how)
+
+        if fits_a_broadcast(table):
             return rows.join(table, key, how)
+        if not (hot := self.salts[key]):
+            return joined(rows, table, key)
         needed = ", ".join(f"{hot_id}L, {count}" for hot_id, count in hot.items())
         salts = F.when(F.col(key).isin(*hot), F.expr(f"map({needed})[{key}]")).otherwise(1)
         identity = F.col(ROW_HASH) if ROW_HASH in rows.columns else F.xxhash64(*PAIR)
         salted = rows.withColumn("_salt", F.pmod(identity, salts).cast("int"))
         copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [key, "_salt"], how).drop("_salt")
+        return joined(salted, copies, key, "_salt").drop("_salt")
 
 
 def salted(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,12 @@ from pyspark.sql import functions as F
 from shortlist.domain import CANDIDATE, JOB, LABEL, PAIR, ROW_HASH, VECTOR_OWNERS
 from shortlist.functions.text import word_flag
 from shortlist.operators.joins import HotIds, look_up
+from shortlist.session import fits_a_broadcast
 from shortlist.sources.inputs import FlatTables
 
+# A task holds this many CV vectors in memory, some 160 MB.
+LOT_VECTORS = 100_000
+
 # The merged columns, each with its name in the flat table it comes from.
 FROM_JOBS = {
     JOB: JOB,
@@ -101,7 +106,17 @@ def with_labels(
 
 
 def with_vectors(rows: DataFrame, vectors: Mapping[str, DataFrame], hot: HotIds) -> DataFrame:
-    """Add the columns of the per-candidate and per-job tables in ``vectors``; null where they have no row."""
+    """Add the columns of the per-candidate and per-job tables in ``vectors``; null where they have no row.
+
+    If neither table can be broadcast, one vector must travel with the rows. Jobs have more rows each, so it is theirs.
+    The rows leave sorted by job for as few tasks as can hold the CV vectors, and the shuffle compresses the repeats.
+    """
+    if vectors.keys() == VECTOR_OWNERS.keys() and not any(map(fits_a_broadcast, vectors.values())):
+        cvs, cores = vectors["emb_cv"], rows.sparkSession.sparkContext.defaultParallelism
+        lots = cores * max(1, math.ceil(cvs.count() / (cores * LOT_VECTORS)))
+        joined = hot.join(hot.join(rows, vectors["emb_vaga"], JOB, "left"), cvs, CANDIDATE, "left", lots)
+        names = [*PAIR, *rows.columns, *(name for table in vectors.values() for name in table.columns)]
+        return joined.select(*dict.fromkeys(names))
     for name, table in vectors.items():
         rows = hot.join(rows, table, VECTOR_OWNERS[name], "left")
     return rows

@@ -48,3 +48,9 @@ def test_few_rows_contend_for_their_job_or_candidate_and_the_same_ones_win(spark
     unsieved = feature_drift._once_per_unit(rows).select("unit", F.xxhash64("features"))
     monkeypatch.setattr(feature_drift, "SIEVED_ROWS", 1)
     assert_same_rows(feature_drift._once_per_unit(rows).select("unit", F.xxhash64("features")), unsieved)
+
+
+def test_a_cv_vector_is_shuffled_once_however_many_jobs_it_meets(spark, odd, as_on_a_cluster):
+    cosines = vectors.cv_job_cosine(spark, odd)
+    assert shuffled_columns(cosines).count("emb_cv") == 1
+    assert_same_rows(cosines, run_sql(vectors_sql.PAIR_COSINES, odd))
