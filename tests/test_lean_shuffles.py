@@ -54,3 +54,7 @@ def test_a_cv_vector_is_shuffled_once_however_many_jobs_it_meets(spark, odd, as_
     cosines = vectors.cv_job_cosine(spark, odd)
     assert shuffled_columns(cosines).count("emb_cv") == 1
     assert_same_rows(cosines, run_sql(vectors_sql.PAIR_COSINES, odd))
+
+
+def test_the_similarity_baseline_shuffles_no_cv_vector_per_application(spark, odd, as_on_a_cluster):
+    assert shuffled_columns(vectors.cosine_baseline_ndcg(spark, odd)).count("emb_cv") == 1
