@@ -29,6 +29,9 @@ _RECEIPT = ".json"
 # A change row adds itself, hides the earlier rows of its key, or does both.
 _INSERT, _CLEAR, _UPSERT = "insert", "clear", "upsert"
 
+# A job's or a candidate's texts and vectors recur over many rows, further apart than the default codec looks.
+_OPTIONS = {"parquet": {"compression": "zstd"}}
+
 
 class Output:
     """A named result that fills a folder, such as a saved model."""
@@ -113,7 +116,7 @@ class Table(Output):
         """Replace the table, and return it as read back."""
         receipt = {"stamp": stamp, "format": file_format, "schema": rows.schema.jsonValue(), "keys": []}
         with self._publishing(_FULL, receipt) as (folder, _):
-            rows.write.format(file_format).partitionBy(*partition_by).save(folder)
+            rows.write.format(file_format).partitionBy(*partition_by).save(folder, **_OPTIONS.get(file_format, {}))
         return self.read()
 
     def append(self, rows: DataFrame, stamp: str | None = None) -> None:
@@ -174,7 +177,7 @@ class Table(Output):
                 raise ValueError(f"{self.path} has changes by {earlier['keys']}; it cannot take one by {list(keys)}.")
             with self._publishing(_CHANGE, {**earlier, "stamp": stamp, "keys": list(keys)}) as (folder, number):
                 numbered = change.withColumn("_version", F.lit(number).cast("long"))
-                numbered.write.save(folder, earlier["format"])
+                numbered.write.save(folder, earlier["format"], **_OPTIONS.get(earlier["format"], {}))
             if keys and self.pending_changes() >= self.MAX_CHANGES:
                 self.write(self.read(), stamp=stamp, file_format=earlier["format"])
 

@@ -58,3 +58,10 @@ def test_a_cv_vector_is_shuffled_once_however_many_jobs_it_meets(spark, odd, as_
 
 def test_the_similarity_baseline_shuffles_no_cv_vector_per_application(spark, odd, as_on_a_cluster):
     assert shuffled_columns(vectors.cosine_baseline_ndcg(spark, odd)).count("emb_cv") == 1
+
+
+def test_tables_are_written_with_a_codec_that_finds_distant_repeats(spark, workspace):
+    table = workspace.table("t")
+    table.write(spark.range(0, 10, 1, 1))
+    (file,) = Path(table.folder()).glob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
