@@ -25,6 +25,9 @@ NO_VARIANCE = 1e-10
 
 # The second stage leaves at most this many summaries to collect, of about a megabyte each.
 _POOLS = 8
+
+# Vectors are widened and centred this many at a time, however large the batches that they arrive in.
+_SLICE_ROWS = 1024
 _SUMMARY = "n bigint, mean array<double>, scatter array<double>"
 
 
@@ -63,7 +66,7 @@ def _pooling(width: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
 
     def pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, mean, scatter = 0, np.empty((0, width)), np.zeros((width, width))
-        for batch in filter(len, batches):
+        for batch in (whole.slice(at, _SLICE_ROWS) for whole in batches for at in range(0, len(whole), _SLICE_ROWS)):
             weights = np.append(batch["n"].to_numpy(), np.full(len(mean), n))
             means = np.vstack([batch["mean"].flatten().to_numpy().reshape(-1, width), mean])
             n = weights.sum()

@@ -65,3 +65,19 @@ def test_tables_are_written_with_a_codec_that_finds_distant_repeats(spark, works
     table.write(spark.range(0, 10, 1, 1))
     (file,) = Path(table.folder()).glob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_pooling_a_large_batch_takes_less_memory_than_the_batch():
+    values = np.random.default_rng(1).random((20_000, 384), np.float32)
+    means = pa.ListArray.from_arrays(np.arange(0, values.size + 1, 384, np.int32), values.ravel())
+    scatter = pa.nulls(len(values), pa.list_(pa.float64()))
+    batch = pa.record_batch({"n": np.ones(len(values), int), "mean": means, "scatter": scatter})
+    tracemalloc.start()
+    try:
+        (pooled,) = pca._pooling(384)([batch])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < values.nbytes
+    covariance = pooled["scatter"].flatten().to_numpy().reshape(384, 384) / (len(values) - 1)
+    np.testing.assert_allclose(covariance, np.cov(values.T), atol=1e-12)
