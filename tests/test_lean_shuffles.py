@@ -81,3 +81,7 @@ def test_pooling_a_large_batch_takes_less_memory_than_the_batch():
     assert peak < values.nbytes
     covariance = pooled["scatter"].flatten().to_numpy().reshape(384, 384) / (len(values) - 1)
     np.testing.assert_allclose(covariance, np.cov(values.T), atol=1e-12)
+
+
+def test_texts_that_repeat_merged_columns_are_not_shuffled(spark, odd, as_on_a_cluster):
+    assert not {"texto_vaga", "texto_cv"} & set(shuffled_columns(embed_applications(Inputs(spark, odd).flat())))
