@@ -60,7 +60,7 @@ def stored(data_dir: str, name: str) -> pa.Table:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in (*SCHEMAS, "documents", "pages", "benchmark"):
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
