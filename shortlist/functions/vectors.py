@@ -36,11 +36,36 @@ def vector_fault(vector: str, width: int = VECTOR_WIDTH) -> Column:
     )
 
 
-def cosine(left: str, right: str, width: int = VECTOR_WIDTH) -> Column:
+def packed(vector: str, width: int = VECTOR_WIDTH) -> Column:
+    """A vector of floats compressed without loss, for its way through joins; null if it is unusable.
+
+    A shuffle's own codec finds only repeats. Here the values' like bytes are put together and then entropy-coded.
+    """
+
+    @F.arrow_udf("binary")
+    def pack(vectors: pa.Array) -> pa.Array:
+        present, codec = vectors.is_valid().to_numpy(zero_copy_only=False), pa.Codec("zstd")
+        planes = vectors.flatten().to_numpy().view(np.uint8).reshape(present.sum(), width, 4).transpose(0, 2, 1)
+        contents = pa.array([codec.compress(own.tobytes(), asbytes=True) for own in planes], pa.binary())
+        return contents.take(pa.array(present.cumsum() - 1, mask=~present))
+
+    return pack(F.when(is_usable(vector, width), F.col(vector)))
+
+
+def cosine(left: str, right: str, width: int = VECTOR_WIDTH, are_packed: bool = False) -> Column:
     """Cosine similarity in double precision; null if either vector is unusable or all zero."""
 
+    def unpacked(contents: pa.Array) -> pa.Array:
+        distinct, codec = contents.dictionary_encode(), pa.Codec("zstd")
+        planes = b"".join(codec.decompress(own, 4 * width, asbytes=True) for own in distinct.dictionary.to_pylist())
+        values = np.frombuffer(planes, np.uint8).reshape(-1, 4, width)
+        values = np.stack([values[:, plane] for plane in range(4)], axis=2).ravel().view(np.float32)
+        return pa.FixedSizeListArray.from_arrays(values, width).take(distinct.indices)
+
     @F.arrow_udf("double")
     def cosines(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        if are_packed:
+            lefts, rights = unpacked(lefts), unpacked(rights)
         wide = pc.and_(*(pc.equal(pc.list_value_length(side), width) for side in (lefts, rights))).fill_null(False)
         a, b = (
             side.filter(wide).flatten().to_numpy(zero_copy_only=False).reshape(-1, width).astype(np.float64)

@@ -17,7 +17,7 @@ from shortlist.domain import (
     VECTOR_OWNERS,
     VECTOR_WIDTH,
 )
-from shortlist.functions.vectors import cosine, is_usable, vector_columns
+from shortlist.functions.vectors import cosine, is_usable, packed, vector_columns
 from shortlist.models.pca import Axes, fit_application_axes, project
 from shortlist.operators.joins import HotIds
 from shortlist.operators.merge import matched_pairs, with_labels, with_vectors
@@ -34,7 +34,8 @@ def _training_axes(inputs: Inputs) -> dict[str, Axes]:
 
 
 def _with_cosine(rows: DataFrame, inputs: Inputs, hot: HotIds) -> DataFrame:
-    return with_vectors(rows, inputs.vectors(), hot).withColumn("cosine", cosine("emb_cv", "emb_vaga"))
+    vectors = {name: table.withColumn(name, packed(name)) for name, table in inputs.vectors().items()}
+    return with_vectors(rows, vectors, hot).withColumn("cosine", cosine("emb_cv", "emb_vaga", are_packed=True))
 
 
 def pca_fit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from shortlist.domain import CANDIDATE, JOB
+from shortlist.functions.vectors import cosine, packed
 from shortlist.models import pca
 from shortlist.operators import feature_drift
 from shortlist.operators.embedding import embed_applications
@@ -60,6 +61,17 @@ def test_the_similarity_baseline_shuffles_no_cv_vector_per_application(spark, od
     assert shuffled_columns(vectors.cosine_baseline_ndcg(spark, odd)).count("emb_cv") == 1
 
 
+def test_packed_vectors_are_smaller_and_give_the_very_same_cosines(spark):
+    some, other = np.random.default_rng(2).normal(size=(2, 384)).tolist()
+    sides = [some, other, [0.0] * 384, None, some[1:], [None, *some[1:]], [np.inf, *some[1:]], [np.nan, *some[1:]]]
+    lines = [(number, side, other) for number, side in enumerate(sides)]
+    rows = spark.createDataFrame(lines, "id int, a array<float>, b array<float>")
+    small = rows.withColumns({side: packed(side) for side in "ab"})
+    expected = tuples(rows.select("id", cosine("a", "b")))
+    assert tuples(small.select("id", cosine("a", "b", are_packed=True))) == expected
+    assert [value is None for _, value in expected] == [False] * 2 + [True] * 6 and len(small.first().a) < 4 * 384
+
+
 def test_tables_are_written_with_a_codec_that_finds_distant_repeats(spark, workspace):
     table = workspace.table("t")
     table.write(spark.range(0, 10, 1, 1))
