@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 
 from shortlist.domain import CANDIDATE, JOB, TRAIN
+from shortlist.functions.vectors import stored_entries
 from shortlist.operators.feature_drift import feature_drift, feature_profile
 from shortlist.plans.features import Corpus, model_input, read_model_input
 from shortlist.plans.releases import training_profile
@@ -75,3 +76,11 @@ def test_training_rows_do_not_drift_from_their_own_profile(spark, small, workspa
     tests = feature_drift(read_model_input(workspace, TRAIN), training_profile(workspace)).collect()
     assert len(tests) == workspace.table("feature_names").read().count()
     assert {(row.statistic, row.status) for row in tests} == {(0, "ok")}
+
+
+def test_only_the_end_of_a_vector_that_can_hold_the_wanted_features_becomes_rows(spark):
+    dense, sparse = Vectors.dense([1, 2, 0, 4, 5]), Vectors.sparse(5, {0: 1, 1: 2, 3: 4, 4: 5})
+    lines = [(0, dense, 3), (1, sparse, 3), (2, sparse, 0), (3, dense, 7), (4, Vectors.sparse(5, {}), 0)]
+    entries = stored_entries(spark.createDataFrame(lines, ["id", "features", "first"]), "features", "first")
+    ends = [(number, index, index + 1) for number in range(3) for index in (3, 4)]
+    assert tuples(entries, "id", "index", "value") == sorted([*ends, (2, 0, 1), (2, 1, 2)])
